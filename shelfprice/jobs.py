@@ -11,7 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfprice.operators import catalog as cat
+from shelfprice.operators import history as hist
 from shelfprice.operators import inflation as infl
 from shelfprice.operators import panel as pnl
 from shelfprice.sources.tables import read_table
@@ -115,8 +118,6 @@ def basket_series(spark: SparkSession, data_dir: str, members: Sequence[str] | N
 
 def basket_kpis(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None) -> DataFrame:
     """Basket headline figures."""
-    from pyspark.sql import functions as F
-
     panel = _panel(spark, data_dir)
     series = infl.basket_series(infl.basket_rows(panel, members))
     if members is None:
@@ -144,3 +145,125 @@ def search_history(spark: SparkSession, data_dir: str, pattern: str = "", litera
 def first_n_series(spark: SparkSession, data_dir: str, pattern: str = "", n: int = 3) -> DataFrame:
     """History series of the first few names found."""
     return infl.first_n_series(infl.search_history(_panel(spark, data_dir), pattern), n)
+
+
+# --- catalog and history -----------------------------------------------------
+
+
+
+def _shelf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shelf_rows")
+
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the most recent snapshot date."""
+    return cat.latest_snapshot(_shelf(spark, data_dir))
+
+
+def scan_products(spark: SparkSession, data_dir: str, store: str | None = None, day: str | None = None) -> DataFrame:
+    """Product-table rows of a store and/or a UTC day."""
+    return cat.scan_products(_shelf(spark, data_dir), store, day)
+
+
+def catalog_table(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    """Tabular view of the latest snapshot."""
+    return cat.catalog_table(cat.latest_rows(_shelf(spark, data_dir)), n)
+
+
+def scope_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """A preferred store's rows, or all rows when it has none."""
+    return cat.scope_store(_shelf(spark, data_dir), store).select("id", "tienda")
+
+
+def search_products(spark: SparkSession, data_dir: str, pattern: str = "", literal: bool = False) -> DataFrame:
+    """Rows whose name matches a pattern."""
+    return cat.search_products(_shelf(spark, data_dir), pattern, literal).select("id", "nombre")
+
+
+def filter_facets(spark: SparkSession, data_dir: str, brand: str | None = None, category: str | None = None) -> DataFrame:
+    """Rows of a brand and/or a category."""
+    return cat.filter_facets(_shelf(spark, data_dir), brand, category).select("id", "marca", "categoria")
+
+
+def filter_price_range(spark: SparkSession, data_dir: str, lo: float | None = None, hi: float | None = None) -> DataFrame:
+    """Rows priced within a range."""
+    rows = _shelf(spark, data_dir).select("id", F.col("precio").cast("double").alias("precio"))
+    return cat.filter_price_range(rows, lo, hi)
+
+
+def with_previous_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest rows with their product's previous price."""
+    shelf = _shelf(spark, data_dir)
+    latest = cat.latest_rows(shelf).select("id", "product_id", "precio")
+    return hist.with_previous_price(latest, hist.history_rows(shelf))
+
+
+def filter_movement(spark: SparkSession, data_dir: str, direction: str = "flat") -> DataFrame:
+    """Latest rows moving up, down or flat."""
+    return cat.filter_movement(with_previous_price(spark, data_dir), direction).select("id", "change_pct")
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date-ordered history of every product id."""
+    return hist.product_history(_shelf(spark, data_dir))
+
+
+def price_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change from the previous history row."""
+    return hist.price_deltas(hist.product_history(_shelf(spark, data_dir)))
+
+
+def latest_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest change of every product id with a trend label."""
+    return hist.latest_delta(hist.history_rows(_shelf(spark, data_dir)))
+
+
+def catalog_browse(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    pattern: str | None = None,
+    brand: str | None = None,
+    category: str | None = None,
+    direction: str | None = None,
+    n: int = 52,
+) -> DataFrame:
+    """Cards of the catalog page."""
+    return cat.catalog_cards(_shelf(spark, data_dir), store, pattern, brand, category, direction, n)
+
+
+def _dashboard_rows(spark, data_dir, store=None, pattern=None, brand=None, category=None, lo=None, hi=None):
+    rows = cat.latest_rows(_shelf(spark, data_dir))
+    rows = cat.filter_facets(cat.search_products(cat.scope_store(rows, store), pattern), brand, category)
+    if lo is not None or hi is not None:
+        rows = cat.filter_price_range(rows, lo, hi)
+    return rows
+
+
+def price_summary(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Row count and price range of the (filtered) latest snapshot."""
+    return cat.price_summary(_dashboard_rows(spark, data_dir, **filters))
+
+
+def price_histogram(spark: SparkSession, data_dir: str, bins: int = 20, **filters) -> DataFrame:
+    """Price histogram of the (filtered) latest snapshot."""
+    return cat.price_histogram(_dashboard_rows(spark, data_dir, **filters), bins)
+
+
+def most_expensive(spark: SparkSession, data_dir: str, n: int = 10, **filters) -> DataFrame:
+    """Most expensive rows of the (filtered) latest snapshot."""
+    return cat.most_expensive(_dashboard_rows(spark, data_dir, **filters), n)
+
+
+def facet_values(spark: SparkSession, data_dir: str, column: str = "marca", limit: int | None = None) -> DataFrame:
+    """Sorted distinct values of a filter list (latest-snapshot brands or categories, or run-log columns)."""
+    if column in ("marca", "categoria"):
+        source = cat.latest_rows(_shelf(spark, data_dir))
+    else:
+        source = read_table(spark, data_dir, "run_log")
+    return cat.facet_values(source, column, limit)
+
+
+def derive_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-style and listing-style ids of every row."""
+    return cat.derive_product_ids(_shelf(spark, data_dir))
