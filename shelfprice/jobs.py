@@ -17,6 +17,9 @@ from shelfprice.operators import catalog as cat
 from shelfprice.operators import history as hist
 from shelfprice.operators import inflation as infl
 from shelfprice.operators import panel as pnl
+from shelfprice.operators import runs
+from shelfprice.session import new_output_dir
+from shelfprice.sources import run_log as run_log_io
 from shelfprice.sources.tables import read_table
 
 
@@ -267,3 +270,47 @@ def facet_values(spark: SparkSession, data_dir: str, column: str = "marca", limi
 def derive_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page-style and listing-style ids of every row."""
     return cat.derive_product_ids(_shelf(spark, data_dir))
+
+
+# --- run log -------------------------------------------------------------------
+
+
+def _run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "run_log")
+
+
+def run_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-log headline over all lines."""
+    return runs.run_kpis(_run_log(spark, data_dir))
+
+
+def filter_runs(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Run-log lines by type, status, date and product count (dates default to the 7 latest)."""
+    return runs.filter_runs(_run_log(spark, data_dir), **filters)
+
+
+def run_counts(spark: SparkSession, data_dir: str, by: str = "tipo_ejecucion", **filters) -> DataFrame:
+    """Filtered lines counted by run type or status."""
+    return runs.run_counts(runs.filter_runs(_run_log(spark, data_dir), **filters), by)
+
+
+def recent_runs(spark: SparkSession, data_dir: str, n: int | None = 100, **filters) -> DataFrame:
+    """Most recent filtered lines."""
+    return runs.recent_runs(runs.filter_runs(_run_log(spark, data_dir), **filters), n)
+
+
+def run_series(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Per-run product count and duration."""
+    return runs.run_series(runs.filter_runs(_run_log(spark, data_dir), **filters))
+
+
+def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log line of each refresh run measured from its fetches."""
+    return runs.run_metrics(runs.run_records_from_responses(read_table(spark, data_dir, "responses")))
+
+
+def append_run_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Append the run-log lines to a CSV log (a new one by default) and read the log back."""
+    target = log_dir or f"{new_output_dir(spark, 'run-log')}/logs"
+    run_log_io.append_runs(_run_log(spark, data_dir), target)
+    return run_log_io.read_log_lines(spark, target)
