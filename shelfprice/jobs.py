@@ -19,7 +19,10 @@ from shelfprice.operators import inflation as infl
 from shelfprice.operators import panel as pnl
 from shelfprice.operators import runs
 from shelfprice.session import new_output_dir
+from shelfprice.sources import documents as docs
+from shelfprice.sources import product_table as ptable
 from shelfprice.sources import run_log as run_log_io
+from shelfprice.sources import snapshot_files as snap
 from shelfprice.sources.tables import read_table
 
 
@@ -314,3 +317,53 @@ def append_run_log(spark: SparkSession, data_dir: str, log_dir: str | None = Non
     target = log_dir or f"{new_output_dir(spark, 'run-log')}/logs"
     run_log_io.append_runs(_run_log(spark, data_dir), target)
     return run_log_io.read_log_lines(spark, target)
+
+
+# --- snapshot files and the product table -----------------------------------
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "snapshot_files")
+
+
+def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated observation rows of every readable snapshot file."""
+    return snap.read_snapshot_files(_files(spark, data_dir))
+
+
+def conform_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot-file records in the typed observation schema."""
+    return snap.conform_products(_files(spark, data_dir))
+
+
+def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First row per product id over all snapshot files."""
+    return snap.merge_catalog(snap.read_snapshot_files(_files(spark, data_dir)))
+
+
+def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All observations from the product table, or from the snapshot files when it is empty."""
+    return pnl.load_panel(_shelf(spark, data_dir), snap.read_snapshot_files(_files(spark, data_dir)))
+
+
+def write_snapshot_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export every store-day of the product table as a JSON envelope file; returns what was written."""
+    target = out_dir or new_output_dir(spark, "snapshots")
+    envelopes = snap.snapshot_envelopes(_shelf(spark, data_dir), f"{target}/output")
+    written = docs.write_documents(envelopes, f"{target}/_manifest")
+    return written.select("tienda", "snapshot_date", "path", "total_productos")
+
+
+def append_products(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Append the snapshot-file observations to a product table (a new one by default); returns the appended rows."""
+    target = table_dir or f"{new_output_dir(spark, 'product-table')}/productos"
+    before = ptable.next_id(spark, target)
+    ptable.append_products(snap.snapshot_rows_for_table(_files(spark, data_dir)).drop("path", "pos"), target)
+    return ptable.read_product_table(spark, target).where(F.col("id") >= F.lit(before))
+
+
+def backfill_extraction_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fill missing extraction times from the insert time and write the whole table to a new location."""
+    target = out_dir or f"{new_output_dir(spark, 'backfill')}/productos"
+    ptable.backfill_extracted_at(_shelf(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select("id", "fecha_extraccion")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions.dates import utc_date, utc_wallclock
-from shelfprice.functions.text import name_key
+from shelfprice.functions.text import WHITESPACE_CLASS, name_key
 
 # Records per snapshot file never reach this bound, so file-row sequence numbers stay unique.
 FILE_SEQ_STRIDE = 1_000_000_000
@@ -137,3 +137,15 @@ def load_panel(shelf_rows: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
     )
     table_is_empty = ~shelf_rows.select(F.lit(1).alias("_row")).exists()
     return table.unionByName(files.where(table_is_empty))
+
+
+NORMALIZE_OBSERVATIONS_SQL = f"""
+SELECT id, CAST(fecha_extraccion AS DATE) AS snapshot_date,
+       regexp_replace(lower(nombre), '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g') AS name_key
+FROM shelf_rows
+"""
+
+DEDUP_SNAPSHOT_SQL = """
+SELECT min(id) AS id, tienda, CAST(fecha_extraccion AS DATE) AS snapshot_date, nombre, categoria, subcategoria
+FROM shelf_rows GROUP BY tienda, CAST(fecha_extraccion AS DATE), nombre, categoria, subcategoria
+"""
