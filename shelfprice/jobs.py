@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.operators import catalog as cat
+from shelfprice.operators import extract as ext
 from shelfprice.operators import history as hist
 from shelfprice.operators import inflation as infl
 from shelfprice.operators import panel as pnl
@@ -367,3 +368,60 @@ def backfill_extraction_time(spark: SparkSession, data_dir: str, out_dir: str |
     target = out_dir or f"{new_output_dir(spark, 'backfill')}/productos"
     ptable.backfill_extracted_at(_shelf(spark, data_dir)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select("id", "fecha_extraccion")
+
+
+# --- extraction from fetched documents --------------------------------------
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "responses")
+
+
+def sitemap_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations of the fetched product sitemaps."""
+    return ext.sitemap_urls(_responses(spark, data_dir))
+
+
+def product_frontier(spark: SparkSession, data_dir: str, cap: int | None = ext.PRODUCT_CAP) -> DataFrame:
+    """Per run, the product pages to fetch."""
+    return ext.product_frontier(ext.sitemap_urls(_responses(spark, data_dir)), cap)
+
+
+def names_from_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display names of the frontier's product URLs."""
+    return ext.names_from_urls(product_frontier(spark, data_dir))
+
+
+def product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKU and slug of the frontier's product URLs."""
+    return ext.product_keys(product_frontier(spark, data_dir))
+
+
+def extract_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price observation per fetched product page."""
+    return ext.extract_offers(_responses(spark, data_dir))
+
+
+def resolve_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Image URL of every fetched product page."""
+    return ext.resolve_images(_responses(spark, data_dir))
+
+
+def enrich_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department of every fetched product page from the category lookups."""
+    return ext.enrich_category(_responses(spark, data_dir), read_table(spark, data_dir, "category_lookups"))
+
+
+def extract_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail-page observations with looked-up categories."""
+    return ext.extract_details(_responses(spark, data_dir), read_table(spark, data_dir, "category_lookups"))
+
+
+def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of the listing pages' gallery cards."""
+    return ext.extract_listings(ext.gallery_cards(_responses(spark, data_dir)))
+
+
+def parse_price_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers of the listing cards' price texts."""
+    return ext.parse_price_text(ext.gallery_cards(_responses(spark, data_dir)))
