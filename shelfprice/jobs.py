@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.operators import catalog as cat
+from shelfprice.operators import categories
 from shelfprice.operators import extract as ext
 from shelfprice.operators import history as hist
 from shelfprice.operators import inflation as infl
 from shelfprice.operators import panel as pnl
 from shelfprice.operators import runs
+from shelfprice.plans import refresh
 from shelfprice.session import new_output_dir
 from shelfprice.sources import documents as docs
 from shelfprice.sources import product_table as ptable
@@ -425,3 +427,60 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_price_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers of the listing cards' price texts."""
     return ext.parse_price_text(ext.gallery_cards(_responses(spark, data_dir)))
+
+
+# --- refresh runs and categories ---------------------------------------------
+
+
+def latest_run(responses: DataFrame) -> int:
+    """The run with the latest first fetch (ties: the greater run id)."""
+    top = refresh.run_info(responses).orderBy(F.col("first_fetch").desc(), F.col("run_id").desc()).select("run_id").first()
+    if top is None:
+        raise ValueError("no refresh runs in the responses")
+    return top["run_id"]
+
+
+def refresh_products(spark: SparkSession, data_dir: str, run_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Refresh one run (the latest by default) into its store-day snapshot, the product table and the log."""
+    responses = _responses(spark, data_dir)
+    run = run_id if run_id is not None else latest_run(responses)
+    targets = refresh.RefreshTargets.under(out_dir or new_output_dir(spark, "refresh"))
+    return refresh.run_refresh_products(responses, run, targets)
+
+
+def full_refresh(spark: SparkSession, data_dir: str, run_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Full refresh of one run (the latest by default): categories, products and one log line."""
+    responses = _responses(spark, data_dir)
+    run = run_id if run_id is not None else latest_run(responses)
+    targets = refresh.RefreshTargets.under(out_dir or new_output_dir(spark, "refresh"))
+    line = refresh.run_full_refresh(responses, read_table(spark, data_dir, "category_trees"), run, targets)
+    return line.select(
+        F.col("fecha").alias("run_date"),
+        F.col("hora").alias("run_time"),
+        F.col("tipo_ejecucion").alias("run_type"),
+        F.col("cantidad_productos").alias("n_products"),
+        F.col("productos_unicos").alias("n_unique"),
+        F.col("categorias_procesadas").alias("n_categories"),
+        F.col("paginas_procesadas").alias("n_pages"),
+        F.col("duracion_segundos").alias("duration_s"),
+        F.col("estado").alias("status"),
+        "error",
+    )
+
+
+def refresh_categories(spark: SparkSession, data_dir: str, at: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Categories-only run: the leaf list of the tree valid at ``at`` (default: the latest tree)."""
+    targets = refresh.RefreshTargets.under(out_dir or new_output_dir(spark, "refresh"))
+    return refresh.run_refresh_categories(read_table(spark, data_dir, "category_trees"), targets, at)
+
+
+def flatten_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaves of every fetched category tree."""
+    return categories.flatten_categories(read_table(spark, data_dir, "category_trees"))
+
+
+def write_category_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the latest good tree's leaves as one JSON document and read it back."""
+    target = out_dir or new_output_dir(spark, "categories")
+    leaves = categories.category_list(read_table(spark, data_dir, "category_trees"))
+    return refresh.write_category_list(leaves, f"{target}/categorias.json")
