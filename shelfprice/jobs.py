@@ -20,8 +20,9 @@ from shelfprice.operators import history as hist
 from shelfprice.operators import inflation as infl
 from shelfprice.operators import panel as pnl
 from shelfprice.operators import runs
-from shelfprice.plans import refresh
+from shelfprice.plans import refresh, reports
 from shelfprice.session import new_output_dir
+from shelfprice.streaming import ingest
 from shelfprice.sources import documents as docs
 from shelfprice.sources import product_table as ptable
 from shelfprice.sources import run_log as run_log_io
@@ -484,3 +485,30 @@ def write_category_list(spark: SparkSession, data_dir: str, out_dir: str | None
     target = out_dir or new_output_dir(spark, "categories")
     leaves = categories.category_list(read_table(spark, data_dir, "category_trees"))
     return refresh.write_category_list(leaves, f"{target}/categorias.json")
+
+
+# --- continuous ingest -------------------------------------------------------
+
+
+def stream_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the stored responses through the continuous ingest and return the current store-day snapshots."""
+    state = ingest.IngestState(state_dir or new_output_dir(spark, "ingest"))
+    return ingest.run_to_completion(spark, data_dir, state, glob="responses.parquet")
+
+
+# --- page reports --------------------------------------------------------------
+
+
+def inflation_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The whole inflation analysis as one long table of sections."""
+    return reports.as_long_table(reports.inflation_sections(_shelf(spark, data_dir), **options))
+
+
+def dashboard_report(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """The dashboard over the latest snapshot as one long table of sections."""
+    return reports.as_long_table(reports.dashboard_sections(_shelf(spark, data_dir), **filters))
+
+
+def run_log_report(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """The run-log page as one long table of sections."""
+    return reports.as_long_table(reports.run_log_sections(_run_log(spark, data_dir), **filters))
