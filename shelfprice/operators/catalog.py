@@ -12,6 +12,7 @@ from shelfprice.functions.dates import utc_date
 from shelfprice.functions.text import pesos_text, product_id_from_name, listing_product_id, short_name
 from shelfprice.operators import history as hist
 from shelfprice.operators.inflation import MOVE_THRESHOLD_PCT
+from shelfprice.operators.panel import on_days
 
 LATEST_COLUMNS = ["id", "tienda", "product_id", "nombre", "marca", "categoria", "precio", "imagen", "fecha_extraccion"]
 
@@ -19,12 +20,12 @@ LATEST_COLUMNS = ["id", "tienda", "product_id", "nombre", "marca", "categoria",
 def latest_rows(shelf_rows: DataFrame) -> DataFrame:
     """All product-table columns of the rows on the greatest UTC extraction date (all stores).
 
-    The latest date is a scalar subquery (one global ``max``), so the rows are
-    picked in a single filtered scan without a join.
+    The latest date comes from one global ``max`` over the extraction time
+    (a one-column scan); the rows are then picked with a literal time range,
+    which Parquet statistics can use to skip row groups of other days.
     """
-    day = utc_date("fecha_extraccion")
-    latest_day = shelf_rows.select(F.max(day)).scalar()
-    return shelf_rows.where(day == latest_day).withColumn("precio", F.col("precio").cast("double"))
+    latest_day = shelf_rows.select(F.max(utc_date("fecha_extraccion"))).first()[0]
+    return shelf_rows.where(on_days(shelf_rows, [latest_day])).withColumn("precio", F.col("precio").cast("double"))
 
 
 def latest_snapshot(shelf_rows: DataFrame) -> DataFrame:
@@ -42,10 +43,7 @@ def scan_products(shelf_rows: DataFrame, store: str | None = None, day: dt.date
     if store is not None:
         out = out.where(F.col("tienda") == F.lit(store))
     if day is not None:
-        start = dt.datetime.combine(dt.date.fromisoformat(str(day)), dt.time())
-        end = start + dt.timedelta(days=1)
-        ts = F.col("fecha_extraccion")
-        out = out.where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+        out = out.where(on_days(out, [dt.date.fromisoformat(str(day))]))
     return out
 
 

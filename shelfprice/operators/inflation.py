@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.aggregates import exact_mean, exact_sum
 from shelfprice.functions.text import WHITESPACE_CLASS, pct
-from shelfprice.operators.panel import dated, period_bounds, snapshot_calendar
+from shelfprice.operators.panel import bounds_of, dated, on_days, snapshot_calendar
 
 MOVE_THRESHOLD_PCT = 0.1
 
@@ -97,14 +97,12 @@ def endpoint_changes(panel: DataFrame) -> DataFrame:
 
     One ``groupBy(name_key)`` with two conditional ``min(struct)`` aggregates
     replaces the start/end self-join; it combines map-side, so hot names are
-    reduced before the shuffle. The period bounds are scalar subqueries.
+    reduced before the shuffle. The period bounds come from one small
+    aggregate first, so the two dates reach the scan as literal ranges.
     """
-    bounds = period_bounds(panel)
-    first = bounds.select("first_date").scalar()
-    last = bounds.select("last_date").scalar()
-    n_dates = bounds.select("n_dates").scalar()
+    first, last, n_dates = bounds_of(panel)
     d = F.col("snapshot_date")
-    ends = dated(panel).where(((d == first) | (d == last)) & (n_dates >= 2))
+    ends = dated(panel).where(on_days(panel, [first, last] if n_dates >= 2 else []))
     per_key = ends.groupBy("name_key").agg(
         F.min(F.when(d == first, F.struct("id", "nombre", "precio"))).alias("s"),
         F.min(F.when(d == last, F.struct("id", "precio"))).alias("e"),
@@ -208,12 +206,9 @@ def category_variation(panel: DataFrame) -> DataFrame:
     conditional aggregates. Categories with a null or zero start mean are left
     out; the ranking puts null changes last.
     """
-    bounds = period_bounds(panel)
-    first = bounds.select("first_date").scalar()
-    last = bounds.select("last_date").scalar()
-    n_dates = bounds.select("n_dates").scalar()
+    first, last, n_dates = bounds_of(panel)
     d = F.col("snapshot_date")
-    rows = dated(panel).where(((d == first) | (d == last)) & (n_dates >= 2) & F.col("categoria").isNotNull())
+    rows = dated(panel).where(on_days(panel, [first, last] if n_dates >= 2 else []) & F.col("categoria").isNotNull())
     per_cat = rows.groupBy("categoria").agg(
         exact_mean(F.when(d == first, F.col("precio"))).alias("start_mean"),
         exact_mean(F.when(d == last, F.col("precio"))).alias("end_mean"),

@@ -7,7 +7,9 @@ history, and ``name_key`` matches products across dates for inflation figures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions.dates import utc_date, utc_wallclock
@@ -21,7 +23,9 @@ def price_panel(shelf_rows: DataFrame) -> DataFrame:
     """Narrow panel of the product table used by the inflation measures.
 
     Columns: id, snapshot_date (UTC date of the extraction time, null when
-    undated), name_key, nombre, precio (double), categoria, marca, tienda.
+    undated), name_key, nombre, precio (double), categoria, marca, tienda, and
+    the raw fecha_extraccion, kept so that date filters can reach the scan as
+    range predicates.
     """
     return shelf_rows.select(
         "id",
@@ -32,9 +36,38 @@ def price_panel(shelf_rows: DataFrame) -> DataFrame:
         "categoria",
         "marca",
         "tienda",
+        "fecha_extraccion",
     )
 
 
+def on_days(df: DataFrame, days) -> Column:
+    """Rows whose snapshot date is one of ``days`` (Python dates).
+
+    On the raw extraction time this is a set of half-open timestamp ranges
+    with literal bounds, which Parquet min/max statistics can use to skip row
+    groups; without that column it falls back to the derived date.
+    """
+    days = [d for d in days if d is not None]
+    if not days:
+        return F.lit(False)
+    if "fecha_extraccion" not in df.columns:
+        return F.col("snapshot_date").isin(list(days))
+    ts = F.col("fecha_extraccion")
+    cond = None
+    for d in sorted(set(days)):
+        start = F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
+        end = F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+        c = (ts >= start) & (ts < end)
+        cond = c if cond is None else cond | c
+    return cond
+
+
+def bounds_of(panel: DataFrame) -> tuple:
+    """(first date, last date, number of dates) of the dated panel, computed by one small aggregate."""
+    row = period_bounds(panel).first()
+    return row["first_date"], row["last_date"], row["n_dates"]
+
+
 def dated(panel: DataFrame) -> DataFrame:
     """Rows that carry a snapshot date."""
     return panel.where(F.col("snapshot_date").isNotNull())
