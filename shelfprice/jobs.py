@@ -60,6 +60,11 @@ def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return infl.price_index(_panel(spark, data_dir))
 
 
+def store_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-store daily mean price and base-100 index."""
+    return infl.store_price_index(_panel(spark, data_dir))
+
+
 def inflation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline inflation figures."""
     return infl.inflation_kpis(_panel(spark, data_dir))

@@ -49,6 +49,32 @@ def price_index(panel: DataFrame) -> DataFrame:
     )
 
 
+def store_price_index(panel: DataFrame) -> DataFrame:
+    """Per store and date: mean price, base-100 index against the store's first date, change, rows.
+
+    The pooled index mixes stores whose catalogs differ; this one follows each
+    store on its own. The window runs over the per-(store, date) aggregate, at
+    most one row per date for each store.
+    """
+    means = dated(panel).groupBy("tienda", "snapshot_date").agg(
+        exact_mean("precio").alias("mean_price"), F.count(F.lit(1)).alias("n_rows")
+    )
+    w = Window.partitionBy("tienda").orderBy("snapshot_date")
+    first_mean = F.first("mean_price").over(w)
+    return means.select(
+        "tienda",
+        "snapshot_date",
+        "mean_price",
+        F.when(first_mean.isNull() | (first_mean == 0), F.lit(None).cast("double"))
+        .otherwise(F.col("mean_price") / first_mean * F.lit(100.0))
+        .alias("price_index"),
+        F.when(F.row_number().over(w) == 1, F.lit(0.0)).otherwise(pct(F.lag("mean_price").over(w), "mean_price")).alias(
+            "daily_change_pct"
+        ),
+        "n_rows",
+    )
+
+
 def inflation_kpis(panel: DataFrame, week_lag: int = 6, month_lag: int = 29) -> DataFrame:
     """One row of headline figures from the per-date means M1..Mn.
 
@@ -612,3 +638,17 @@ f2 AS (SELECT f.nombre, f.d0, (SELECT min(id) FROM h WHERE h.nombre = f.nombre A
 r AS (SELECT nombre, CAST(row_number() OVER (ORDER BY d0, i0) AS INTEGER) AS name_rank FROM f2)
 SELECT h.id, h.snapshot_date, h.nombre, h.precio, r.name_rank FROM h JOIN r USING (nombre) WHERE r.name_rank <= 3
 """
+
+STORE_PRICE_INDEX_SQL = f"""
+WITH {PANEL_SQL},
+sm AS (SELECT tienda, snapshot_date, avg(precio_dec)::DOUBLE AS mean_price, count(*) AS n_rows
+       FROM dpanel GROUP BY tienda, snapshot_date)
+SELECT tienda, snapshot_date, mean_price,
+  CASE WHEN first_value(mean_price) OVER w IS NULL OR first_value(mean_price) OVER w = 0 THEN NULL
+       ELSE mean_price / first_value(mean_price) OVER w * 100 END AS price_index,
+  CASE WHEN row_number() OVER w = 1 THEN 0.0
+       WHEN lag(mean_price) OVER w = 0 THEN NULL
+       ELSE (mean_price - lag(mean_price) OVER w) / lag(mean_price) OVER w * 100 END AS daily_change_pct,
+  n_rows
+FROM sm WINDOW w AS (PARTITION BY tienda ORDER BY snapshot_date)
+"""
