@@ -17,6 +17,13 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 OUTER_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain set, for ``trim``, which strips by character
+# without a regular expression.
+WHITESPACE_CHARS = "".join(
+    chr(c)
+    for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+              0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
 
 
 def col_of(c: str | Column) -> Column:
@@ -24,8 +31,8 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_unicode(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` only drops spaces)."""
-    return F.regexp_replace(col_of(c), OUTER_WHITESPACE, "")
+    """Remove leading and trailing Unicode white space (plain ``trim`` only drops spaces)."""
+    return F.trim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def name_key(c: str | Column) -> Column:

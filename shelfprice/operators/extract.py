@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfprice.sources.tables import spread
 from shelfprice.functions.text import (
     listing_product_id,
     product_id_from_name,
@@ -54,8 +55,8 @@ PRODUCT_CAP = 2000
 
 
 def ok_pages(responses: DataFrame) -> DataFrame:
-    """Status-200 product pages (url ending in '/p') with a body."""
-    return responses.where((F.col("status") == 200) & F.col("url").endswith("/p"))
+    """Status-200 product pages (url ending in '/p'), spread over the cores for parsing."""
+    return spread(responses.where((F.col("status") == 200) & F.col("url").endswith("/p")))
 
 
 def _unescape(c: Column) -> Column:
@@ -65,17 +66,10 @@ def _unescape(c: Column) -> Column:
 
 
 def _attr(tag: Column, name: str) -> Column:
-    """Value of an attribute in one tag's text ('' when absent), entities decoded."""
-    pattern = rf"""(?is)(?:^<\w+|\s){name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-    return _unescape(
-        F.concat(
-            F.regexp_extract(tag, pattern, 1), F.regexp_extract(tag, pattern, 2), F.regexp_extract(tag, pattern, 3)
-        )
-    )
-
-
-def _has_attr(tag: Column, name: str) -> Column:
-    return tag.rlike(rf"(?is)(?:^<\w+|\s){name}\s*=")
+    """Value of an attribute in one tag's text ('' when absent), quotes removed and entities decoded."""
+    pattern = rf"""(?is)(?:^<\w+|\s){name}\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+    raw = F.regexp_extract(tag, pattern, 1)
+    return _unescape(F.regexp_replace(raw, r"""^(["'])(.*)\1$""", "$2"))
 
 
 def scripts_of(body: Column) -> Column:
@@ -83,19 +77,13 @@ def scripts_of(body: Column) -> Column:
     return F.regexp_extract_all(body, F.lit(SCRIPT_PATTERN), 1)
 
 
-def images_of(body: Column) -> Column:
-    """The page's <img> tags as structs of class, src, data-src and data-testid, in document order."""
+_IMG_FIELDS = {"class": "cls", "src": "src", "data-src": "data_src", "data-testid": "test_id"}
+
+
+def images_of(body: Column, attrs=("class", "src", "data-src")) -> Column:
+    """The page's <img> tags as structs of the wanted attributes (cls, src, data_src, test_id), in order."""
     tags = F.regexp_extract_all(body, F.lit(IMG_PATTERN), 0)
-    return F.transform(
-        tags,
-        lambda t: F.struct(
-            _attr(t, "class").alias("cls"),
-            _has_attr(t, "class").alias("has_cls"),
-            _attr(t, "src").alias("src"),
-            _attr(t, "data-src").alias("data_src"),
-            _attr(t, "data-testid").alias("test_id"),
-        ),
-    )
+    return F.transform(tags, lambda t: F.struct(*[_attr(t, a).alias(_IMG_FIELDS[a]) for a in attrs]))
 
 
 def _first(arr: Column) -> Column:
@@ -123,7 +111,7 @@ def sitemap_urls(responses: DataFrame) -> DataFrame:
     ``from_xml`` returns null for a body that is not well-formed, so a
     truncated sitemap gives no rows; repeated locations stay.
     """
-    maps = responses.where((F.col("status") == 200) & F.col("url").rlike(SITEMAP_PATH) & F.col("body").isNotNull())
+    maps = spread(responses.where((F.col("status") == 200) & F.col("url").rlike(SITEMAP_PATH) & F.col("body").isNotNull()))
     parsed = maps.select("seq", "run_id", F.from_xml("body", "url array<struct<loc:string>>").alias("x"))
     return parsed.select("seq", "run_id", F.posexplode("x.url").alias("p", "u")).select(
         "seq", "run_id", (F.col("p") + 1).cast("int").alias("pos"), strip_unicode(F.col("u.loc")).alias("loc")
@@ -278,7 +266,7 @@ def extract_details(responses: DataFrame, lookups: DataFrame, profile: SiteProfi
     nombre = F.coalesce(grab(r'"productName"\s*:\s*"([^"]+)"'), title_name)
     precio = F.coalesce(grab(PRICE_PATTERN).cast("double"), F.lit(0.0))
     marca = F.coalesce(grab(r'"brand"\s*:\s*"([^"]+)"'), F.lit(""))
-    imgs = images_of(body)
+    imgs = images_of(body, ("class", "src", "data-src", "data-testid"))
     img = F.coalesce(
         _first(F.filter(imgs, lambda i: i.getField("test_id") == profile.detail_image_test_id)),
         _first(F.filter(imgs, lambda i: i.getField("cls").contains("image"))),
@@ -397,7 +385,7 @@ def _cards_batches(profile: SiteProfile):
 
 def gallery_cards(responses: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Every gallery card of the status-200 listing pages: seq, pos, name and price span texts, image."""
-    listings = responses.where((F.col("status") == 200) & F.col("category").isNotNull()).select("seq", "body")
+    listings = spread(responses.where((F.col("status") == 200) & F.col("category").isNotNull()).select("seq", "body"))
     cards = listings.mapInPandas(_cards_batches(profile), CARD_SCHEMA)
     return cards.join(responses.select("seq", "category", "subcategory"), "seq")
 

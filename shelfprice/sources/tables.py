@@ -10,3 +10,17 @@ TABLES = ("shelf_rows", "snapshot_files", "responses", "category_lookups", "cate
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table, read lazily from ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row parsing when the scan yields too few splits.
+
+    Large tables already arrive in many splits and are left alone; a table
+    stored as a few big row groups (one task per row group) is redistributed
+    round-robin so that parsing its documents uses the whole cluster.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
