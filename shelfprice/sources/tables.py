@@ -13,14 +13,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row parsing when the scan yields too few splits.
+    """Spread rows over all cores before CPU-heavy per-row parsing when the input is only a few files.
 
-    Large tables already arrive in many splits and are left alone; a table
-    stored as a few big row groups (one task per row group) is redistributed
-    round-robin so that parsing its documents uses the whole cluster.
+    Large tables arrive as many files and many splits and are left alone. A
+    table stored as fewer files than the cluster has cores (often one row
+    group each, hence one task each) is redistributed round-robin, so that
+    parsing its documents uses every core. The test looks at the input file
+    list only and runs no job.
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = df.sparkSession.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if not files or len(files) >= target:
         return df
     return df.repartition(target)
