@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.dates import utc_date
 from shelfprice.functions.text import pct, signed_pct_label
+from shelfprice.session import shared_dir
+from shelfprice.sources.tables import spread
 
 
 def history_rows(shelf_rows: DataFrame) -> DataFrame:
     """Dated rows with a non-empty product id: id, product_id, snapshot_date, precio (double), nombre."""
-    return shelf_rows.where(
+    return spread(shelf_rows).where(
         F.col("fecha_extraccion").isNotNull() & F.col("product_id").isNotNull() & (F.col("product_id") != "")
     ).select(
         "id",
@@ -42,9 +44,7 @@ def number_within(df: DataFrame, key: str, order: list[str], partitions: int | N
     spark = df.sparkSession
     if partitions is None:
         partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    from shelfprice.session import shared_dir
-
-    shared_dir(spark)  # makes sure a checkpoint folder is set
+    shared_dir(spark)  # the checkpoint below needs the shared folder set
     tagged = (
         df.repartitionByRange(partitions, key, *order)
         .sortWithinPartitions(key, *order)
