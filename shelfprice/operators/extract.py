@@ -121,19 +121,20 @@ def sitemap_urls(responses: DataFrame) -> DataFrame:
 def product_frontier(urls: DataFrame, cap: int | None = PRODUCT_CAP) -> DataFrame:
     """Per run, the first ``cap`` locations by (seq, pos), then only those ending in '/p'.
 
-    ``row_number() <= cap`` is planned with a window group limit, so each map
-    task ships at most ``cap`` rows per run to the final window: a run's
-    window never holds more than ``cap`` rows per map task however large its
-    sitemaps are. Without a cap, places come from the skew-safe numbering.
+    Positions within a sitemap are dense (1..n), so a location's place in its
+    run is the number of locations in the run's earlier sitemaps plus its own
+    position. Those offsets come from a tiny per-sitemap count, windowed per
+    run; the locations themselves are never sorted or gathered per run, so a
+    run with huge sitemaps spreads over as many tasks as its rows do.
     """
-    if cap is None:
-        from shelfprice.operators.history import number_within
-
-        locs = urls.select("run_id", "seq", F.col("pos").alias("loc_pos"), "loc")
-        ranked = number_within(locs, "run_id", ["seq", "loc_pos"]).select("run_id", F.col("pos").alias("rank_no"), "loc")
-    else:
-        w = Window.partitionBy("run_id").orderBy("seq", "pos")
-        ranked = urls.select("run_id", "loc", F.row_number().over(w).alias("rank_no")).where(F.col("rank_no") <= cap)
+    per_map = urls.groupBy("run_id", "seq").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("run_id").orderBy("seq")
+    offsets = per_map.select("run_id", "seq", (F.sum("_n").over(earlier) - F.col("_n")).alias("_before"))
+    ranked = urls.join(offsets, ["run_id", "seq"]).select(
+        "run_id", (F.col("_before") + F.col("pos")).alias("rank_no"), "loc"
+    )
+    if cap is not None:
+        ranked = ranked.where(F.col("rank_no") <= cap)
     return ranked.where(F.col("loc").endswith("/p")).select(
         "run_id", F.col("rank_no").cast("int").alias("rank_no"), F.col("loc").alias("url")
     )
