@@ -65,6 +65,16 @@ def store_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return infl.store_price_index(_panel(spark, data_dir))
 
 
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-category daily mean price and base-100 index."""
+    return infl.category_price_index(_panel(spark, data_dir))
+
+
+def store_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheapest and dearest store per name and date, and the price gap between them."""
+    return infl.store_price_gap(_panel(spark, data_dir))
+
+
 def inflation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline inflation figures."""
     return infl.inflation_kpis(_panel(spark, data_dir))

@@ -75,6 +75,60 @@ def store_price_index(panel: DataFrame) -> DataFrame:
     )
 
 
+def category_price_index(panel: DataFrame) -> DataFrame:
+    """Per non-empty category and date: mean price, base-100 index against the category's first date, rows.
+
+    Follows category inflation over time; the window runs over the
+    per-(category, date) aggregate, at most one row per date per category.
+    """
+    rows = dated(panel).where(F.col("categoria").isNotNull() & (F.col("categoria") != ""))
+    means = rows.groupBy("categoria", "snapshot_date").agg(
+        exact_mean("precio").alias("mean_price"), F.count(F.lit(1)).alias("n_rows")
+    )
+    w = Window.partitionBy("categoria").orderBy("snapshot_date")
+    first_mean = F.first("mean_price").over(w)
+    return means.select(
+        "categoria",
+        "snapshot_date",
+        "mean_price",
+        F.when(first_mean.isNull() | (first_mean == 0), F.lit(None).cast("double"))
+        .otherwise(F.col("mean_price") / first_mean * F.lit(100.0))
+        .alias("price_index"),
+        "n_rows",
+    )
+
+
+def store_price_gap(panel: DataFrame) -> DataFrame:
+    """Per date and name key seen priced in two or more stores: cheapest and dearest store and the gap.
+
+    Each store counts with its lowest-id row of the day (a combinable
+    aggregate); ties for the cheapest go to the lower store code, for the
+    dearest to the higher one. gap_pct = pct(min_price, max_price).
+    """
+    per_store = (
+        dated(panel)
+        .where(F.col("tienda").isNotNull())
+        .groupBy("snapshot_date", "name_key", "tienda")
+        .agg(F.min(F.struct("id", "precio")).getField("precio").alias("precio"))
+        .where(F.col("precio").isNotNull())
+    )
+    per_key = per_store.groupBy("snapshot_date", "name_key").agg(
+        F.count(F.lit(1)).alias("n_stores"),
+        F.min(F.struct("precio", "tienda")).alias("lo"),
+        F.max(F.struct("precio", "tienda")).alias("hi"),
+    )
+    return per_key.where(F.col("n_stores") >= 2).select(
+        "snapshot_date",
+        "name_key",
+        "n_stores",
+        F.col("lo.tienda").alias("cheapest_store"),
+        F.col("lo.precio").alias("min_price"),
+        F.col("hi.tienda").alias("dearest_store"),
+        F.col("hi.precio").alias("max_price"),
+        pct("lo.precio", "hi.precio").alias("gap_pct"),
+    )
+
+
 def inflation_kpis(panel: DataFrame, week_lag: int = 6, month_lag: int = 29) -> DataFrame:
     """One row of headline figures from the per-date means M1..Mn.
 
@@ -652,3 +706,32 @@ SELECT tienda, snapshot_date, mean_price,
   n_rows
 FROM sm WINDOW w AS (PARTITION BY tienda ORDER BY snapshot_date)
 """
+
+CATEGORY_PRICE_INDEX_SQL = f"""
+WITH {PANEL_SQL},
+cm AS (SELECT categoria, snapshot_date, avg(precio_dec)::DOUBLE AS mean_price, count(*) AS n_rows
+       FROM dpanel WHERE categoria IS NOT NULL AND categoria <> '' GROUP BY categoria, snapshot_date)
+SELECT categoria, snapshot_date, mean_price,
+  CASE WHEN first_value(mean_price) OVER w IS NULL OR first_value(mean_price) OVER w = 0 THEN NULL
+       ELSE mean_price / first_value(mean_price) OVER w * 100 END AS price_index,
+  n_rows
+FROM cm WINDOW w AS (PARTITION BY categoria ORDER BY snapshot_date)
+"""
+
+STORE_PRICE_GAP_SQL = f"""
+WITH {PANEL_SQL},
+ps AS (SELECT snapshot_date, name_key, tienda, precio FROM dpanel WHERE tienda IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY snapshot_date, name_key, tienda ORDER BY id) = 1),
+pp AS (SELECT * FROM ps WHERE precio IS NOT NULL),
+g AS (SELECT snapshot_date, name_key, count(*) AS n_stores, min(precio) AS min_price, max(precio) AS max_price
+      FROM pp GROUP BY snapshot_date, name_key HAVING count(*) >= 2)
+SELECT g.snapshot_date, g.name_key, g.n_stores,
+       (SELECT min(tienda) FROM pp WHERE pp.snapshot_date = g.snapshot_date AND pp.name_key = g.name_key
+          AND pp.precio = g.min_price) AS cheapest_store,
+       g.min_price,
+       (SELECT max(tienda) FROM pp WHERE pp.snapshot_date = g.snapshot_date AND pp.name_key = g.name_key
+          AND pp.precio = g.max_price) AS dearest_store,
+       g.max_price,
+       CASE WHEN g.min_price = 0 THEN NULL ELSE (g.max_price - g.min_price) / g.min_price * 100 END AS gap_pct
+FROM g
+"""

@@ -9,6 +9,8 @@ from tests.compare import assert_same, duck
 CASES = [
     ("price_index", jobs.price_index, infl.PRICE_INDEX_SQL, ["snapshot_date"]),
     ("store_price_index", jobs.store_price_index, infl.STORE_PRICE_INDEX_SQL, ["tienda", "snapshot_date"]),
+    ("category_price_index", jobs.category_price_index, infl.CATEGORY_PRICE_INDEX_SQL, ["categoria", "snapshot_date"]),
+    ("store_price_gap", jobs.store_price_gap, infl.STORE_PRICE_GAP_SQL, ["snapshot_date", "name_key"]),
     ("snapshot_calendar", jobs.snapshot_calendar, infl.SNAPSHOT_CALENDAR_SQL, ["snapshot_date"]),
     ("inflation_kpis", jobs.inflation_kpis, infl.INFLATION_KPIS_SQL, None),
     ("endpoint_changes", jobs.endpoint_changes, infl.ENDPOINT_CHANGES_SQL, ["name_key"]),
