@@ -12,10 +12,13 @@ Responses whose status is not 200 yield nothing.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -421,3 +424,9 @@ def extract_listings(cards: DataFrame) -> DataFrame:
         F.lit("").alias("marca"),
     )
 
+
+
+# Functions of this module run in Python workers (mapInPandas). Pickling the
+# module by value lets workers run them even where the package is not
+# installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

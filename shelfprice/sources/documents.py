@@ -9,10 +9,13 @@ the file.
 
 from __future__ import annotations
 
+import sys
+
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -48,3 +51,9 @@ def write_documents(docs: DataFrame, manifest_path: str) -> DataFrame:
     schema = T.StructType(kept + [T.StructField("n_bytes", T.LongType())])
     docs.mapInPandas(_write_batches, schema).write.mode("overwrite").parquet(manifest_path)
     return docs.sparkSession.read.parquet(manifest_path)
+
+
+# Functions of this module run in Python workers (mapInPandas). Pickling the
+# module by value lets workers run them even where the package is not
+# installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
