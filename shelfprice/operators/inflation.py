@@ -474,7 +474,7 @@ def first_n_series(history: DataFrame, n: int = 3) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the measures above, over the stored tables.
+# The same measures stated in SQL (DuckDB dialect) over the stored tables; the tests compare the two.
 # ---------------------------------------------------------------------------
 
 PANEL_SQL = f"""

@@ -1,4 +1,4 @@
-"""Catalog and history views against reference SQL over the sf0.01 tables."""
+"""Catalog and history views against the same results stated in SQL over the sf0.01 tables."""
 
 import pytest
 
@@ -30,5 +30,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, sql, key):
+def test_matches_sql(spark, sf001, name, job, sql, key):
     assert_same(job(spark, sf001), duck(sf001), sql, key=key)

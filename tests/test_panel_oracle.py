@@ -1,4 +1,4 @@
-"""Panel derivations against reference SQL."""
+"""Panel derivations against the same results stated in SQL."""
 
 import pytest
 
@@ -14,7 +14,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, job, sql, key, which):
+def test_matches_sql(spark, data_root, name, job, sql, key, which):
     import os
     d = os.path.join(data_root, which)
     assert_same(job(spark, d), duck(d), sql, key=key)
