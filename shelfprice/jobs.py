@@ -384,7 +384,7 @@ def append_products(spark: SparkSession, data_dir: str, table_dir: str | None =
 def backfill_extraction_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill missing extraction times from the insert time and write the whole table to a new location."""
     target = out_dir or f"{new_output_dir(spark, 'backfill')}/productos"
-    ptable.backfill_extracted_at(_shelf(spark, data_dir)).write.mode("overwrite").parquet(target)
+    ptable.backfill_extracted_at(_shelf(spark, data_dir)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select("id", "fecha_extraccion")
 
 

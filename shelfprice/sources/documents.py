@@ -40,17 +40,20 @@ def _write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def write_documents(docs: DataFrame, manifest_path: str) -> DataFrame:
+def write_documents(docs: DataFrame, manifest_dir: str) -> DataFrame:
     """Write every row's ``body`` to its ``path`` and return the manifest of written files.
 
     The manifest (all other columns of ``docs`` plus ``n_bytes``) is itself
-    written as Parquet at ``manifest_path``; that write runs the job once, and
-    the returned DataFrame reads it back.
+    written as Parquet in a new folder under ``manifest_dir``; that write runs
+    the job once, and the returned DataFrame reads it back. A document
+    replaces an earlier file of the same name, which is the point of the
+    write; nothing else is removed.
     """
     kept = [f for f in docs.schema.fields if f.name != "body"]
     schema = T.StructType(kept + [T.StructField("n_bytes", T.LongType())])
-    docs.mapInPandas(_write_batches, schema).write.mode("overwrite").parquet(manifest_path)
-    return docs.sparkSession.read.parquet(manifest_path)
+    manifest = f"{manifest_dir.rstrip('/')}/{uuid.uuid4().hex}"
+    docs.mapInPandas(_write_batches, schema).write.mode("errorifexists").parquet(manifest)
+    return docs.sparkSession.read.parquet(manifest)
 
 
 # Functions of this module run in Python workers (mapInPandas). Pickling the

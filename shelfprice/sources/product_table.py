@@ -44,13 +44,13 @@ def backfill_extracted_at(shelf_rows: DataFrame) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str) -> None:
-    """Write product-table rows as a new partitioned table at ``path``.
+    """Write product-table rows as a new partitioned table at ``path`` (which must not exist yet).
 
     Rows are clustered by (store, date) first, so each store-day partition is
     written by one task as a few files instead of one file per task.
     """
     keyed = rows.select(*TABLE_COLUMNS).withColumn("snapshot_date", utc_date("fecha_extraccion"))
-    keyed.repartition(*PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    keyed.repartition(*PARTITION_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def read_product_table(spark: SparkSession, path: str) -> DataFrame:

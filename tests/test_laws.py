@@ -66,3 +66,25 @@ def test_empty_table_gives_default_kpis(spark, odd_dir):
     assert len(k) == 1 and k[0].index_base_100 == 100.0 and k[0].n_dates == 0
     assert infl.endpoint_changes(pnl.price_panel(shelf)).count() == 0
     assert cat.price_summary(shelf.withColumn("precio", F.col("precio").cast("double"))).first().n_rows == 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    names = ["price_index", "run_metrics", "latest_snapshot", "backfill_extraction_time", "normalize_observations"]
+
+    def snapshot():
+        out = {}
+        for name in names:
+            df = getattr(jobs, name)(spark, sf0001)
+            # instants are compared as epoch seconds, everything else as is
+            cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+            out[name] = sorted(map(tuple, df.select(*cols).collect()), key=str)
+        return out
+
+    before = snapshot()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Argentina/Buenos_Aires")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
