@@ -426,6 +426,20 @@ def extract_listings(cards: DataFrame) -> DataFrame:
 
 
 
+ENRICH_CATEGORY_SQL = r"""
+WITH pages AS (SELECT seq, run_id, nullif(regexp_extract(url, '-(\d+)/p$', 1), '') AS sku
+               FROM responses WHERE status = 200 AND suffix(url, '/p')),
+lk AS (SELECT run_id, sku, status, body FROM category_lookups
+       QUALIFY row_number() OVER (PARTITION BY run_id, sku ORDER BY seq) = 1),
+named AS (SELECT run_id, sku,
+            CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body)
+                 THEN coalesce(json_extract_string(body, '$.data.product.categoryTree[0].name'), '')
+                 ELSE '' END AS categoria
+          FROM lk)
+SELECT p.seq, p.sku, coalesce(n.categoria, '') AS categoria
+FROM pages p LEFT JOIN named n ON p.run_id = n.run_id AND p.sku = n.sku
+"""
+
 # Functions of this module run in Python workers (mapInPandas). Pickling the
 # module by value lets workers run them even where the package is not
 # installed on the executors.

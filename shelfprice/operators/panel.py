@@ -184,3 +184,12 @@ DEDUP_SNAPSHOT_SQL = """
 SELECT min(id) AS id, tienda, CAST(fecha_extraccion AS DATE) AS snapshot_date, nombre, categoria, subcategoria
 FROM shelf_rows GROUP BY tienda, CAST(fecha_extraccion AS DATE), nombre, categoria, subcategoria
 """
+
+# Product-table branch: the table has rows in every stored data set.
+LOAD_PANEL_SQL = f"""
+SELECT id AS seq, CAST(fecha_extraccion AS DATE) AS snapshot_date, tienda AS store, product_id, nombre AS name,
+       regexp_replace(lower(nombre), '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g') AS name_key,
+       marca AS brand, categoria AS category, subcategoria AS subcategory, CAST(precio AS DOUBLE) AS price,
+       imagen AS image_url, url, fecha_extraccion AS extracted_at
+FROM shelf_rows
+"""

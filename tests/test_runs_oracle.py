@@ -12,6 +12,7 @@ CASES = [
     ("run_counts", jobs.run_counts, runs.RUN_COUNTS_SQL, ["group_value"]),
     ("run_series", jobs.run_series, runs.RUN_SERIES_SQL, None),
     ("run_metrics", jobs.run_metrics, runs.RUN_METRICS_SQL, ["run_id"]),
+    ("recent_runs", jobs.recent_runs, runs.RECENT_RUNS_SQL, None),
 ]
 
 

@@ -128,14 +128,9 @@ def test_written_envelopes_read_back(spark, sf0001, tmp_path):
 
 
 def test_load_panel_from_table(spark, sf001):
-    sql = """
-    SELECT id AS seq, CAST(fecha_extraccion AS DATE) AS snapshot_date, tienda AS store, product_id, nombre AS name,
-           regexp_replace(lower(nombre), '^[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g') AS name_key,
-           marca AS brand, categoria AS category, subcategoria AS subcategory, CAST(precio AS DOUBLE) AS price,
-           imagen AS image_url, url, fecha_extraccion AS extracted_at
-    FROM shelf_rows
-    """
-    assert_same(jobs.load_panel(spark, sf001), duck(sf001), sql, key=["seq"])
+    from shelfprice.operators.panel import LOAD_PANEL_SQL
+
+    assert_same(jobs.load_panel(spark, sf001), duck(sf001), LOAD_PANEL_SQL, key=["seq"])
 
 
 def test_load_panel_falls_back_to_files(spark, odd_dir):
