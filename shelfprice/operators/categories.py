@@ -62,3 +62,31 @@ def tree_at(trees: DataFrame, at=None) -> DataFrame:
 def category_list(trees: DataFrame, at=None) -> DataFrame:
     """Leaves of the tree valid at ``at`` (default: the latest good tree): pos, nombre, category_id, path."""
     return flatten_categories(tree_at(trees, at)).select("pos", "nombre", "category_id", "path")
+
+
+# The same leaves stated in SQL (DuckDB dialect) over the stored trees; the tests compare the two.
+FLATTEN_CATEGORIES_SQL = """
+WITH RECURSIVE nodes(seq, node, path, ord) AS (
+  SELECT t.seq, e.value, coalesce(json_extract_string(e.value, '$.name'), ''), [CAST(e.key AS INTEGER)]
+  FROM category_trees t, json_each(t.body) e
+  WHERE t.status = 200 AND json_valid(t.body) AND json_type(t.body) = 'ARRAY'
+  UNION ALL
+  SELECT n.seq, c.value,
+         CASE WHEN n.path = '' THEN coalesce(json_extract_string(c.value, '$.name'), '')
+              ELSE n.path || '/' || coalesce(json_extract_string(c.value, '$.name'), '') END,
+         list_append(n.ord, CAST(c.key AS INTEGER))
+  FROM nodes n, json_each(json_extract(n.node, '$.children')) c
+  WHERE json_type(json_extract(n.node, '$.children')) = 'ARRAY'
+)
+SELECT seq, CAST(row_number() OVER (PARTITION BY seq ORDER BY ord) AS INTEGER) AS pos,
+       coalesce(json_extract_string(node, '$.name'), '') AS nombre,
+       CAST(json_extract(node, '$.id') AS BIGINT) AS category_id, path
+FROM nodes
+WHERE coalesce(json_array_length(json_extract(node, '$.children')), 0) = 0
+"""
+
+CATEGORY_LIST_SQL = f"""
+WITH leaves AS ({FLATTEN_CATEGORIES_SQL}),
+latest AS (SELECT seq FROM category_trees WHERE status = 200 ORDER BY fetched_at DESC, seq DESC LIMIT 1)
+SELECT pos, nombre, category_id, path FROM leaves WHERE seq = (SELECT seq FROM latest)
+"""

@@ -52,3 +52,10 @@ def test_made_up_tree(spark):
     trees = spark.createDataFrame([(1, 200, body), (2, 503, "<html>")], "seq long, status int, body string")
     got = [tuple(r) for r in cats.flatten_categories(trees).orderBy("pos").collect()]
     assert got == [(1, 1, "x ", 3, "A//x "), (1, 2, "B", 4, "A/B"), (1, 3, "Solo", 5, "Solo"), (1, 4, "G", 9, "D/E/F/G")]
+
+
+def test_flatten_matches_sql(spark, sf001):
+    from tests.compare import assert_same, duck
+    trees = spark.read.parquet(f"{sf001}/category_trees.parquet")
+    assert_same(cats.flatten_categories(trees), duck(sf001), cats.FLATTEN_CATEGORIES_SQL, key=["seq", "pos"])
+    assert_same(cats.category_list(trees), duck(sf001), cats.CATEGORY_LIST_SQL, key=["pos"])
