@@ -148,6 +148,7 @@ def publish_store_day(snapshot: DataFrame, targets: RefreshTargets, store: str,
     spark = snapshot.sparkSession
     (
         snapshot.select(*SNAPSHOT_COLUMNS, "fetched_at", "seq")
+        .repartition("tienda", "snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("tienda", "snapshot_date")

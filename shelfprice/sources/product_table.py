@@ -79,7 +79,7 @@ def append_products(rows: DataFrame, path: str) -> None:
     """Append rows in the product-table layout (without id and created_at); empty input writes nothing."""
     spark = rows.sparkSession
     new = _with_ids(spark, rows, path).select(*TABLE_COLUMNS).withColumn("snapshot_date", utc_date("fecha_extraccion"))
-    new.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    new.repartition(*PARTITION_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def replace_store_day(rows: DataFrame, path: str, store: str, day) -> None:
@@ -95,7 +95,8 @@ def replace_store_day(rows: DataFrame, path: str, store: str, day) -> None:
     mine = rows.where((F.col("tienda") == F.lit(store)) & (F.col("snapshot_date") == day_lit))
     new = _with_ids(spark, mine, path).select(*TABLE_COLUMNS).withColumn("snapshot_date", day_lit)
     (
-        new.write.mode("overwrite")
+        new.repartition(*PARTITION_COLUMNS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
