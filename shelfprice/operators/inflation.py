@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions.aggregates import exact_mean, exact_sum
-from shelfprice.functions.text import WHITESPACE_CLASS, pct
+from shelfprice.functions.text import WHITESPACE_CHARS, WHITESPACE_CLASS, pct
 from shelfprice.operators.panel import bounds_of, dated, on_days, snapshot_calendar
 
 MOVE_THRESHOLD_PCT = 0.1
@@ -447,10 +447,7 @@ def change_histogram(changes: DataFrame, max_bins: int = 30) -> DataFrame:
 
 def normalized_pattern(pattern: str | None, literal: bool = False) -> str:
     """A search text lower-cased and trimmed like the match key; quoted when meant literally."""
-    import re
-
-    q = (pattern or "").lower()
-    q = re.sub(r"^[\s\x1c-\x1f\x85\xa0]+|[\s\x1c-\x1f\x85\xa0]+$", "", q)
+    q = (pattern or "").lower().strip(WHITESPACE_CHARS)
     if literal and q:
         q = "\\Q" + q.replace("\\E", "\\E\\\\E\\Q") + "\\E"
     return q

@@ -88,3 +88,19 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+def test_literal_search_treats_pattern_as_text(spark):
+    from shelfprice.operators.catalog import search_products
+    from shelfprice.operators.inflation import search_history
+    from tests.golden import golden_shelf
+
+    # made-up names: one with a literal dot and bracket, one that a regex dot would also match
+    shelf = golden_shelf(spark).limit(2).withColumn(
+        "nombre", F.when(F.col("id") == 1, F.lit("Pan 1.5 kg [x]")).otherwise(F.lit("Pan 125 kg"))
+    )
+    assert [r.id for r in search_products(shelf, "1.5").collect()] == [1, 2]
+    assert [r.id for r in search_products(shelf, "1.5 KG [X]", literal=True).collect()] == [1]
+    panel = pnl.price_panel(shelf)
+    assert [r.id for r in search_history(panel, "  1.5 kg [x] ", literal=True).collect()] == [1]
+    assert [r.id for r in search_history(panel, "").collect()] == [1, 2]

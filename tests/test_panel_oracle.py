@@ -21,8 +21,8 @@ def test_matches_sql(spark, data_root, name, job, sql, key, which):
 
 
 def test_name_key_ignores_case_and_outer_space(spark):
-    from pyspark.sql import functions as F
     from shelfprice.functions.text import name_key
+
     # made-up names with tabs, no-break and ideographic spaces around them
     df = spark.createDataFrame([(" LECHE\t",), (" leche　",), ("Leche Entera ",)], "n string")
     got = [r[0] for r in df.select(name_key("n")).collect()]
