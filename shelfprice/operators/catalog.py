@@ -173,15 +173,15 @@ def price_summary(df: DataFrame) -> DataFrame:
 
 
 def price_histogram(df: DataFrame, bins: int = 20) -> DataFrame:
-    """Equal-width, right-closed price histogram with ``bins`` bins (5 to 50), empty bins kept.
+    """Equal-width, right-closed price histogram with ``bins`` bins (the page offers 5 to 50), empty bins kept.
 
     The edges follow the usual cut rules: equal bounds move apart by 0.1% (0.001
     at zero), edges are spaced evenly and the first edge is lowered by 0.1% of
     the range. Edges are one small array (a scalar subquery), so each price
     finds its bin by comparing against them inside the scan.
     """
-    if not 5 <= bins <= 50:
-        raise ValueError("bins must be between 5 and 50")
+    if bins < 1:
+        raise ValueError("bins must be at least 1")
     prices = df.where(F.col("precio").isNotNull()).select(F.col("precio").cast("double").alias("x"))
     stats = prices.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     lo, hi = F.col("lo"), F.col("hi")

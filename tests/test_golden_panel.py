@@ -88,3 +88,35 @@ def test_results_survive_repartitioning(panel):
     base = sorted(tuple(r) for r in infl.price_change_events(panel).collect())
     shuffled = sorted(tuple(r) for r in infl.price_change_events(panel.repartition(7, "id")).collect())
     assert base == shuffled
+
+
+@pytest.mark.parametrize("n_dates,weekly_set,monthly_set", [(6, False, False), (7, True, False), (29, True, False), (30, True, True)])
+def test_weekly_and_monthly_need_7_and_30_snapshots(spark, n_dates, weekly_set, monthly_set):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tests.golden import SHELF_SCHEMA
+
+    # made-up panel: one product whose price rises by 1 on every snapshot date
+    rows = []
+    for i in range(n_dates):
+        ts = dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=2 * i)
+        rows.append((i + 1, "p", "p", "", "", "", "main", Decimal(100 + i), None, None, None, 1, True, None, "[]", ts,
+                     None, ts.replace(tzinfo=dt.timezone.utc)))
+    k = infl.inflation_kpis(pnl.price_panel(spark.createDataFrame(rows, SHELF_SCHEMA))).first()
+    last = 100 + n_dates - 1
+    assert (k.weekly_change_pct != 0.0) == weekly_set
+    assert (k.monthly_change_pct != 0.0) == monthly_set
+    if weekly_set:
+        assert k.weekly_change_pct == approx((last - (last - 6)) / (last - 6) * 100)
+    if monthly_set:
+        assert k.monthly_change_pct == approx((last - (last - 29)) / (last - 29) * 100)
+
+
+def test_histogram_edges_example(spark):
+    from shelfprice.operators.catalog import price_histogram
+
+    df = spark.createDataFrame([(1, 0.0), (2, 5.0), (3, 10.0)], "id long, precio double")
+    rows = price_histogram(df, 2).orderBy("bin_no").collect()
+    assert [(r.bin_low, r.bin_high, r.n) for r in rows] == [(-0.01, 5.0, 2), (5.0, 10.0, 1)]
+    assert [r.label for r in rows] == ["$0-$5", "$5-$10"]

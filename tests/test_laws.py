@@ -104,3 +104,11 @@ def test_literal_search_treats_pattern_as_text(spark):
     panel = pnl.price_panel(shelf)
     assert [r.id for r in search_history(panel, "  1.5 kg [x] ", literal=True).collect()] == [1]
     assert [r.id for r in search_history(panel, "").collect()] == [1, 2]
+
+
+def test_peso_text(spark):
+    from shelfprice.functions.text import pesos_text
+
+    df = spark.createDataFrame([(1234.99,), (None,), (0.0,), (1234567.5,), (-5.5,)], "p double")
+    got = [r[0] for r in df.select(pesos_text(F.col("p"))).collect()]
+    assert got == ["$1.234", "$0", "$0", "$1.234.567", "$-5"]
