@@ -32,6 +32,9 @@ from shelfprice.sources import product_table as ptable
 from shelfprice.sources import run_log as run_log_io
 
 SNAPSHOT_COLUMNS = ["tienda", "snapshot_date", "product_id", "nombre", "precio", "imagen", "url"]
+_SNAPSHOT_SCHEMA = (
+    "tienda string, snapshot_date date, product_id string, nombre string, precio double, imagen string, url string"
+)
 
 
 @dataclass(frozen=True)
@@ -213,14 +216,18 @@ def run_refresh_products(responses: DataFrame, run_id: int, targets: RefreshTarg
     started = time.time()
     facts = _run_facts(responses, run_id)
     run_date = facts["snapshot_date"] if facts else None
+    observations = None
     try:
-        snapshot = refresh_products(responses, run_id, profile=profile)
-        counts = run_observations(responses.where(F.col("run_id") == F.lit(run_id)), profile).agg(
-            F.count(F.lit(1)).alias("n"), F.count_distinct("nombre").alias("u")
-        ).first()
+        # One run's observations are bounded by the fetch cap, so they are kept
+        # in memory for the counts and the snapshot instead of parsing twice.
+        mine = responses.where(F.col("run_id") == F.lit(run_id))
+        observations = run_observations(mine, profile).persist()
+        counts = observations.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("nombre").alias("u")).first()
         if counts["n"] == 0:
             run_log_io.append_runs(log_line(spark, run_date, run_type, started, "sin_datos"), targets.run_log)
-            return snapshot.limit(0).select(*SNAPSHOT_COLUMNS)
+            return spark.createDataFrame([], _SNAPSHOT_SCHEMA)
+        info = run_info(mine).select("run_id", "tienda", "snapshot_date")
+        snapshot = dedup_by_name(observations).join(info, "run_id")
         written = publish_store_day(snapshot, targets, facts["tienda"], facts["snapshot_date"])
         line = log_line(spark, run_date, run_type, started, "exitoso", n_products=counts["n"],
                         n_unique=counts["u"], n_pages=counts["n"])
@@ -230,6 +237,9 @@ def run_refresh_products(responses: DataFrame, run_id: int, targets: RefreshTarg
         message = f"{type(exc).__name__}: {exc}".strip() or traceback.format_exc()
         run_log_io.append_runs(log_line(spark, run_date, run_type, started, "error", message), targets.run_log)
         raise
+    finally:
+        if observations is not None:
+            observations.unpersist()
 
 
 def write_category_list(leaves: DataFrame, path: str) -> DataFrame:
@@ -281,20 +291,28 @@ def run_full_refresh(responses: DataFrame, trees: DataFrame, run_id: int, target
     started = time.time()
     facts = _run_facts(responses, run_id)
     run_date = facts["snapshot_date"] if facts else None
+    mine = responses.where(F.col("run_id") == F.lit(run_id))
+    observations = None
     try:
-        at = F.lit(facts["first_fetch"]) if facts else None
-        leaves = cats.category_list(trees, at) if facts else spark.createDataFrame([], "pos int, nombre string, category_id long, path string")
+        if facts:
+            # The tree valid at the run's first fetch, compared inside the plan (no round trip of the time).
+            leaves = cats.category_list(trees, run_info(mine).select("first_fetch").scalar())
+        else:
+            leaves = spark.createDataFrame([], "pos int, nombre string, category_id long, path string")
         n_categories = write_category_list(leaves, f"{targets.categories}/categorias.json").count()
-        mine = responses.where(F.col("run_id") == F.lit(run_id))
-        counts = run_observations(mine, profile).agg(
-            F.count(F.lit(1)).alias("n"), F.count_distinct("nombre").alias("u")
-        ).first()
+        observations = run_observations(mine, profile).persist()
+        counts = observations.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("nombre").alias("u")).first()
         if counts["n"] > 0:
-            publish_store_day(refresh_products(responses, run_id, profile=profile), targets, facts["tienda"], facts["snapshot_date"])
+            info = run_info(mine).select("run_id", "tienda", "snapshot_date")
+            snapshot = dedup_by_name(observations).join(info, "run_id")
+            publish_store_day(snapshot, targets, facts["tienda"], facts["snapshot_date"])
         status = "exitoso" if counts["u"] > 0 else "sin_datos"
         line = log_line(spark, run_date, "completo", started, status, n_products=counts["n"], n_unique=counts["u"],
                         n_categories=n_categories, n_pages=counts["n"])
     except Exception as exc:
         line = log_line(spark, run_date, "completo", started, "error", f"{type(exc).__name__}: {exc}")
+    finally:
+        if observations is not None:
+            observations.unpersist()
     run_log_io.append_runs(line, targets.run_log)
     return line
