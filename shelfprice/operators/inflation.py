@@ -230,8 +230,13 @@ def price_change_events(panel: DataFrame) -> DataFrame:
     ``lag`` window then sees at most one row per date for each name.
     """
     calendar = snapshot_calendar(panel).select("snapshot_date", "snapshot_no")
+    # min_by keeps the aggregation buffers small and flat (faster than min over a struct).
     per_day = dated(panel).groupBy("name_key", "snapshot_date").agg(
-        F.min(F.struct("id", "precio", "categoria")).alias("r")
+        F.struct(
+            F.min("id").alias("id"),
+            F.min_by("precio", "id").alias("precio"),
+            F.min_by("categoria", "id").alias("categoria"),
+        ).alias("r")
     )
     numbered = per_day.join(F.broadcast(calendar), "snapshot_date")
     w = Window.partitionBy("name_key").orderBy("snapshot_no")
