@@ -22,6 +22,8 @@ from shelfprice.functions.text import WHITESPACE_CHARS, WHITESPACE_CLASS, pct
 from shelfprice.operators.panel import bounds_of, dated, on_days, snapshot_calendar
 
 MOVE_THRESHOLD_PCT = 0.1
+# A given basket list is broadcast up to this many names; a longer one is joined by shuffle.
+BROADCAST_MEMBERS_LIMIT = 100_000
 
 
 def daily_means(panel: DataFrame) -> DataFrame:
@@ -367,11 +369,14 @@ def basket_members(panel: DataFrame, members: Sequence[str] | None = None) -> Da
 def basket_rows(panel: DataFrame, members: Sequence[str] | None = None) -> DataFrame:
     """Every row (dated or not) whose key is a basket member.
 
-    The member list is bounded (a given list or the top-``n`` basket), so it is
-    broadcast into a semi join.
+    The default basket is the top ``n`` names and a given list is usually
+    short, so the members are broadcast into a semi join; a list longer than
+    ``BROADCAST_MEMBERS_LIMIT`` is joined by shuffle instead.
     """
     keys = basket_members(panel, members)
-    return panel.join(F.broadcast(keys), "name_key", "left_semi").select("id", "snapshot_date", "name_key", "precio")
+    if members is None or len(set(members)) <= BROADCAST_MEMBERS_LIMIT:
+        keys = F.broadcast(keys)
+    return panel.join(keys, "name_key", "left_semi").select("id", "snapshot_date", "name_key", "precio")
 
 
 def basket_series(rows: DataFrame) -> DataFrame:
