@@ -128,7 +128,7 @@ def _table_rows(snapshot: DataFrame) -> DataFrame:
         F.lit("").alias("categoria"),
         F.lit("").alias("subcategoria"),
         "tienda",
-        F.col("precio").cast("decimal(10,2)").alias("precio"),
+        F.col("precio").try_cast("decimal(10,2)").alias("precio"),
         F.lit(None).cast("decimal(10,2)").alias("precio_por_unidad"),
         F.lit(None).cast("string").alias("unidad_medida"),
         F.lit(None).cast("decimal(5,2)").alias("iva"),
