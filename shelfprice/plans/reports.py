@@ -4,8 +4,7 @@ Each report is a set of named sections (DataFrames) built from shared
 intermediates, so one price panel, one set of endpoint changes and one set of
 change events feed every section that needs them. ``as_long_table`` stacks
 the sections into one tidy DataFrame (section, item, metric, value, text) for
-storage or display; inside one plan Spark reuses the identical exchanges of
-the shared intermediates.
+storage or display.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from shelfprice.operators import catalog as cat
 from shelfprice.operators import inflation as infl
 from shelfprice.operators import panel as pnl
 from shelfprice.operators import runs
+from shelfprice.session import materialize
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -27,8 +27,14 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
 def inflation_sections(
     shelf_rows: DataFrame, members: Sequence[str] | None = None, pattern: str = "", series_names: int = 3, top_n: int = 10
 ) -> dict[str, DataFrame]:
-    """Every section of the inflation page over the pooled price panel."""
-    panel = pnl.price_panel(shelf_rows)
+    """Every section of the inflation page over the pooled price panel.
+
+    The page has a dozen sections over one panel; the panel is written once as
+    a narrow Parquet table (sorted by extraction time within files, so the
+    first/last-date filters can skip row groups) and every section reads that
+    instead of deriving it from the raw table again.
+    """
+    panel = materialize(pnl.price_panel(shelf_rows).sortWithinPartitions("fecha_extraccion"), "inflation-panel")
     changes = infl.endpoint_changes(panel)
     events = infl.price_change_events(panel)
     calendar = pnl.snapshot_calendar(panel)

@@ -64,3 +64,15 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file://"):
         os.makedirs(path.replace("file://", ""), exist_ok=True)
     return path
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as a Parquet table in a fresh folder under the shared folder and read it back.
+
+    Used where many plans reuse one intermediate: each then scans a narrow,
+    columnar table (with its own column pruning and statistics) instead of
+    recomputing the intermediate from the raw table, and the lineage is cut.
+    """
+    path = new_output_dir(df.sparkSession, purpose) + "/table"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
