@@ -484,6 +484,12 @@ def full_refresh(spark: SparkSession, data_dir: str, run_id: int | None = None,
     )
 
 
+def refresh_all_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild every store-day from all stored responses in one pass; returns the written snapshots."""
+    targets = refresh.RefreshTargets.under(out_dir or new_output_dir(spark, "refresh"))
+    return refresh.run_all_refreshes(_responses(spark, data_dir), targets)
+
+
 def refresh_categories(spark: SparkSession, data_dir: str, at: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Categories-only run: the leaf list of the tree valid at ``at`` (default: the latest tree)."""
     targets = refresh.RefreshTargets.under(out_dir or new_output_dir(spark, "refresh"))

@@ -30,6 +30,7 @@ from shelfprice.operators.runs import LOCAL_UTC_OFFSET_HOURS, RUN_LOG_COLUMNS
 from shelfprice.sources import documents
 from shelfprice.sources import product_table as ptable
 from shelfprice.sources import run_log as run_log_io
+from shelfprice.session import materialize
 
 SNAPSHOT_COLUMNS = ["tienda", "snapshot_date", "product_id", "nombre", "precio", "imagen", "url"]
 _SNAPSHOT_SCHEMA = (
@@ -316,3 +317,62 @@ def run_full_refresh(responses: DataFrame, trees: DataFrame, run_id: int, target
             observations.unpersist()
     run_log_io.append_runs(line, targets.run_log)
     return line
+
+
+def run_all_refreshes(responses: DataFrame, targets: RefreshTargets,
+                      profile: ext.SiteProfile = ext.DEFAULT_PROFILE) -> DataFrame:
+    """Rebuild every store-day from all stored responses in one distributed pass.
+
+    Every run is refreshed at once (everything is keyed by run id, no loop over
+    runs); each store-day keeps the latest run that gives rows (by first fetch,
+    then run id). All those store-days are written with one dynamic overwrite
+    of the snapshot table and of the product table, and one log line per run
+    is appended. Returns the written snapshot rows with their run id.
+    """
+    spark = responses.sparkSession
+    observations = run_observations(responses, profile)
+    per_name = observations.groupBy("run_id", "nombre").agg(
+        F.min(F.struct("seq", "url", "fetched_at", "product_id", "precio", "imagen")).alias("o"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    # Written once: both the snapshots and the per-run counts read it.
+    firsts = materialize(per_name.select("run_id", "nombre", "_n", "o.*"), "refresh-all")
+    info = run_info(responses).select("run_id", "tienda", "snapshot_date", "first_fetch")
+    counts = firsts.groupBy("run_id").agg(F.sum("_n").alias("n_products"), F.count(F.lit(1)).alias("n_unique"))
+    runs = info.join(counts, "run_id", "left")
+    winners = (
+        runs.where(F.col("n_unique") > 0)
+        .groupBy("tienda", "snapshot_date")
+        .agg(F.max(F.struct("first_fetch", "run_id")).getField("run_id").alias("run_id"))
+    )
+    rows = firsts.join(winners, "run_id")
+    (
+        rows.select(*SNAPSHOT_COLUMNS, "fetched_at", "seq", "run_id")
+        .repartition("tienda", "snapshot_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("tienda", "snapshot_date")
+        .parquet(targets.snapshots)
+    )
+    written = spark.read.parquet(targets.snapshots).join(winners, ["tienda", "snapshot_date", "run_id"], "left_semi")
+    ptable.replace_store_days(_table_rows(written), targets.products)
+    seconds = (F.unix_micros("last_fetch") - F.unix_micros("first_fetch")).cast("double") / F.lit(1e6)
+    facts = run_info(responses).join(counts, "run_id", "left")
+    local_end = local_wallclock("last_fetch", LOCAL_UTC_OFFSET_HOURS)
+    n = F.coalesce("n_products", F.lit(0)).cast("long")
+    lines = facts.select(
+        F.col("snapshot_date").alias("fecha"),
+        F.date_format(local_end, "HH:mm:ss").alias("hora"),
+        F.lit("productos").alias("tipo_ejecucion"),
+        n.alias("cantidad_productos"),
+        F.coalesce("n_unique", F.lit(0)).cast("long").alias("productos_unicos"),
+        F.lit(0).cast("long").alias("categorias_procesadas"),
+        n.alias("paginas_procesadas"),
+        F.round(seconds, 1).alias("duracion_segundos"),
+        F.round(seconds / F.lit(60.0), 2).alias("duracion_minutos"),
+        F.when(seconds > 0, F.round(n / seconds, 2)).otherwise(F.lit(0.0)).alias("velocidad_productos_x_seg"),
+        F.when(F.coalesce("n_unique", F.lit(0)) > 0, "exitoso").otherwise("sin_datos").alias("estado"),
+        F.lit("").alias("error"),
+    )
+    run_log_io.append_runs(lines, targets.run_log)
+    return written.select("tienda", "snapshot_date", "nombre", "run_id", "product_id", "precio", "imagen", "url")

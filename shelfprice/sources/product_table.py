@@ -103,6 +103,19 @@ def replace_store_day(rows: DataFrame, path: str, store: str, day) -> None:
     )
 
 
+def replace_store_days(rows: DataFrame, path: str) -> None:
+    """Replace every (store, day) partition present in ``rows`` (which carry ``snapshot_date``) at once."""
+    spark = rows.sparkSession
+    new = _with_ids(spark, rows, path).select(*TABLE_COLUMNS, "snapshot_date")
+    (
+        new.repartition(*PARTITION_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(path)
+    )
+
+
 EMPTY_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),

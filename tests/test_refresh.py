@@ -87,3 +87,20 @@ def test_category_list_round_trip(spark, odd_dir, tmp_path):
         text = fh.read()
     # names are written as UTF-8 text, accents included, not as escapes
     assert all(name in text for _, name, _, _ in expected)
+
+
+def test_refresh_all_runs_equals_streamed_result(spark, odd_dir, tmp_path):
+    from tests.test_stream_refresh import expected_snapshots
+
+    out = str(tmp_path)
+    got = {tuple(r) for r in jobs.refresh_all_runs(spark, odd_dir, out).collect()}
+    responses = spark.read.parquet(f"{odd_dir}/responses.parquet")
+    assert got == expected_snapshots(responses) and got
+    targets = refresh.RefreshTargets.under(out)
+    log = run_log_io.read_log_lines(spark, targets.run_log)
+    assert log.count() == responses.select("run_id").distinct().count()
+    table = ptable.read_product_table(spark, targets.products)
+    assert table.count() == len(got)
+    # a second rebuild replaces instead of adding
+    jobs.refresh_all_runs(spark, odd_dir, out)
+    assert ptable.read_product_table(spark, targets.products).count() == len(got)
