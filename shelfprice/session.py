@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Documents (pages, snapshot files) reach Python workers in Arrow batches; keep batches of
+    # whole documents small enough for a worker's memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     # Checkpoints written by a job (history numbering) are removed once no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+DOCUMENTS_PER_BATCH = 16
+
+
 def _write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from pyarrow import fs
 
@@ -52,7 +55,15 @@ def write_documents(docs: DataFrame, manifest_dir: str) -> DataFrame:
     kept = [f for f in docs.schema.fields if f.name != "body"]
     schema = T.StructType(kept + [T.StructField("n_bytes", T.LongType())])
     manifest = f"{manifest_dir.rstrip('/')}/{uuid.uuid4().hex}"
-    docs.mapInPandas(_write_batches, schema).write.mode("errorifexists").parquet(manifest)
+    conf = docs.sparkSession.conf
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = conf.get(key)
+    # Documents can be megabytes each: hand them to the writer a few at a time.
+    conf.set(key, str(DOCUMENTS_PER_BATCH))
+    try:
+        docs.mapInPandas(_write_batches, schema).write.mode("errorifexists").parquet(manifest)
+    finally:
+        conf.set(key, previous)
     return docs.sparkSession.read.parquet(manifest)
 
 
