@@ -129,13 +129,14 @@ def catalog_cards(
     if direction is None:
         rows = rows.orderBy("id").limit(n)
         ids = rows.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-        history = history.join(F.broadcast(ids), "product_id", "left_semi")
-        cards = hist.with_previous_price(rows, history)
+        two = hist.last_two(history.join(F.broadcast(ids), "product_id", "left_semi"))
+        cards = hist.with_previous_price(rows, history, two)
     else:
         cards = filter_movement(hist.with_previous_price(rows, history), direction).orderBy("id").limit(n)
         ids = cards.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-        history = history.join(F.broadcast(ids), "product_id", "left_semi")
-    deltas = hist.latest_delta(history).select("product_id", "trend", "trend_label")
+        two = hist.last_two(history.join(F.broadcast(ids), "product_id", "left_semi"))
+    # The last two history rows of the shown ids give both the previous price and the trend.
+    deltas = hist.latest_delta(history, two).select("product_id", "trend", "trend_label")
     img = F.col("imagen")
     good_image = img.startswith("http") & ~F.lower(img).contains("footer") & ~F.lower(img).contains("logo")
     price = F.col("precio")

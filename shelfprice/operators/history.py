@@ -111,9 +111,12 @@ def last_two(history: DataFrame) -> DataFrame:
     return top.join(second, "product_id", "left").select("product_id", "last", "prev", "n_rows")
 
 
-def latest_delta(history: DataFrame) -> DataFrame:
-    """Each product id's last price delta (ids with 2+ rows), its trend and a signed label."""
-    two = last_two(history).where(F.col("n_rows") >= 2)
+def latest_delta(history: DataFrame, two: DataFrame | None = None) -> DataFrame:
+    """Each product id's last price delta (ids with 2+ rows), its trend and a signed label.
+
+    ``two`` is ``last_two(history)`` when the caller already has it.
+    """
+    two = (two if two is not None else last_two(history)).where(F.col("n_rows") >= 2)
     diff = F.col("last.precio") - F.col("prev.precio")
     change = pct("prev.precio", "last.precio")
     return two.select(
@@ -126,13 +129,15 @@ def latest_delta(history: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_price(latest: DataFrame, history: DataFrame) -> DataFrame:
+def with_previous_price(latest: DataFrame, history: DataFrame, two: DataFrame | None = None) -> DataFrame:
     """Latest rows with the price of their id's second-to-last history row and the change to it.
 
     Without a usable previous price (no id, under 2 rows, price null or not
-    > 0) the previous price is null and the change 0.0.
+    > 0) the previous price is null and the change 0.0. ``two`` is
+    ``last_two(history)`` when the caller already has it.
     """
-    prev = last_two(history).select("product_id", F.col("prev.precio").alias("_p"))
+    two = two if two is not None else last_two(history)
+    prev = two.select("product_id", F.col("prev.precio").alias("_p"))
     joined = latest.join(prev, "product_id", "left")
     usable = F.col("_p").isNotNull() & (F.col("_p") > 0)
     return joined.select(

@@ -112,3 +112,15 @@ def test_peso_text(spark):
     df = spark.createDataFrame([(1234.99,), (None,), (0.0,), (1234567.5,), (-5.5,)], "p double")
     got = [r[0] for r in df.select(pesos_text(F.col("p"))).collect()]
     assert got == ["$1.234", "$0", "$0", "$1.234.567", "$-5"]
+
+
+def test_cards_with_movement_filter(spark, sf001):
+    from shelfprice.operators import history as hist
+
+    shelf = spark.read.parquet(f"{sf001}/shelf_rows.parquet")
+    for direction in ("up", "down", "flat"):
+        cards = cat.catalog_cards(shelf, direction=direction, n=7).collect()
+        latest = cat.latest_rows(shelf).select("id", "product_id", "nombre", "precio", "imagen")
+        moved = cat.filter_movement(hist.with_previous_price(latest, hist.history_rows(shelf)), direction)
+        expected = [r.id for r in moved.orderBy("id").limit(7).collect()]
+        assert [c.id for c in sorted(cards, key=lambda c: c.id)] == expected
