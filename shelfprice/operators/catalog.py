@@ -173,63 +173,54 @@ def price_summary(df: DataFrame) -> DataFrame:
     )
 
 
+HISTOGRAM_SCHEMA = "bin_no int, bin_low double, bin_high double, n long, label string"
+
+
+def histogram_edges(lo: float, hi: float, bins: int) -> list[float]:
+    """Cut edges for prices in [lo, hi]: equal bounds move apart by 0.1% (0.001 at zero), ``bins`` equal
+    steps from the bounds, and the first edge lowered by 0.1% of the range so the least price falls in bin 1."""
+    if lo == hi:
+        lo, hi = lo - (0.001 if lo == 0 else abs(lo) * 0.001), hi + (0.001 if hi == 0 else abs(hi) * 0.001)
+    step = (hi - lo) / bins
+    edges = [i * step + lo for i in range(bins)] + [hi]
+    edges[0] = edges[0] - (hi - lo) * 0.001
+    return edges
+
+
 def price_histogram(df: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width, right-closed price histogram with ``bins`` bins (the page offers 5 to 50), empty bins kept.
 
-    The edges follow the usual cut rules: equal bounds move apart by 0.1% (0.001
-    at zero), edges are spaced evenly and the first edge is lowered by 0.1% of
-    the range. Edges are one small array (a scalar subquery), so each price
-    finds its bin by comparing against them inside the scan.
+    One small aggregate gives the least and greatest price; the edges are then
+    literals, and each price finds its bin by arithmetic checked against its
+    neighbouring edges inside the scan, so bins match the edges exactly.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
+    spark = df.sparkSession
     prices = df.where(F.col("precio").isNotNull()).select(F.col("precio").cast("double").alias("x"))
-    stats = prices.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    lo, hi = F.col("lo"), F.col("hi")
-    widen = F.when(lo == 0, F.lit(0.001)).otherwise(F.abs(lo) * F.lit(0.001))
-    widen_hi = F.when(hi == 0, F.lit(0.001)).otherwise(F.abs(hi) * F.lit(0.001))
-    lo2 = F.when(lo == hi, lo - widen).otherwise(lo)
-    hi2 = F.when(lo == hi, hi + widen_hi).otherwise(hi)
-    spaced = stats.select(lo2.alias("lo"), hi2.alias("hi")).select(
-        "lo",
-        "hi",
-        F.transform(
-            F.sequence(F.lit(0), F.lit(bins)),
-            lambda i: F.when(i == bins, F.col("hi")).otherwise(
-                i.cast("double") * ((F.col("hi") - F.col("lo")) / F.lit(float(bins))) + F.col("lo")
-            ),
-        ).alias("e"),
-    )
-    edges_df = spaced.where(F.col("lo").isNotNull()).select(
-        F.concat(
-            F.array(F.element_at("e", 1) - (F.col("hi") - F.col("lo")) * F.lit(0.001)),
-            F.slice("e", 2, bins),
-        ).alias("edges")
-    )
-    lo_s = edges_df.select(F.element_at("edges", 1)).scalar()
-    hi_s = edges_df.select(F.element_at("edges", bins + 1)).scalar()
-    start = spaced.select("lo").scalar()
-    step = spaced.select((F.col("hi") - F.col("lo")) / F.lit(float(bins))).scalar()
+    lo, hi = prices.agg(F.min("x"), F.max("x")).first()
+    if lo is None:
+        return spark.createDataFrame([], HISTOGRAM_SCHEMA)
+    edges = histogram_edges(lo, hi, bins)
+    start = edges[1] - (edges[2] - edges[1]) if bins > 1 else edges[0]
+    step = (edges[-1] - start) / bins if bins > 1 else edges[1] - edges[0]
+    edge_array = F.array(*[F.lit(e) for e in edges])
 
     def edge(i):
-        # Same arithmetic as the edge array: i * step + lo, with both ends exact.
-        return F.when(i >= bins, hi_s).when(i <= 0, lo_s).otherwise(i.cast("double") * step + start)
+        return F.element_at(edge_array, i + 1)
 
     x = F.col("x")
-    guess = F.least(F.greatest(F.ceil((x - start) / step), F.lit(1)), F.lit(bins)).cast("int")
+    guess = F.least(F.greatest(F.ceil((x - F.lit(start)) / F.lit(step)), F.lit(1)), F.lit(bins)).cast("int")
     bin_no = (
         F.when((guess > 1) & (x <= edge(guess - 1)), guess - 1)
         .when((guess < bins) & (x > edge(guess)), guess + 1)
         .otherwise(guess)
     )
     counts = prices.groupBy(bin_no.alias("bin_no")).agg(F.count(F.lit(1)).alias("n"))
-    all_bins = edges_df.select(F.posexplode(F.slice("edges", 2, bins)).alias("i", "high"), "edges").select(
-        (F.col("i") + 1).cast("int").alias("bin_no"),
-        F.element_at("edges", F.col("i") + 1).alias("bin_low"),
-        F.col("high").alias("bin_high"),
+    all_bins = spark.createDataFrame(
+        [(i + 1, edges[i], edges[i + 1]) for i in range(bins)], "bin_no int, bin_low double, bin_high double"
     )
-    out = all_bins.join(counts, "bin_no", "left")
-    return out.select(
+    return all_bins.join(counts, "bin_no", "left").select(
         "bin_no",
         "bin_low",
         "bin_high",
