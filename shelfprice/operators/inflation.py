@@ -311,16 +311,21 @@ def category_variation(panel: DataFrame) -> DataFrame:
 
 
 def category_leaders(variation: DataFrame, top: int = 5, bottom: int = 5, everything: int = 15) -> DataFrame:
-    """First ``top``, last ``bottom`` and first ``everything`` rows of the category ranking."""
-    n = variation.select(F.count(F.lit(1))).scalar()
+    """First ``top``, last ``bottom`` and first ``everything`` rows of the category ranking.
+
+    The ranking has one row per category, so counting it with a window over
+    the whole (small) result is cheap and avoids computing it twice.
+    """
     cols = ["rank_no", "categoria", "change_pct", "start_mean", "end_mean"]
+    counted = variation.select(*cols, F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"))
     r = F.col("rank_no")
-    parts = [
-        variation.where(r <= top).select(F.lit("top").alias("list_name"), *cols),
-        variation.where(r > n - bottom).select(F.lit("bottom").alias("list_name"), *cols),
-        variation.where(r <= everything).select(F.lit("all").alias("list_name"), *cols),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    lists = F.array(
+        F.when(r <= top, F.lit("top")),
+        F.when(r > F.col("_n") - bottom, F.lit("bottom")),
+        F.when(r <= everything, F.lit("all")),
+    )
+    exploded = counted.select(F.explode(F.filter(lists, lambda v: v.isNotNull())).alias("list_name"), *cols)
+    return exploded.select("list_name", *cols)
 
 
 def category_stats(panel: DataFrame) -> DataFrame:
