@@ -144,12 +144,9 @@ def basket_series(spark: SparkSession, data_dir: str, members: Sequence[str] | N
 def basket_kpis(spark: SparkSession, data_dir: str, members: Sequence[str] | None = None) -> DataFrame:
     """Basket headline figures."""
     panel = _panel(spark, data_dir)
-    series = infl.basket_series(infl.basket_rows(panel, members))
-    if members is None:
-        n_members = infl.default_basket(panel).select(F.count(F.lit(1))).scalar()
-    else:
-        n_members = len(members)
-    return infl.basket_kpis(series, n_members)
+    listed = infl.basket_member_list(panel, members)
+    series = infl.basket_series(infl.basket_rows(panel, listed))
+    return infl.basket_kpis(series, len(members) if members is not None else len(listed))
 
 
 def top_movers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

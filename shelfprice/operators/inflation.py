@@ -363,12 +363,20 @@ def default_basket(panel: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank_no"), "name_key", "n_rows")
 
 
+def basket_member_list(panel: DataFrame, members: Sequence[str] | None = None, n: int = 20) -> list[str]:
+    """The basket as a list: the given members as written (repeats once), else the default basket's keys.
+
+    The default basket has at most ``n`` keys, so fetching them is bounded.
+    """
+    if members is not None:
+        return list(dict.fromkeys(members))
+    return [r.name_key for r in default_basket(panel, n).select("name_key").collect()]
+
+
 def basket_members(panel: DataFrame, members: Sequence[str] | None = None) -> DataFrame:
     """Basket keys as a one-column DataFrame: the given list as written, else the default basket."""
-    if members is None:
-        return default_basket(panel).select("name_key")
-    spark = panel.sparkSession
-    return spark.createDataFrame([(m,) for m in dict.fromkeys(members)], "name_key string")
+    keys = basket_member_list(panel, members)
+    return panel.sparkSession.createDataFrame([(m,) for m in keys], "name_key string")
 
 
 def basket_rows(panel: DataFrame, members: Sequence[str] | None = None) -> DataFrame:
@@ -378,8 +386,9 @@ def basket_rows(panel: DataFrame, members: Sequence[str] | None = None) -> DataF
     short, so the members are broadcast into a semi join; a list longer than
     ``BROADCAST_MEMBERS_LIMIT`` is joined by shuffle instead.
     """
-    keys = basket_members(panel, members)
-    if members is None or len(set(members)) <= BROADCAST_MEMBERS_LIMIT:
+    listed = basket_member_list(panel, members)
+    keys = panel.sparkSession.createDataFrame([(m,) for m in listed], "name_key string")
+    if len(listed) <= BROADCAST_MEMBERS_LIMIT:
         keys = F.broadcast(keys)
     return panel.join(keys, "name_key", "left_semi").select("id", "snapshot_date", "name_key", "precio")
 
@@ -393,10 +402,10 @@ def basket_series(rows: DataFrame) -> DataFrame:
     )
 
 
-def basket_kpis(series: DataFrame, n_members) -> DataFrame:
+def basket_kpis(series: DataFrame, n_members: int) -> DataFrame:
     """Latest basket total, change from the previous and the first basket date, index; none when empty.
 
-    ``n_members`` is an int or a scalar Column (the default basket's size).
+    ``n_members`` is the length of the member list (that of the default basket when none was given).
     """
     desc = Window.orderBy(F.col("snapshot_date").desc())
     ranked = series.withColumn("_back", F.row_number().over(desc) - 1)
@@ -407,7 +416,7 @@ def basket_kpis(series: DataFrame, n_members) -> DataFrame:
         F.min_by("total", "snapshot_date").alias("t_first"),
     )
     k = F.col("k")
-    members = F.lit(n_members) if isinstance(n_members, int) else n_members
+    members = F.lit(n_members)
     return agg.where(k >= 1).select(
         F.col("t_last").alias("current_total"),
         F.when((k >= 2) & (F.col("t_prev") > 0), pct("t_prev", "t_last")).alias("prev_change_pct"),

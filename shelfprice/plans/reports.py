@@ -39,11 +39,9 @@ def inflation_sections(
     events = infl.price_change_events(panel)
     calendar = pnl.snapshot_calendar(panel)
     variation = infl.category_variation(panel)
-    basket = infl.basket_rows(panel, members)
-    series = infl.basket_series(basket)
-    n_members = (
-        infl.default_basket(panel).select(F.count(F.lit(1))).scalar() if members is None else len(members)
-    )
+    listed = infl.basket_member_list(panel, members)
+    series = infl.basket_series(infl.basket_rows(panel, listed))
+    n_members = len(members) if members is not None else len(listed)
     history = infl.search_history(panel, pattern)
     return {
         "kpis": infl.inflation_kpis(panel),
