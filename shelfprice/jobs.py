@@ -75,6 +75,16 @@ def store_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return infl.store_price_gap(_panel(spark, data_dir))
 
 
+def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and date, names listed, newly listed and delisted."""
+    return infl.store_coverage(_panel(spark, data_dir))
+
+
+def price_volatility(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    """Per name, the number and mean size of adjacent-date price changes."""
+    return infl.price_volatility(infl.price_change_events(_panel(spark, data_dir)), n)
+
+
 def inflation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline inflation figures."""
     return infl.inflation_kpis(_panel(spark, data_dir))

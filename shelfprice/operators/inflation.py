@@ -131,6 +131,67 @@ def store_price_gap(panel: DataFrame) -> DataFrame:
     )
 
 
+def store_coverage(panel: DataFrame) -> DataFrame:
+    """Per store and snapshot date: names listed, newly listed and delisted since the store's previous date.
+
+    Tells price changes from catalog changes. Presence is one row per (store,
+    name, date) from a combinable aggregate; each store's dates are numbered on
+    the per-(store, date) aggregate; the lag/lead window then runs per (store,
+    name) over at most one row per date.
+    """
+    rows = dated(panel).where(F.col("tienda").isNotNull())
+    present = rows.groupBy("tienda", "name_key", "snapshot_date").agg(F.count(F.lit(1)).alias("_rows"))
+    store_days = rows.groupBy("tienda", "snapshot_date").agg(F.count(F.lit(1)).alias("n_rows"))
+    numbered_days = store_days.withColumn(
+        "day_no", F.row_number().over(Window.partitionBy("tienda").orderBy("snapshot_date"))
+    )
+    seen = present.join(numbered_days.select("tienda", "snapshot_date", "day_no"), ["tienda", "snapshot_date"])
+    w = Window.partitionBy("tienda", "name_key").orderBy("day_no")
+    flagged = seen.select(
+        "tienda",
+        "snapshot_date",
+        "day_no",
+        (F.coalesce(F.lag("day_no").over(w), F.lit(-1)) != F.col("day_no") - 1).alias("_new"),
+        (F.coalesce(F.lead("day_no").over(w), F.lit(-1)) != F.col("day_no") + 1).alias("_leaves"),
+    )
+    listed = flagged.groupBy("tienda", "snapshot_date", "day_no").agg(
+        F.count(F.lit(1)).alias("n_listed"), F.count_if("_new").alias("n_new")
+    )
+    # A name that leaves after day k is counted as delisted on the store's day k + 1.
+    leaving = flagged.where("_leaves").groupBy("tienda", (F.col("day_no") + 1).alias("day_no")).agg(
+        F.count(F.lit(1)).alias("n_delisted")
+    )
+    out = listed.join(leaving, ["tienda", "day_no"], "left").join(
+        numbered_days.select("tienda", "snapshot_date", "n_rows"), ["tienda", "snapshot_date"]
+    )
+    first_day = F.col("day_no") == 1
+    return out.select(
+        "tienda",
+        "snapshot_date",
+        "n_rows",
+        "n_listed",
+        F.when(first_day, F.lit(None).cast("long")).otherwise(F.col("n_new")).alias("n_new"),
+        F.when(first_day, F.lit(None).cast("long")).otherwise(F.coalesce("n_delisted", F.lit(0)).cast("long")).alias(
+            "n_delisted"
+        ),
+    )
+
+
+def price_volatility(events: DataFrame, n: int | None = None) -> DataFrame:
+    """Per name key with change events: their number and mean absolute percent change, most changes first.
+
+    Percent changes with a zero or null base are left out of the mean. With
+    ``n`` only the first ``n`` names are kept (ties by greater mean, then key).
+    """
+    change = F.abs(pct("prev_price", "price"))
+    per_key = events.groupBy("name_key").agg(
+        F.count(F.lit(1)).alias("n_changes"), F.avg(change).alias("mean_abs_change_pct")
+    )
+    ordering = [F.col("n_changes").desc(), F.col("mean_abs_change_pct").desc_nulls_last(), F.col("name_key")]
+    ranked = per_key.orderBy(*ordering)
+    return ranked.limit(n) if n is not None else ranked
+
+
 def inflation_kpis(panel: DataFrame, week_lag: int = 6, month_lag: int = 29) -> DataFrame:
     """One row of headline figures from the per-date means M1..Mn.
 
@@ -756,3 +817,30 @@ SELECT g.snapshot_date, g.name_key, g.n_stores,
        CASE WHEN g.min_price = 0 THEN NULL ELSE (g.max_price - g.min_price) / g.min_price * 100 END AS gap_pct
 FROM g
 """
+
+STORE_COVERAGE_SQL = f"""
+WITH {PANEL_SQL},
+p AS (SELECT DISTINCT tienda, name_key, snapshot_date FROM dpanel WHERE tienda IS NOT NULL),
+d AS (SELECT tienda, snapshot_date, count(*) AS n_rows,
+             row_number() OVER (PARTITION BY tienda ORDER BY snapshot_date) AS day_no
+      FROM dpanel WHERE tienda IS NOT NULL GROUP BY tienda, snapshot_date),
+s AS (SELECT p.tienda, p.name_key, d.snapshot_date, d.day_no FROM p JOIN d USING (tienda, snapshot_date))
+SELECT d.tienda, d.snapshot_date, d.n_rows,
+       (SELECT count(*) FROM s WHERE s.tienda = d.tienda AND s.day_no = d.day_no) AS n_listed,
+       CASE WHEN d.day_no = 1 THEN NULL ELSE
+         (SELECT count(*) FROM s WHERE s.tienda = d.tienda AND s.day_no = d.day_no
+            AND NOT EXISTS (SELECT 1 FROM s s2 WHERE s2.tienda = s.tienda AND s2.name_key = s.name_key
+                            AND s2.day_no = s.day_no - 1)) END AS n_new,
+       CASE WHEN d.day_no = 1 THEN NULL ELSE
+         (SELECT count(*) FROM s WHERE s.tienda = d.tienda AND s.day_no = d.day_no - 1
+            AND NOT EXISTS (SELECT 1 FROM s s2 WHERE s2.tienda = s.tienda AND s2.name_key = s.name_key
+                            AND s2.day_no = s.day_no + 1)) END AS n_delisted
+FROM d
+"""
+
+PRICE_VOLATILITY_SQL = f"""
+WITH ev AS ({PRICE_CHANGE_EVENTS_SQL})
+SELECT name_key, count(*) AS n_changes,
+       avg(CASE WHEN prev_price = 0 THEN NULL ELSE abs((price - prev_price) / prev_price * 100) END) AS mean_abs_change_pct
+FROM ev GROUP BY name_key
+"""

@@ -120,3 +120,14 @@ def test_histogram_edges_example(spark):
     rows = price_histogram(df, 2).orderBy("bin_no").collect()
     assert [(r.bin_low, r.bin_high, r.n) for r in rows] == [(-0.01, 5.0, 2), (5.0, 10.0, 1)]
     assert [r.label for r in rows] == ["$0-$5", "$5-$10"]
+
+
+def test_store_coverage(panel):
+    rows = [(str(r.snapshot_date), r.n_listed, r.n_new, r.n_delisted)
+            for r in infl.store_coverage(panel).orderBy("snapshot_date").collect()]
+    assert rows == [("2024-01-01", 5, None, None), ("2024-01-02", 4, 0, 1), ("2024-01-05", 5, 2, 1)]
+
+
+def test_price_volatility(panel):
+    got = {r.name_key: (r.n_changes, r.mean_abs_change_pct) for r in infl.price_volatility(infl.price_change_events(panel)).collect()}
+    assert got == {"leche": (2, approx(10.0)), "pan": (1, None), "arroz": (1, approx(10.0))}

@@ -11,6 +11,8 @@ CASES = [
     ("store_price_index", jobs.store_price_index, infl.STORE_PRICE_INDEX_SQL, ["tienda", "snapshot_date"]),
     ("category_price_index", jobs.category_price_index, infl.CATEGORY_PRICE_INDEX_SQL, ["categoria", "snapshot_date"]),
     ("store_price_gap", jobs.store_price_gap, infl.STORE_PRICE_GAP_SQL, ["snapshot_date", "name_key"]),
+    ("store_coverage", jobs.store_coverage, infl.STORE_COVERAGE_SQL, ["tienda", "snapshot_date"]),
+    ("price_volatility", jobs.price_volatility, infl.PRICE_VOLATILITY_SQL, ["name_key"]),
     ("snapshot_calendar", jobs.snapshot_calendar, infl.SNAPSHOT_CALENDAR_SQL, ["snapshot_date"]),
     ("inflation_kpis", jobs.inflation_kpis, infl.INFLATION_KPIS_SQL, None),
     ("endpoint_changes", jobs.endpoint_changes, infl.ENDPOINT_CHANGES_SQL, ["name_key"]),

@@ -11,7 +11,8 @@ PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGro
 PYTHON_ALLOWED = {"extract_listings", "parse_price_text"}
 
 PLAN_JOBS = [
-    "price_index", "store_price_index", "category_price_index", "store_price_gap", "inflation_kpis",
+    "price_index", "store_price_index", "category_price_index", "store_price_gap", "store_coverage",
+    "price_volatility", "inflation_kpis",
     "endpoint_changes", "movement_distribution", "price_change_events", "changes_per_day", "most_changed_products",
     "most_changed_categories", "category_variation", "category_leaders", "category_stats", "default_basket",
     "basket_rows", "basket_series", "basket_kpis", "top_movers", "change_histogram", "search_history",
