@@ -124,3 +124,17 @@ def test_cards_with_movement_filter(spark, sf001):
         moved = cat.filter_movement(hist.with_previous_price(latest, hist.history_rows(shelf)), direction)
         expected = [r.id for r in moved.orderBy("id").limit(7).collect()]
         assert [c.id for c in sorted(cards, key=lambda c: c.id)] == expected
+
+
+def test_spread_leaves_many_file_tables_alone(spark, tmp_path):
+    from shelfprice.sources.tables import spread
+
+    many = str(tmp_path / "many")
+    spark.range(1000).repartition(spark.sparkContext.defaultParallelism + 2).write.parquet(many)
+    df = spark.read.parquet(many)
+    assert spread(df) is df
+    one = str(tmp_path / "one")
+    spark.range(1000).coalesce(1).write.parquet(one)
+    small = spark.read.parquet(one)
+    assert spread(small) is not small
+    assert sorted(r.id for r in spread(small).collect()) == list(range(1000))
