@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfprice.sources.tables import spread
 from shelfprice.functions.text import (
     listing_product_id,
     product_id_from_name,
     strip_unicode,
     title_words,
 )
+from shelfprice.sources.tables import spread
 
 
 @dataclass(frozen=True)
@@ -425,7 +425,7 @@ def extract_listings(cards: DataFrame) -> DataFrame:
     )
 
 
-
+# Page categories stated in SQL (DuckDB dialect) over the stored tables; the tests compare the two.
 ENRICH_CATEGORY_SQL = r"""
 WITH pages AS (SELECT seq, run_id, nullif(regexp_extract(url, '-(\d+)/p$', 1), '') AS sku
                FROM responses WHERE status = 200 AND suffix(url, '/p')),
@@ -440,6 +440,7 @@ SELECT p.seq, p.sku, coalesce(n.categoria, '') AS categoria
 FROM pages p LEFT JOIN named n ON p.run_id = n.run_id AND p.sku = n.sku
 """
 
+
 # Functions of this module run in Python workers (mapInPandas). Pickling the
 # module by value lets workers run them even where the package is not
 # installed on the executors.
