@@ -264,6 +264,7 @@ def derive_product_ids(shelf_rows: DataFrame) -> DataFrame:
     )
 
 
+# The same results stated in SQL (DuckDB dialect) over the stored tables; the tests compare the two.
 LATEST_SQL = """
 latest AS (SELECT * REPLACE (CAST(precio AS DOUBLE) AS precio) FROM shelf_rows
            WHERE CAST(fecha_extraccion AS DATE) = (SELECT max(CAST(fecha_extraccion AS DATE)) FROM shelf_rows))

@@ -147,6 +147,7 @@ def with_previous_price(latest: DataFrame, history: DataFrame, two: DataFrame |
     )
 
 
+# The same results stated in SQL (DuckDB dialect) over the stored tables; the tests compare the two.
 PRODUCT_HISTORY_SQL = """
 WITH h AS (SELECT id, product_id, CAST(fecha_extraccion AS DATE) AS snapshot_date, CAST(precio AS DOUBLE) AS precio,
                   nombre FROM shelf_rows

@@ -174,6 +174,7 @@ def load_panel(shelf_rows: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
     return table.unionByName(files.where(table_is_empty))
 
 
+# The same results stated in SQL (DuckDB dialect) over the stored tables; the tests compare the two.
 NORMALIZE_OBSERVATIONS_SQL = f"""
 SELECT id, CAST(fecha_extraccion AS DATE) AS snapshot_date,
        regexp_replace(lower(nombre), '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g') AS name_key

@@ -140,6 +140,7 @@ EMPTY_TABLE_SCHEMA = T.StructType(
 )
 
 
+# The same results stated in SQL (DuckDB dialect) over the stored tables; the tests compare the two.
 BACKFILL_SQL = """
 SELECT id, coalesce(fecha_extraccion, CAST(timezone('UTC', created_at) AS TIMESTAMP)) AS fecha_extraccion
 FROM shelf_rows
