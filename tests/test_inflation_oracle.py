@@ -38,3 +38,23 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf001, name, job, sql, key):
     assert_same(job(spark, sf001), duck(sf001), sql, key=key)
+
+
+def test_search_with_a_pattern(spark, sf001):
+    from shelfprice.operators.inflation import PANEL_SQL
+
+    sql = f"""
+    WITH {PANEL_SQL}
+    SELECT id, snapshot_date, nombre, precio, categoria, marca FROM dpanel
+    WHERE regexp_matches(name_key, 'leche|caf[eé]')
+    """
+    assert_same(jobs.search_history(spark, sf001, pattern="  LECHE|Caf[eé] "), duck(sf001), sql, key=["id"])
+    first = f"""
+    WITH h AS ({sql}),
+    f AS (SELECT nombre, min(snapshot_date) AS d0 FROM h GROUP BY nombre),
+    f2 AS (SELECT f.nombre, f.d0, (SELECT min(id) FROM h WHERE h.nombre = f.nombre AND h.snapshot_date = f.d0) AS i0 FROM f),
+    r AS (SELECT nombre, CAST(row_number() OVER (ORDER BY d0, i0) AS INTEGER) AS name_rank FROM f2)
+    SELECT h.id, h.snapshot_date, h.nombre, h.precio, r.name_rank FROM h JOIN r USING (nombre) WHERE r.name_rank <= 5
+    """
+    got = jobs.first_n_series(spark, sf001, pattern="leche|caf[eé]", n=5)
+    assert_same(got, duck(sf001), first, key=["id"])
