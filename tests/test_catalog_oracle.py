@@ -32,3 +32,22 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf001, name, job, sql, key):
     assert_same(job(spark, sf001), duck(sf001), sql, key=key)
+
+
+def test_filters_with_parameters(spark, sf001):
+    con = duck(sf001)
+    day = con.sql("SELECT CAST(max(fecha_extraccion) AS DATE) FROM shelf_rows").fetchall()[0][0]
+    store = con.sql("SELECT min(tienda) FROM shelf_rows").fetchall()[0][0]
+    assert_same(jobs.scan_products(spark, sf001, store=store, day=str(day)), con,
+                f"SELECT * FROM shelf_rows WHERE tienda = '{store}' AND CAST(fecha_extraccion AS DATE) = DATE '{day}'",
+                key=["id"])
+    assert_same(jobs.scope_store(spark, sf001, store=store), con,
+                f"SELECT id, tienda FROM shelf_rows WHERE tienda = '{store}'", key=["id"])
+    assert_same(jobs.scope_store(spark, sf001, store="no-such-store"), con, "SELECT id, tienda FROM shelf_rows", key=["id"])
+    brand = con.sql("SELECT min(marca) FROM shelf_rows WHERE marca <> ''").fetchall()[0][0]
+    assert_same(jobs.filter_facets(spark, sf001, brand=brand, category=""), con,
+                f"SELECT id, marca, categoria FROM shelf_rows WHERE marca = '{brand}' AND categoria = ''", key=["id"])
+    assert_same(jobs.search_products(spark, sf001, pattern="LECHE"), con,
+                "SELECT id, nombre FROM shelf_rows WHERE regexp_matches(lower(nombre), 'leche')", key=["id"])
+    assert_same(jobs.filter_price_range(spark, sf001, lo=100.0, hi=1000.0), con,
+                "SELECT id, CAST(precio AS DOUBLE) AS precio FROM shelf_rows WHERE precio BETWEEN 100 AND 1000", key=["id"])
