@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfprice.functions.dates import utc_date, utc_wallclock
+from shelfprice.session import materialize
 
 TABLE_COLUMNS = [
     "id",
@@ -59,7 +60,23 @@ def read_product_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*TABLE_COLUMNS)
 
 
+ID_MARKER = "_next_id"
+
+
 def next_id(spark: SparkSession, path: str) -> int:
+    """The first free id of the table at ``path``.
+
+    Appends made here record it in a small marker folder inside the table
+    (ignored by table reads, as its name starts with '_'), so a large table is
+    not scanned for each append; a table without the marker is scanned once
+    for its greatest id.
+    """
+    try:
+        marked = spark.read.parquet(f"{path}/{ID_MARKER}").agg(F.max("next_id")).first()[0]
+    except Exception:
+        marked = None
+    if marked is not None:
+        return marked
     try:
         top = spark.read.parquet(path).agg(F.max("id")).first()[0]
     except Exception:
@@ -68,11 +85,21 @@ def next_id(spark: SparkSession, path: str) -> int:
 
 
 def _with_ids(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    # Unique, increasing ids above the table's current maximum (one scalar read).
+    """New rows with unique, increasing ids above the table's current ones, fixed before writing.
+
+    The numbered rows are written once as their own table (a batch, not the
+    product table), so a retried task cannot renumber them, and the marker
+    records the next free id for the following append.
+    """
     base = next_id(spark, path)
-    return rows.withColumn("id", F.monotonically_increasing_id() + F.lit(base)).withColumn(
+    numbered = rows.withColumn("id", F.monotonically_increasing_id() + F.lit(base)).withColumn(
         "created_at", F.current_timestamp()
     )
+    staged = materialize(numbered, "product-rows")
+    top = staged.agg(F.max("id")).first()[0]
+    if top is not None:
+        spark.createDataFrame([(top + 1,)], "next_id long").write.mode("append").parquet(f"{path}/{ID_MARKER}")
+    return staged
 
 
 def append_products(rows: DataFrame, path: str) -> None:

@@ -23,6 +23,7 @@ def test_append_products_adds_deduplicated_rows(spark, sf0001, tmp_path):
     assert whole.count() == 2 * expected
     assert whole.select("id").distinct().count() == 2 * expected
     assert ids_before <= {r.id for r in whole.select("id").collect()}
+    assert ptable.next_id(spark, table) == whole.agg(F.max("id")).first()[0] + 1
     row = first.where(F.col("precio_por_unidad").isNull()).first()
     assert row.stock == 1 and row.disponible is True and row.clusters == "[]"
     assert dict(first.dtypes)["precio"] == "decimal(10,2)"
