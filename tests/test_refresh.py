@@ -104,3 +104,21 @@ def test_refresh_all_runs_equals_streamed_result(spark, odd_dir, tmp_path):
     # a second rebuild replaces instead of adding
     jobs.refresh_all_runs(spark, odd_dir, out)
     assert ptable.read_product_table(spark, targets.products).count() == len(got)
+
+
+def test_run_without_pages_logs_sin_datos(spark, tmp_path):
+    import datetime as dt
+
+    # made-up run: its only sitemap came back 404, so it has no product pages
+    when = dt.datetime(2024, 3, 1, 15, 0, tzinfo=dt.timezone.utc)
+    responses = spark.createDataFrame(
+        [(1, 77, "suc-9", "https://s.test/sitemap/product-0.xml", 404, "<html>404</html>", when, None, None)],
+        "seq long, run_id long, store string, url string, status int, body string, fetched_at timestamp, "
+        "category string, subcategory string",
+    )
+    targets = refresh.RefreshTargets.under(str(tmp_path))
+    out = refresh.run_refresh_products(responses, 77, targets)
+    assert out.count() == 0
+    log = run_log_io.read_log_lines(spark, targets.run_log).collect()
+    assert [(r.estado, r.cantidad_productos, str(r.fecha)) for r in log] == [("sin_datos", 0, "2024-03-01")]
+    assert not (tmp_path / "snapshots").exists() and not (tmp_path / "productos").exists()
