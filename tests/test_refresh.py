@@ -122,3 +122,14 @@ def test_run_without_pages_logs_sin_datos(spark, tmp_path):
     log = run_log_io.read_log_lines(spark, targets.run_log).collect()
     assert [(r.estado, r.cantidad_productos, str(r.fecha)) for r in log] == [("sin_datos", 0, "2024-03-01")]
     assert not (tmp_path / "snapshots").exists() and not (tmp_path / "productos").exists()
+
+
+def test_failing_full_refresh_logs_error(spark, odd_dir, tmp_path):
+    responses = spark.read.parquet(f"{odd_dir}/responses.parquet")
+    run = jobs.latest_run(responses)
+    broken_trees = spark.createDataFrame([(1, "not a tree")], "seq long, text string")  # made up: no status or body
+    targets = refresh.RefreshTargets.under(str(tmp_path))
+    line = refresh.run_full_refresh(responses, broken_trees, run, targets).first()
+    assert line.tipo_ejecucion == "completo" and line.estado == "error" and line.error
+    log = run_log_io.read_log_lines(spark, targets.run_log).collect()
+    assert len(log) == 1 and log[0].estado == "error"
