@@ -38,3 +38,15 @@ def test_recent_runs_order(spark, sf001):
     keys = [(r.fecha, r.hora) for r in rows]
     assert keys == sorted(keys, reverse=True)
     assert len(rows) <= 100
+
+
+def test_run_log_facets(spark, odd_dir):
+    con = duck(odd_dir)
+    for column in ("tipo_ejecucion", "estado", "fecha"):
+        sql = f"""
+        SELECT CAST(row_number() OVER (ORDER BY v) AS INTEGER) AS pos, v AS facet_value
+        FROM (SELECT DISTINCT CAST({column} AS VARCHAR) AS v FROM run_log WHERE {column} IS NOT NULL)
+        """
+        assert_same(jobs.facet_values(spark, odd_dir, column=column), con, sql, key=["pos"])
+    limited = jobs.facet_values(spark, odd_dir, column="fecha", limit=3).collect()
+    assert [r.pos for r in limited] == [1, 2, 3]
