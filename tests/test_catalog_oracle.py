@@ -51,3 +51,12 @@ def test_filters_with_parameters(spark, sf001):
                 "SELECT id, nombre FROM shelf_rows WHERE regexp_matches(lower(nombre), 'leche')", key=["id"])
     assert_same(jobs.filter_price_range(spark, sf001, lo=100.0, hi=1000.0), con,
                 "SELECT id, CAST(precio AS DOUBLE) AS precio FROM shelf_rows WHERE precio BETWEEN 100 AND 1000", key=["id"])
+
+
+def test_category_facets_with_limit(spark, odd_dir):
+    sql = f"""
+    WITH {cat.LATEST_SQL}
+    SELECT CAST(row_number() OVER (ORDER BY v) AS INTEGER) AS pos, v AS facet_value
+    FROM (SELECT DISTINCT categoria AS v FROM latest WHERE categoria IS NOT NULL) ORDER BY v LIMIT 49
+    """
+    assert_same(jobs.facet_values(spark, odd_dir, column="categoria", limit=49), duck(odd_dir), sql, key=["pos"])
