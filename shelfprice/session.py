@@ -62,11 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared folder for one job's written output."""
-    path = f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
-    return path
+    """The path of a fresh, unique folder under the shared folder for one job's written output."""
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, purpose: str):
@@ -75,7 +72,11 @@ def materialize(df, purpose: str):
     Used where many plans reuse one intermediate: each then scans a narrow,
     columnar table (with its own column pruning and statistics) instead of
     recomputing the intermediate from the raw table, and the lineage is cut.
+    The table is removed when the application ends.
     """
-    path = new_output_dir(df.sparkSession, purpose) + "/table"
+    spark = df.sparkSession
+    path = new_output_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.parquet(path)
