@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm import byte_bpe, mixing, perplexity, quality, sharding, url_filter
+from shelfprice.llm import byte_bpe, mixing, neighbours, perplexity, quality, repeats, sharding, shingle_join, url_filter
 from shelfprice.session import materialize
 from shelfprice.sources.tables import read_table
 
@@ -82,3 +82,19 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors, by cosine, of every fiftieth row of ``embeddings``."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return shingle_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that also occur elsewhere."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
