@@ -246,15 +246,21 @@ def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             merged = np.insert(merged, at[~known], run[~known])
 
 
-def _explode_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for anchor, content, windows in zip(*(c.to_pylist() for c in batch.columns)):
-            hashes = np.frombuffer(windows, dtype=np.int64)
-            n = len(hashes)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, anchor)), pa.array(np.full(n, content)), pa.array(np.arange(n, dtype=np.int32)), pa.array(hashes)],
-                names=["anchor", "content", "at", "window"],
-            )
+def _open_windows(known: np.ndarray):
+    """Windows of each segment that its own shard left open and that several shards may hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for anchor, content, repeats, windows in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes = np.frombuffer(windows, dtype=np.int64)
+                at = np.flatnonzero(~np.frombuffer(repeats, dtype=bool) & in_bitmap(known, hashes))
+                if len(at):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(at), anchor)), pa.array(np.full(len(at), content)), pa.array(at.astype(np.int32)), pa.array(hashes[at])],
+                        names=["anchor", "content", "at", "window"],
+                    )
+
+    return run
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:
@@ -278,9 +284,9 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     found = materialize(found, "repeated-windows")
 
     runs = found.where("part is not null").select("part", "windows").repartition("part").sortWithinPartitions("part")
-    across = runs.mapInArrow(_merge_shards, "window long").distinct()
-    loose = found.where("part is null and windows is not null").select("anchor", "content", "windows")
-    loose = loose.mapInArrow(_explode_windows, "anchor long, content long, at int, window long").join(across, "window")
+    across = materialize(runs.mapInArrow(_merge_shards, "window long").distinct(), "windows-across-shards")
+    loose = found.where("part is null and windows is not null").select("anchor", "content", "repeats", "windows")
+    loose = loose.mapInArrow(_open_windows(bitmap(across, "window")), "anchor long, content long, at int, window long").join(across, "window")
     loose = loose.groupBy("anchor", "content").agg(F.collect_list("at").alias("more"))
     masks = found.where("part is null").select("anchor", "content", "repeats").join(loose, ["anchor", "content"], "left")
     whole = shared.where("alike").select("doc", "start", "windows", F.lit(None).cast("binary").alias("repeats"), F.lit(None).cast("array<int>").alias("more"))
