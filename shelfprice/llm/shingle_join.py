@@ -1,13 +1,13 @@
 """Group documents that share most of their word shingles, by an exact Jaccard join.
 
-A document's set of shingles is spread over 64 groups by hash; the group counts
+A document's set of shingles is spread over 128 groups by hash; the group counts
 are a point. Two sets share at most the sum of the smaller counts, so a tree of
 bounding boxes over the points rules most pairs out before any set is compared.
 
 Large families of copies would still make pairs without end. So the join runs in
-two rounds. First each set is tried against one neighbour for each of a few
-groups in which both have the same least shingle; verified links form families.
-Then come all pairs that round one could have missed: sets of different families
+two rounds. First each set is tried against a few others for each of eight groups in
+which both have the same least shingle; verified links form families.
+Then come all pairs that this could have missed: sets of different families
 that share a shingle among their rarest fifth, as any two linked sets must. Those
 meet in the tree and are verified on their whole texts.
 """
@@ -27,8 +27,9 @@ from shelfprice.llm.text_arrays import LOWER, mix, range_hash, running_hash, tex
 from shelfprice.session import materialize
 
 WORDS = 5
-GROUPS = 64
+GROUPS = 128
 STAR_KEYS = 8
+STAR_TURNS = 2
 SKETCH_BITS = 22
 BLOCK_BITS = 16
 FILTER_BITS = 23
@@ -68,8 +69,9 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for s in sets:
                 group = (s & np.uint64(GROUPS - 1)).astype(np.int64)
                 counts.append(np.minimum(np.bincount(group, minlength=GROUPS), 65535).astype(np.uint16).tobytes())
-                present, at = np.unique(group, return_index=True)  # the set is sorted, so this is each group's least
-                keys.append(_signed(s[at[present < STAR_KEYS]]).tolist())
+                # The set is sorted, so the first of each key group is its least.
+                at = np.unique(s // np.uint64(GROUPS) % np.uint64(STAR_KEYS), return_index=True)[1]
+                keys.append(_signed(s[at]).tolist())
             n = len(sets)
             no_doc = rows.column(0).slice(0, 0)
             yield pa.RecordBatch.from_arrays(
@@ -283,6 +285,38 @@ def missed_pairs(docs: DataFrame, points: DataFrame, sets: DataFrame, families:
     return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_block_pairs, "a long, b long").distinct()
 
 
+def star_pairs(keyed: DataFrame, families: DataFrame | None, turn: int) -> DataFrame:
+    """Each set with two centers of each of its keys, where they are not yet of one family.
+
+    Each key has centers of its own in every turn, so a copy is tried against many
+    others of its family.
+    """
+    if families is None:
+        keyed = keyed.withColumn("family", F.col("set_id"))
+    else:
+        keyed = keyed.join(families, F.col("set_id") == F.col("node"), "left").select("set_id", "key", F.coalesce("root", "set_id").alias("family"))
+    shuffled = F.struct(F.xxhash64("set_id", "key", F.lit(turn)).alias("h"), "set_id", "family")
+    ends = keyed.groupBy("key").agg(F.min(shuffled).alias("x"), F.max(shuffled).alias("y"), F.min("family").alias("low"), F.max("family").alias("high"))
+    centers = ends.where("low <> high").select("key", F.explode(F.array("x", "y")).alias("center"))
+    pairs = keyed.join(centers, "key").where("center.family <> family")
+    return pairs.select(F.least("center.set_id", "set_id").alias("a"), F.greatest("center.set_id", "set_id").alias("b")).distinct()
+
+
+def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that the count bound can't rule out."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.struct("n", "counts").alias(f"point_{side}")), side)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (size_a, a), (size_b, b) = (batch.column(k).flatten() for k in (2, 3))
+            a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, GROUPS) for x in (a, b))
+            most = np.minimum(a, b).sum(axis=1, dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(9 * most >= 4 * (size_a.to_numpy().astype(np.int64) + size_b.to_numpy())))
+
+    return pairs.select("a", "b", "point_a", "point_b").mapInArrow(run, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``.
 
@@ -300,15 +334,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = materialize(sets.select("set_id", F.col("s.doc_id").alias("rep"), "s.n", "s.counts"), "shingle-sets")
 
     keyed = texts.select("set_id", F.explode("keys").alias("key")).distinct()
-    # Each key has centers of its own, so a copy is tried against many others of its family.
-    shuffled = F.struct(F.xxhash64("set_id", "key").alias("h"), "set_id")
-    ends = keyed.groupBy("key").agg(F.min(shuffled).alias("x"), F.max(shuffled).alias("y")).where("x.set_id <> y.set_id")
-    centers = ends.select("key", F.explode(F.array("x.set_id", "y.set_id")).alias("a"))
-    stars = keyed.join(centers, "key").where("a <> set_id")
-    stars = stars.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
-    links = materialize(verify(stars, sets, docs), "links")
-    families = connected_components(links)
-    more = verify(missed_pairs(docs, points, sets, families), sets, docs)
+    links = families = None
+    for turn in range(STAR_TURNS):
+        new = materialize(verify(plausible(star_pairs(keyed, families, turn), sets), sets, docs), "links")
+        links = links.union(new) if links else new
+        families = connected_components(links)
+    more = materialize(verify(missed_pairs(docs, points, sets, families), sets, docs), "links")
     families = connected_components(links.union(more))
 
     rooted = sets.join(families, F.col("set_id") == F.col("node"), "left").select("set_id", F.coalesce("root", "set_id").alias("family"), "rep")
