@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from shelfprice.functions.dates import utc_date
 from shelfprice.functions.text import pct, signed_pct_label
 from shelfprice.session import shared_dir
-from shelfprice.sources.tables import spread
 
 
 def history_rows(shelf_rows: DataFrame) -> DataFrame:
     """Dated rows with a non-empty product id: id, product_id, snapshot_date, precio (double), nombre."""
-    return spread(shelf_rows).where(
+    return shelf_rows.where(
         F.col("fecha_extraccion").isNotNull() & F.col("product_id").isNotNull() & (F.col("product_id") != "")
     ).select(
         "id",
@@ -95,20 +94,20 @@ def price_deltas(history: DataFrame) -> DataFrame:
 
 
 def last_two(history: DataFrame) -> DataFrame:
-    """Per product id: its last row and the one before it (by date, then id), and the row count.
+    """Per product id: its last row and the one before it (by date, then id).
 
-    Two combinable aggregates and one join against the per-id result: no
-    window, so a hot id is reduced map-side. Columns: product_id, last
-    (struct snapshot_date, id, precio), prev (same, null with one row), n_rows.
+    Each task first keeps the last two rows of every id it holds, so an id with a
+    large share of all rows sends only a few. Columns: product_id, last (struct
+    snapshot_date, id, precio), prev (same, null with one row), n_rows (1 or 2).
     """
-    order = F.struct("snapshot_date", "id", "precio")
-    top = history.groupBy("product_id").agg(F.max(order).alias("last"), F.count(F.lit(1)).alias("n_rows"))
-    cut = top.select("product_id", F.col("last.snapshot_date").alias("_d"), F.col("last.id").alias("_i"))
-    earlier = history.join(cut, "product_id").where(
-        (F.col("snapshot_date") < F.col("_d")) | ((F.col("snapshot_date") == F.col("_d")) & (F.col("id") < F.col("_i")))
+    newest_first = Window.partitionBy("product_id").orderBy(F.desc("snapshot_date"), F.desc("id"))
+    row = F.struct("snapshot_date", "id", "precio")
+    two = history.withColumn("_place", F.row_number().over(newest_first)).where(F.col("_place") <= 2)
+    return two.groupBy("product_id").agg(
+        F.max(F.when(F.col("_place") == 1, row)).alias("last"),
+        F.max(F.when(F.col("_place") == 2, row)).alias("prev"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
-    second = earlier.groupBy("product_id").agg(F.max(order).alias("prev"))
-    return top.join(second, "product_id", "left").select("product_id", "last", "prev", "n_rows")
 
 
 def latest_delta(history: DataFrame, two: DataFrame | None = None) -> DataFrame:

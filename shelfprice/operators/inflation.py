@@ -23,7 +23,6 @@ from shelfprice.operators.panel import bounds_of, dated, on_days, snapshot_calen
 
 MOVE_THRESHOLD_PCT = 0.1
 # A given basket list is broadcast up to this many names; a longer one is joined by shuffle.
-BROADCAST_MEMBERS_LIMIT = 100_000
 
 
 def daily_means(panel: DataFrame) -> DataFrame:
@@ -443,14 +442,10 @@ def basket_members(panel: DataFrame, members: Sequence[str] | None = None) -> Da
 def basket_rows(panel: DataFrame, members: Sequence[str] | None = None) -> DataFrame:
     """Every row (dated or not) whose key is a basket member.
 
-    The default basket is the top ``n`` names and a given list is usually
-    short, so the members are broadcast into a semi join; a list longer than
-    ``BROADCAST_MEMBERS_LIMIT`` is joined by shuffle instead.
+    The members are a short list; Spark broadcasts them by their size.
     """
     listed = basket_member_list(panel, members)
     keys = panel.sparkSession.createDataFrame([(m,) for m in listed], "name_key string")
-    if len(listed) <= BROADCAST_MEMBERS_LIMIT:
-        keys = F.broadcast(keys)
     return panel.join(keys, "name_key", "left_semi").select("id", "snapshot_date", "name_key", "precio")
 
 

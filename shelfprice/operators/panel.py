@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.dates import utc_date, utc_wallclock
 from shelfprice.functions.text import WHITESPACE_CLASS, name_key
-from shelfprice.sources.tables import spread
 
 # Records per snapshot file never reach this bound, so file-row sequence numbers stay unique.
 FILE_SEQ_STRIDE = 1_000_000_000
@@ -26,10 +25,9 @@ def price_panel(shelf_rows: DataFrame) -> DataFrame:
     Columns: id, snapshot_date (UTC date of the extraction time, null when
     undated), name_key, nombre, precio (double), categoria, marca, tienda, and
     the raw fecha_extraccion, kept so that date filters can reach the scan as
-    range predicates. A table stored as only a few files is spread over the
-    cores first (filters and column pruning still reach the scan).
+    range predicates.
     """
-    return spread(shelf_rows).select(
+    return shelf_rows.select(
         "id",
         utc_date("fecha_extraccion").alias("snapshot_date"),
         name_key("nombre").alias("name_key"),

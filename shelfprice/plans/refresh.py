@@ -65,12 +65,14 @@ def run_info(responses: DataFrame) -> DataFrame:
     )
 
 
-def run_observations(responses: DataFrame, profile: ext.SiteProfile = ext.DEFAULT_PROFILE) -> DataFrame:
+def run_observations(
+    responses: DataFrame, profile: ext.SiteProfile = ext.DEFAULT_PROFILE, cap: int | None = ext.PRODUCT_CAP
+) -> DataFrame:
     """Observations of every run before deduplication: one per status-200 frontier page.
 
     Columns: run_id, seq, url, fetched_at, product_id, nombre, precio, imagen.
     """
-    frontier = ext.product_frontier(ext.sitemap_urls(responses)).select("run_id", "url").distinct()
+    frontier = ext.product_frontier(ext.sitemap_urls(responses), cap).select("run_id", "url").distinct()
     pages = ext.ok_pages(responses).join(frontier, ["run_id", "url"], "left_semi")
     name = ext.name_from_url(F.col("url"))
     return pages.select(
@@ -299,8 +301,8 @@ def run_full_refresh(responses: DataFrame, trees: DataFrame, run_id: int, target
             # The tree valid at the run's first fetch, compared inside the plan (no round trip of the time).
             leaves = cats.category_list(trees, run_info(mine).select("first_fetch").scalar())
         else:
-            leaves = spark.createDataFrame([], "pos int, nombre string, category_id long, path string")
-        n_categories = write_category_list(leaves, f"{targets.categories}/categorias.json").count()
+            leaves = None  # no valid tree: the list written before stays
+        n_categories = write_category_list(leaves, f"{targets.categories}/categorias.json").count() if leaves and not leaves.isEmpty() else 0
         observations = run_observations(mine, profile).persist()
         counts = observations.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("nombre").alias("u")).first()
         if counts["n"] > 0:
@@ -320,7 +322,8 @@ def run_full_refresh(responses: DataFrame, trees: DataFrame, run_id: int, target
 
 
 def run_all_refreshes(responses: DataFrame, targets: RefreshTargets,
-                      profile: ext.SiteProfile = ext.DEFAULT_PROFILE) -> DataFrame:
+                      profile: ext.SiteProfile = ext.DEFAULT_PROFILE,
+                      cap: int | None = None) -> DataFrame:
     """Rebuild every store-day from all stored responses in one distributed pass.
 
     Every run is refreshed at once (everything is keyed by run id, no loop over
@@ -330,7 +333,7 @@ def run_all_refreshes(responses: DataFrame, targets: RefreshTargets,
     is appended. Returns the written snapshot rows with their run id.
     """
     spark = responses.sparkSession
-    observations = run_observations(responses, profile)
+    observations = run_observations(responses, profile, cap)
     per_name = observations.groupBy("run_id", "nombre").agg(
         F.min(F.struct("seq", "url", "fetched_at", "product_id", "precio", "imagen")).alias("o"),
         F.count(F.lit(1)).alias("_n"),

@@ -13,16 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row parsing when the input is only a few files.
+    """Deal rows of whole documents over more tasks before they are parsed, where the session asks for it.
 
-    Large tables arrive as many files and many splits and are left alone. A
-    table stored as fewer files than the cluster has cores (often one row
-    group each, hence one task each) is redistributed round-robin, so that
-    parsing its documents uses every core. The test looks at the input file
-    list only and runs no job.
+    A table is parsed split by split as stored. Set ``spark.shelfprice.document.partitions``
+    for tables that hold many documents in few splits; the rows, documents included,
+    are then shuffled into that many partitions first. It is unset by default.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not files or len(files) >= target:
-        return df
-    return df.repartition(target)
+    partitions = df.sparkSession.conf.get("spark.shelfprice.document.partitions", "")
+    return df.repartition(int(partitions)) if partitions else df

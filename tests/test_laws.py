@@ -126,15 +126,23 @@ def test_cards_with_movement_filter(spark, sf001):
         assert [c.id for c in sorted(cards, key=lambda c: c.id)] == expected
 
 
-def test_spread_leaves_many_file_tables_alone(spark, tmp_path):
+def test_documents_are_dealt_out_only_on_request(spark):
     from shelfprice.sources.tables import spread
 
-    many = str(tmp_path / "many")
-    spark.range(1000).repartition(spark.sparkContext.defaultParallelism + 2).write.parquet(many)
-    df = spark.read.parquet(many)
+    df = spark.range(1000).coalesce(1)
     assert spread(df) is df
-    one = str(tmp_path / "one")
-    spark.range(1000).coalesce(1).write.parquet(one)
-    small = spark.read.parquet(one)
-    assert spread(small) is not small
-    assert sorted(r.id for r in spread(small).collect()) == list(range(1000))
+    spark.conf.set("spark.shelfprice.document.partitions", "5")
+    try:
+        assert spread(df).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset("spark.shelfprice.document.partitions")
+
+
+def test_last_two_rows_leave_each_task_before_the_shuffle(spark, sf001):
+    from shelfprice.operators import history
+    from shelfprice.sources.tables import read_table
+
+    plan = history.last_two(history.history_rows(read_table(spark, sf001, "shelf_rows")))._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan and "Join" not in plan
+
+

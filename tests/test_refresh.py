@@ -9,54 +9,47 @@ from shelfprice import jobs
 from shelfprice.plans import refresh
 from shelfprice.sources import product_table as ptable
 from shelfprice.sources import run_log as run_log_io
-from tests.test_extract import brute_frontier, brute_image, brute_name, brute_offer
-
-
-@pytest.fixture(scope="module")
-def responses(spark, odd_dir):
-    return spark.read.parquet(f"{odd_dir}/responses.parquet").collect()
-
-
-def brute_refresh(responses, run_id):
-    mine = [r for r in responses if r.run_id == run_id]
-    frontier = {u for run, _, u in brute_frontier(mine) if run == run_id}
-    first = min(r.fetched_at for r in mine)
-    day = (first.astimezone(dt.timezone.utc) - dt.timedelta(hours=3)).date()
-    store = min(r.store for r in mine)
-    best = {}
-    for r in sorted(mine, key=lambda r: r.seq):
-        if r.status == 200 and r.url.endswith("/p") and r.url in frontier:
-            name = brute_name(r.url)
-            if name not in best:
-                best[name] = (store, day, name.lower().replace(" ", "-")[:30], name, brute_offer(r.body), brute_image(r.body), r.url)
-    return best
-
-
-def test_refresh_products_each_run(spark, odd_dir, responses):
-    df = spark.read.parquet(f"{odd_dir}/responses.parquet")
-    got = refresh.run_snapshots(df).select("run_id", "tienda", "snapshot_date", "product_id", "nombre", "precio", "imagen", "url").collect()
-    by_run = {}
-    for r in got:
-        by_run.setdefault(r.run_id, {})[r.nombre] = tuple(r)[1:]
-    runs = {r.run_id for r in responses}
-    for run in runs:
-        assert by_run.get(run, {}) == brute_refresh(responses, run), run
-
-
-def test_refresh_run_writes_and_logs(spark, odd_dir, responses, tmp_path):
-    run = jobs.latest_run(spark.read.parquet(f"{odd_dir}/responses.parquet"))
-    out = str(tmp_path)
-    first = jobs.refresh_products(spark, odd_dir, run, out)
-    expected = brute_refresh(responses, run)
-    assert {r.nombre: tuple(r) for r in first.collect()} == expected
-    again = jobs.refresh_products(spark, odd_dir, run, out)
-    assert again.count() == len(expected)
-    targets = refresh.RefreshTargets.under(out)
-    table = ptable.read_product_table(spark, targets.products)
-    assert table.count() == len(expected)
+
+
+RESPONSES = (
+    "seq long, run_id long, store string, url string, status int, body string, fetched_at timestamp, category string, subcategory string"
+)
+
+
+def made_up_run(spark, run_id=5, n_filler=0):
+    """A made-up refresh run: one sitemap, two pages of one name, a page that failed and one no sitemap lists."""
+    pages = ["https://s.test/agua-500ml-1/p", "https://s.test/pan-2/p", "https://s.test/pan-2/p?x/p", "https://s.test/sal-3/p"]
+    pages += [f"https://s.test/item-{i}/p" for i in range(100, 100 + n_filler)]
+    sitemap = "<urlset>" + "".join(f"<url><loc>{u}</loc></url>" for u in pages) + "</urlset>"
+    at = dt.datetime(2024, 3, 2, 1, 0, tzinfo=dt.timezone.utc)  # still the first of March in the store
+    price = '<script>{"Price": %s}</script>'
+    bodies = [(200, price % 10), (200, price % 20 + '<script>{"image": "//cdnprod.example/pan.jpg"}</script>'), (200, price % 99), (500, None)]
+    bodies += [(200, price % 1)] * n_filler
+    rows = [(1, run_id, "suc-1", "https://s.test/sitemap/product-0.xml", 200, sitemap, at, None, None)]
+    rows += [(i, run_id, "suc-1", u, status, body, at, None, None) for i, (u, (status, body)) in enumerate(zip(pages, bodies), 2)]
+    rows.append((len(rows) + 1, run_id, "suc-1", "https://s.test/unlisted-9/p", 200, price % 5, at, None, None))
+    return spark.createDataFrame(rows, RESPONSES)
+
+
+EXPECTED = {
+    ("suc-1", dt.date(2024, 3, 1), "agua-500ml-1", "Agua 500ml 1", 10.0, None, "https://s.test/agua-500ml-1/p"),
+    ("suc-1", dt.date(2024, 3, 1), "pan-2", "Pan 2", 20.0, "https://cdnprod.example/pan.jpg", "https://s.test/pan-2/p"),
+}
+
+
+def test_refresh_run_writes_and_logs(spark, tmp_path):
+    targets = refresh.RefreshTargets.under(str(tmp_path))
+    responses = made_up_run(spark)
+    for _ in range(2):  # the second run replaces the store-day
+        assert {tuple(r) for r in refresh.run_refresh_products(responses, 5, targets).collect()} == EXPECTED
+        assert ptable.read_product_table(spark, targets.products).count() == 2
     log = run_log_io.read_log_lines(spark, targets.run_log).collect()
-    assert len(log) == 2 and {r.estado for r in log} == {"exitoso"} and {r.tipo_ejecucion for r in log} == {"productos"}
-    assert log[0].cantidad_productos >= len(expected) and log[0].productos_unicos == len(expected)
+    assert [(r.estado, r.tipo_ejecucion, r.cantidad_productos, r.productos_unicos) for r in log] == [("exitoso", "productos", 3, 2)] * 2
+
+
+def test_rebuild_of_all_runs_keeps_pages_beyond_the_fetch_cap(spark, tmp_path):
+    responses = made_up_run(spark, n_filler=2001)
+    assert refresh.run_all_refreshes(responses, refresh.RefreshTargets.under(str(tmp_path))).count() == 2003
 
 
 def test_full_refresh_logs_one_line(spark, odd_dir, tmp_path):
