@@ -22,16 +22,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     form stars around the least nodes.
     """
     stars = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    seen = None
-    while True:
+    done = False
+    while not done:
         both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _star(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
         small = _star(large.distinct())
         small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).union(small.select("u", F.col("m").alias("v")))
         stars = materialize(small.where("u <> v").distinct(), "components")
-        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.col("v").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+        # Done once every node has one edge and no center has any.
+        ends = stars.select("u").union(stars.select("v").distinct())
+        done = ends.groupBy("u").count().where("count > 1").isEmpty()
     roots = stars.select(F.col("u").alias("node"), F.col("v").alias("root"))
     return roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
