@@ -79,4 +79,4 @@ def materialize(df, purpose: str):
     df.write.mode("errorifexists").parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
