@@ -35,6 +35,7 @@ BLOCK_BITS = 16
 FILTER_BITS = 23
 LEAF = 32
 BLOCK_ROWS = 1024
+LOWEST = 16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -125,8 +126,8 @@ def bitmap(values: DataFrame, column: str) -> np.ndarray:
     h = F.pmod(F.col(column), F.lit(1 << FILTER_BITS))
     words = values.groupBy(F.shiftright(h, 6).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))")).alias("bits"))
     out = np.zeros(1 << FILTER_BITS - 6, dtype=np.int64)
-    for row in words.collect():
-        out[row.word] = row.bits
+    found = words.toArrow()
+    out[found["word"].to_numpy()] = found["bits"].to_numpy()
     return out.view(np.uint64)
 
 
@@ -209,8 +210,18 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarr
             yield order[left[left < right]], order[right[left < right]]
 
 
+def _met_before(low_a: np.ndarray, low_b: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Which pairs also share a shingle below ``token`` that is among the lowest of both: they meet in its block too."""
+    shared = low_a[:, :, None] == low_b[:, None, :]
+    return (shared & (low_a < token[:, None])[:, :, None]).any(axis=(1, 2))
+
+
 def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets from different families within each block; rows arrive sorted by block."""
+    """Pairs of sets from different families within each block; rows arrive sorted by block.
+
+    A pair that shares several rare shingles is named in the block of the least
+    one, and where a shingle's rows fill several parts, once for its two parts.
+    """
     rest: list[pa.RecordBatch] = []
     found: set[tuple[int, int]] = set()
 
@@ -218,12 +229,16 @@ def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = rows["block"].to_numpy()
         ids, family, sizes = (rows[c].to_numpy() for c in ("set_id", "family", "n"))
         points = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint16).reshape(-1, GROUPS)
+        lowest = np.frombuffer(b"".join(rows["lowest"].to_pylist()), np.int64).reshape(-1, LOWEST)
+        token, side = rows["token"].to_numpy(), rows["side"].to_numpy()
         edges = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]]))
         for low, high in zip(edges[:-1].tolist(), edges[1:].tolist()):
             for i, j in tree_pairs(points[low:high], sizes[low:high]):
                 i, j = i + low, j + low
-                apart = family[i] != family[j]
-                a, b = ids[i[apart]], ids[j[apart]]
+                apart = (family[i] != family[j]) & ((side[i] != side[j]) | (side[i] == 0))
+                i, j = i[apart], j[apart]
+                new = ~_met_before(lowest[i], lowest[j], token[i])
+                a, b = ids[i[new]], ids[j[new]]
                 found.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist()))
 
     def emit() -> Iterator[pa.RecordBatch]:
@@ -275,13 +290,26 @@ def missed_pairs(docs: DataFrame, points: DataFrame, sets: DataFrame, families:
             row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(2).offsets.to_numpy()))[keep]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), pa.array(tokens[keep])], names=["set_id", "family", "token"])
 
+    def lows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lowest = []
+            for tokens in batch.column(2):
+                tokens = np.sort(tokens.values.to_numpy())
+                tokens = tokens[in_bitmap(held.value, tokens)][:LOWEST]
+                # The greatest number fills short lists: it is below no shingle.
+                lowest.append(np.concatenate([tokens, np.full(LOWEST - len(tokens), np.iinfo(np.int64).max)]).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lowest, pa.binary())], names=["set_id", "lowest"])
+
     blocks = rows.mapInArrow(shared, "set_id long, family long, token long").join(crossing, "token").distinct()
     sizes = blocks.groupBy("token").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("parts"))
     # A block of many rows is cut into parts, and every two parts meet in a task of their own.
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     blocks = blocks.join(sizes, "token").withColumn("part", part).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
     key = F.xxhash64("token", F.least("part", "other"), F.greatest("part", "other")).alias("block")
-    blocks = blocks.select(key, "set_id", "family").join(sets.select("set_id", "n", "counts"), "set_id").select("block", "set_id", "family", "n", "counts")
+    side = F.signum(F.col("part") - F.col("other")).cast("int").alias("side")
+    points = sets.select("set_id", "n", "counts").join(rows.mapInArrow(lows, "set_id long, lowest binary"), "set_id")
+    blocks = blocks.select(key, "set_id", "family", "token", side).join(points, "set_id")
+    blocks = blocks.select("block", "set_id", "family", "n", "counts", "token", "side", "lowest")
     return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_block_pairs, "a long, b long").distinct()
 
 
