@@ -1,53 +1,60 @@
 """Category trees: flatten fetched trees into leaf categories.
 
 A tree is a JSON array of nodes ``{id, name, children: [...]}`` of any depth.
-The walk is a recursive common table expression: each level explodes the
-children of the previous one and carries the ancestor path and the node's
-position path, and ordering leaves by position path gives the depth-first
-order. Each tree is one small document, so the work grows with the number of
-fetched trees, not with their shape.
+Each tree is one document, walked where its row lies, so the work grows with the
+number and size of the fetched trees.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NODE_SCHEMA = "struct<id: long, name: string, children: array<string>>"
+LEAVES_SCHEMA = "seq long, pos int, nombre string, category_id long, path string"
 
-_FLATTEN_SQL = """
-WITH RECURSIVE nodes(seq, node, path, ord) AS (
-  SELECT t.seq, e.js,
-         coalesce(from_json(e.js, '{node}').name, ''),
-         array(e.i)
-  FROM {{trees}} t LATERAL VIEW posexplode(from_json(t.body, 'array<string>')) e AS i, js
-  UNION ALL
-  SELECT n.seq, c.js,
-         CASE WHEN n.path = '' THEN coalesce(from_json(c.js, '{node}').name, '')
-              ELSE n.path || '/' || coalesce(from_json(c.js, '{node}').name, '') END,
-         concat(n.ord, array(c.i))
-  FROM nodes n LATERAL VIEW posexplode(from_json(n.node, '{node}').children) c AS i, js
-)
-SELECT seq, ord, coalesce(from_json(node, '{node}').name, '') AS nombre,
-       from_json(node, '{node}').id AS category_id, path
-FROM nodes
-WHERE coalesce(size(from_json(node, '{node}').children), 0) <= 0
-""".format(node=NODE_SCHEMA)
+
+def tree_leaves(body: str | None) -> Iterator[tuple[str, int | None, str]]:
+    """Name, id and path of each leaf, depth first; a body that is no JSON array has none."""
+    try:
+        tree = json.loads(body or "")
+    except ValueError:
+        return
+    waiting = [(node, "") for node in reversed(tree)] if isinstance(tree, list) else []
+    while waiting:
+        node, above = waiting.pop()
+        if not isinstance(node, dict):
+            continue
+        name, number, children = node.get("name"), node.get("id"), node.get("children")
+        if not isinstance(name, str):
+            name = "" if name is None else json.dumps(name)
+        path = f"{above}/{name}" if above else name
+        if children:
+            waiting += [(child, path) for child in reversed(children)]
+        else:
+            yield name, number if isinstance(number, int) else None, path
+
+
+def _leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for seq, body in zip(batch["seq"], batch["body"]):
+            rows = [(seq, pos, *leaf) for pos, leaf in enumerate(tree_leaves(body), 1)]
+            found = pd.DataFrame(rows, columns=["seq", "pos", "nombre", "category_id", "path"])
+            yield found.astype({"category_id": "Int64"})
 
 
 def flatten_categories(trees: DataFrame) -> DataFrame:
     """Leaves of every status-200 tree, depth first: seq, pos, nombre, category_id, path.
 
     A node without children (absent or empty) is a leaf, a childless top node
-    included; a missing name counts as ''. Depth is bounded only by
-    ``spark.sql.cteRecursionLevelLimit``.
+    included; a missing name counts as ''. Trees may have any number of levels and nodes.
     """
-    good = trees.where(F.col("status") == 200).select("seq", "body")
-    leaves = trees.sparkSession.sql(_FLATTEN_SQL, trees=good)
-    w = Window.partitionBy("seq").orderBy("ord")
-    return leaves.select(
-        "seq", F.row_number().over(w).cast("int").alias("pos"), "nombre", "category_id", "path"
-    )
+    return trees.where(F.col("status") == 200).select("seq", "body").mapInPandas(_leaves, LEAVES_SCHEMA)
 
 
 def tree_at(trees: DataFrame, at=None) -> DataFrame:
@@ -90,3 +97,8 @@ WITH leaves AS ({FLATTEN_CATEGORIES_SQL}),
 latest AS (SELECT seq FROM category_trees WHERE status = 200 ORDER BY fetched_at DESC, seq DESC LIMIT 1)
 SELECT pos, nombre, category_id, path FROM leaves WHERE seq = (SELECT seq FROM latest)
 """
+
+
+# The walk runs in Python workers. Pickling the module by value lets workers run
+# it even where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,6 +12,7 @@ Responses whose status is not 200 yield nothing.
 
 from __future__ import annotations
 
+import html
 import sys
 
 from collections.abc import Iterator
@@ -50,7 +51,9 @@ DEFAULT_PROFILE = SiteProfile()
 SITEMAP_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/sitemap/product-\d+\.xml(?:[?#].*)?$"
 PRICE_PATTERN = r'"Price"\s*:\s*(\d+\.?\d*)'
 SCRIPT_PATTERN = r"(?is)<script\b[^>]*>(.*?)</script\s*>"
-IMG_PATTERN = r"(?is)<img\b[^>]*>"
+TITLE_PATTERN = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
+# Read in document order, so a tag inside a comment or a script is not taken for one of the page.
+MARKUP_PATTERN = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<title\b[^>]*>.*?</title\s*>|<img\b[^>]*>"
 PRODUCT_CAP = 2000
 
 
@@ -75,9 +78,20 @@ def _attr(tag: Column, name: str) -> Column:
     return _unescape(F.regexp_replace(raw, r"""^(["'])(.*)\1$""", "$2"))
 
 
+def _elements(body: Column, tag: str) -> Column:
+    """The page's elements of one kind (script, title or img) as written, in document order."""
+    return F.filter(F.regexp_extract_all(body, F.lit(MARKUP_PATTERN), 0), lambda e: e.rlike(rf"(?i)^<{tag}\b"))
+
+
 def scripts_of(body: Column) -> Column:
     """Texts of the page's <script> elements, in document order."""
-    return F.regexp_extract_all(body, F.lit(SCRIPT_PATTERN), 1)
+    return F.transform(_elements(body, "script"), lambda e: F.regexp_extract(e, SCRIPT_PATTERN, 1))
+
+
+@F.pandas_udf(T.StringType())
+def _decode_entities(texts: pd.Series) -> pd.Series:
+    """Texts with every named or numeric entity decoded."""
+    return texts.map(html.unescape, na_action="ignore")
 
 
 _IMG_FIELDS = {"class": "cls", "src": "src", "data-src": "data_src", "data-testid": "test_id"}
@@ -85,8 +99,7 @@ _IMG_FIELDS = {"class": "cls", "src": "src", "data-src": "data_src", "data-testi
 
 def images_of(body: Column, attrs=("class", "src", "data-src")) -> Column:
     """The page's <img> tags as structs of the wanted attributes (cls, src, data_src, test_id), in order."""
-    tags = F.regexp_extract_all(body, F.lit(IMG_PATTERN), 0)
-    return F.transform(tags, lambda t: F.struct(*[_attr(t, a).alias(_IMG_FIELDS[a]) for a in attrs]))
+    return F.transform(_elements(body, "img"), lambda t: F.struct(*[_attr(t, a).alias(_IMG_FIELDS[a]) for a in attrs]))
 
 
 def _first(arr: Column) -> Column:
@@ -257,9 +270,8 @@ def extract_details(responses: DataFrame, lookups: DataFrame, profile: SiteProfi
     Only rows with a non-empty name and a price > 0 are kept.
     """
     body = F.col("body")
-    title = _unescape(F.regexp_extract(body, r"(?is)<title\b[^>]*>(.*?)</title\s*>", 1))
-    has_title = body.rlike(r"(?is)<title\b[^>]*>")
-    title_name = F.when(has_title, strip_unicode(F.substring_index(strip_unicode(title), "|", 1)))
+    title = _decode_entities(F.regexp_extract(_first(_elements(body, "title")), TITLE_PATTERN, 1))
+    title_name = strip_unicode(F.substring_index(strip_unicode(title), "|", 1))
     first_script = _first(
         F.filter(scripts_of(body), lambda s: s.contains('"productName"') | s.contains('"Price"'))
     )

@@ -30,7 +30,7 @@ from shelfprice.operators.runs import LOCAL_UTC_OFFSET_HOURS, RUN_LOG_COLUMNS
 from shelfprice.sources import documents
 from shelfprice.sources import product_table as ptable
 from shelfprice.sources import run_log as run_log_io
-from shelfprice.session import materialize
+from shelfprice.session import materialize, path_exists
 
 SNAPSHOT_COLUMNS = ["tienda", "snapshot_date", "product_id", "nombre", "precio", "imagen", "url"]
 _SNAPSHOT_SCHEMA = (
@@ -154,7 +154,7 @@ def publish_store_day(snapshot: DataFrame, targets: RefreshTargets, store: str,
     spark = snapshot.sparkSession
     (
         snapshot.select(*SNAPSHOT_COLUMNS, "fetched_at", "seq")
-        .repartition("tienda", "snapshot_date")
+        .hint("rebalance", "tienda", "snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("tienda", "snapshot_date")
@@ -171,10 +171,7 @@ def read_snapshot_partition(spark: SparkSession, path: str, store: str, day) ->
         "product_id string, nombre string, precio double, imagen string, url string, fetched_at timestamp, "
         "seq long, tienda string, snapshot_date date"
     )
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except Exception:
-        df = spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
     return df.where((F.col("tienda") == F.lit(store)) & (F.col("snapshot_date") == F.lit(str(day)).cast("date"))).select(
         *SNAPSHOT_COLUMNS, "fetched_at", "seq"
     )
@@ -349,15 +346,15 @@ def run_all_refreshes(responses: DataFrame, targets: RefreshTargets,
         .agg(F.max(F.struct("first_fetch", "run_id")).getField("run_id").alias("run_id"))
     )
     rows = firsts.join(winners, "run_id")
+    rows = rows.select(*SNAPSHOT_COLUMNS, "fetched_at", "seq", "run_id")
     (
-        rows.select(*SNAPSHOT_COLUMNS, "fetched_at", "seq", "run_id")
-        .repartition("tienda", "snapshot_date")
+        rows.hint("rebalance", "tienda", "snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("tienda", "snapshot_date")
         .parquet(targets.snapshots)
     )
-    written = spark.read.parquet(targets.snapshots).join(winners, ["tienda", "snapshot_date", "run_id"], "left_semi")
+    written = spark.read.schema(rows.schema).parquet(targets.snapshots).join(winners, ["tienda", "snapshot_date", "run_id"], "left_semi")
     ptable.replace_store_days(_table_rows(written), targets.products)
     seconds = (F.unix_micros("last_fetch") - F.unix_micros("first_fetch")).cast("double") / F.lit(1e6)
     facts = run_info(responses).join(counts, "run_id", "left")

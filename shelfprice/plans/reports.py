@@ -3,13 +3,14 @@
 Each report is a set of named sections (DataFrames) built from shared
 intermediates, so one price panel, one set of endpoint changes and one set of
 change events feed every section that needs them. ``as_long_table`` stacks
-the sections into one tidy DataFrame (section, item, metric, value, text) for
+the sections into one tidy DataFrame (section, row, metric, value, text) for
 storage or display.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +33,12 @@ def inflation_sections(
     The page has a dozen sections over one panel; the panel is written once as
     a narrow Parquet table (sorted by extraction time within files, so the
     first/last-date filters can skip row groups) and every section reads that
-    instead of deriving it from the raw table again.
+    instead of deriving it from the raw table again. So are the changes between
+    the first and last date and the single price changes, which several sections share.
     """
     panel = materialize(pnl.price_panel(shelf_rows).sortWithinPartitions("fecha_extraccion"), "inflation-panel")
-    changes = infl.endpoint_changes(panel)
-    events = infl.price_change_events(panel)
+    changes = materialize(infl.endpoint_changes(panel), "endpoint-changes")
+    events = materialize(infl.price_change_events(panel), "change-events")
     calendar = pnl.snapshot_calendar(panel)
     variation = infl.category_variation(panel)
     listed = infl.basket_member_list(panel, members)
@@ -97,35 +99,23 @@ def run_log_sections(run_log: DataFrame, **filters) -> dict[str, DataFrame]:
     }
 
 
-def as_long_table(sections: dict[str, DataFrame], keys: dict[str, Sequence[str]] | None = None) -> DataFrame:
-    """Stack report sections into (section, item, metric, value, text).
+def as_long_table(sections: dict[str, DataFrame]) -> DataFrame:
+    """Stack report sections into (section, row, metric, value, text).
 
-    ``item`` joins a section's key columns (given in ``keys``, else its first
-    column); every other column becomes one row per metric, with numeric values
-    in ``value`` and every value as text in ``text``.
+    Every column of every row is one metric, with numeric values in ``value`` and
+    all values in ``text``. ``row`` tells a section's rows apart and grows in
+    their order, with gaps, so each section can be rebuilt from the table.
     """
-    keys = keys or {}
-    out = None
+    parts = []
     for name, df in sections.items():
-        key_cols = list(keys.get(name, [df.columns[0]]))
-        item = F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key_cols])
-        metrics = [f for f in df.schema.fields if f.name not in key_cols]
-        if not metrics:
-            metrics = [df.schema[key_cols[0]]]
-        cells = F.array(
-            *[
-                F.struct(
-                    F.lit(f.name).alias("metric"),
-                    (F.col(f.name).cast("double") if isinstance(f.dataType, _NUMERIC) else F.lit(None).cast("double")).alias(
-                        "value"
-                    ),
-                    F.col(f.name).cast("string").alias("text"),
-                )
-                for f in metrics
-            ]
-        )
-        part = df.select(F.lit(name).alias("section"), item.alias("item"), F.explode(cells).alias("c")).select(
-            "section", "item", "c.metric", "c.value", "c.text"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        cells = [
+            F.struct(
+                F.lit(f.name).alias("metric"),
+                (F.col(f.name) if isinstance(f.dataType, _NUMERIC) else F.lit(None)).cast("double").alias("value"),
+                F.col(f.name).cast("string").alias("text"),
+            )
+            for f in df.schema.fields
+        ]
+        rows = df.select(F.monotonically_increasing_id().alias("row"), F.array(*cells).alias("cells"))
+        parts.append(rows.select(F.lit(name).alias("section"), "row", F.inline("cells")))
+    return reduce(DataFrame.unionByName, parts)

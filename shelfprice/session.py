@@ -66,6 +66,18 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for ``path``; without a scheme, the cluster's default file system."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists. Storage errors are raised, not taken for a missing path."""
+    files, folder = file_system(spark, path)
+    return files.exists(folder)
+
+
 def materialize(df, purpose: str):
     """Write ``df`` as a Parquet table in a fresh folder under the shared folder and read it back.
 
@@ -77,6 +89,6 @@ def materialize(df, purpose: str):
     spark = df.sparkSession
     path = new_output_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    files, folder = file_system(spark, path)
+    files.deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfprice.functions.dates import utc_date, utc_wallclock
-from shelfprice.session import materialize
+from shelfprice.session import materialize, path_exists
 
 TABLE_COLUMNS = [
     "id",
@@ -47,11 +47,11 @@ def backfill_extracted_at(shelf_rows: DataFrame) -> DataFrame:
 def write_table(rows: DataFrame, path: str) -> None:
     """Write product-table rows as a new partitioned table at ``path`` (which must not exist yet).
 
-    Rows are clustered by (store, date) first, so each store-day partition is
-    written by one task as a few files instead of one file per task.
+    Rows are clustered by (store, date) first, so a store-day becomes a few files;
+    Spark splits large store-days over several tasks.
     """
     keyed = rows.select(*TABLE_COLUMNS).withColumn("snapshot_date", utc_date("fecha_extraccion"))
-    keyed.repartition(*PARTITION_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    keyed.hint("rebalance", *PARTITION_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def read_product_table(spark: SparkSession, path: str) -> DataFrame:
@@ -71,17 +71,14 @@ def next_id(spark: SparkSession, path: str) -> int:
     not scanned for each append; a table without the marker is scanned once
     for its greatest id.
     """
-    try:
-        marked = spark.read.parquet(f"{path}/{ID_MARKER}").agg(F.max("next_id")).first()[0]
-    except Exception:
-        marked = None
-    if marked is not None:
-        return marked
-    try:
-        top = spark.read.parquet(path).agg(F.max("id")).first()[0]
-    except Exception:
-        top = None
-    return (top or 0) + 1
+    marker = f"{path}/{ID_MARKER}"
+    if path_exists(spark, marker):
+        marked = spark.read.schema("next_id long").parquet(marker).agg(F.max("next_id")).first()[0]
+        if marked is not None:
+            return marked
+    if not path_exists(spark, path):
+        return 1
+    return (spark.read.schema("id long").parquet(path).agg(F.max("id")).first()[0] or 0) + 1
 
 
 def _with_ids(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -103,10 +100,13 @@ def _with_ids(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 
 
 def append_products(rows: DataFrame, path: str) -> None:
-    """Append rows in the product-table layout (without id and created_at); empty input writes nothing."""
+    """Append rows in the product-table layout (without id and created_at); empty input writes nothing.
+
+    Rows are filed under their ``snapshot_date``, as replacing a store-day files them.
+    """
     spark = rows.sparkSession
-    new = _with_ids(spark, rows, path).select(*TABLE_COLUMNS).withColumn("snapshot_date", utc_date("fecha_extraccion"))
-    new.repartition(*PARTITION_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    new = _with_ids(spark, rows, path).select(*TABLE_COLUMNS, "snapshot_date")
+    new.hint("rebalance", *PARTITION_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def replace_store_day(rows: DataFrame, path: str, store: str, day) -> None:
@@ -122,7 +122,7 @@ def replace_store_day(rows: DataFrame, path: str, store: str, day) -> None:
     mine = rows.where((F.col("tienda") == F.lit(store)) & (F.col("snapshot_date") == day_lit))
     new = _with_ids(spark, mine, path).select(*TABLE_COLUMNS).withColumn("snapshot_date", day_lit)
     (
-        new.repartition(*PARTITION_COLUMNS)
+        new.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
@@ -135,7 +135,7 @@ def replace_store_days(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     new = _with_ids(spark, rows, path).select(*TABLE_COLUMNS, "snapshot_date")
     (
-        new.repartition(*PARTITION_COLUMNS)
+        new.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)

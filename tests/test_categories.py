@@ -54,6 +54,16 @@ def test_made_up_tree(spark):
     assert got == [(1, 1, "x ", 3, "A//x "), (1, 2, "B", 4, "A/B"), (1, 3, "Solo", 5, "Solo"), (1, 4, "G", 9, "D/E/F/G")]
 
 
+def test_deep_tree(spark):
+    # made-up tree of 500 levels
+    node = {"id": 500, "name": "leaf"}
+    for k in range(499, 0, -1):
+        node = {"id": k, "name": str(k), "children": [node]}
+    trees = spark.createDataFrame([(1, 200, json.dumps([node]))], "seq long, status int, body string")
+    [leaf] = cats.flatten_categories(trees).collect()
+    assert (leaf.pos, leaf.category_id, leaf.path) == (1, 500, "/".join([*map(str, range(1, 500)), "leaf"]))
+
+
 def test_flatten_matches_sql(spark, sf001):
     from tests.compare import assert_same, duck
     trees = spark.read.parquet(f"{sf001}/category_trees.parquet")

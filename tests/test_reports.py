@@ -1,26 +1,35 @@
-"""Page reports stack their sections without losing rows."""
+"""Page reports hold every cell of every section."""
 
-from pyspark.sql import functions as F
+from collections import Counter
+
+import pytest
 
 from shelfprice import jobs
 from shelfprice.plans import reports
 
 
+def _rebuilt(long_table):
+    rows = {}
+    for r in long_table.collect():
+        rows.setdefault((r.section, r.row), {})[r.metric] = r.text
+    return rows
+
+
 def _check(sections, long_table):
-    counts = {r.section: r.n for r in long_table.groupBy("section").agg(F.count_distinct("item", "metric").alias("n")).collect()}
+    rows = _rebuilt(long_table)
     for name, df in sections.items():
-        metrics = max(len(df.columns) - 1, 1)
-        n = df.count()
-        assert counts.get(name, 0) <= n * metrics
-        assert (n == 0) == (name not in counts)
+        expected = [tuple(r) for r in df.select([df[c].cast("string") for c in df.columns]).collect()]
+        got = [tuple(cells[c] for c in df.columns) for (section, _), cells in sorted(rows.items()) if section == name]
+        assert Counter(got) == Counter(expected), name
 
 
 def test_inflation_report(spark, sf0001):
     shelf = spark.read.parquet(f"{sf0001}/shelf_rows.parquet")
+    report = jobs.inflation_report(spark, sf0001)
     sections = reports.inflation_sections(shelf)
-    _check(sections, jobs.inflation_report(spark, sf0001))
-    kpi = jobs.inflation_report(spark, sf0001).where("section = 'kpis' AND metric = 'n_dates'").first()
-    assert kpi.value == sections["kpis"].first().n_dates
+    _check(sections, report)
+    change = report.where("section = 'kpis' AND metric = 'daily_change_pct'").first()
+    assert change.value == pytest.approx(sections["kpis"].first().daily_change_pct)
 
 
 def test_dashboard_report(spark, sf0001):
