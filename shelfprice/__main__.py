@@ -1,7 +1,8 @@
 """Command line: run one job over a folder of tables.
 
-    python -m shelfprice JOB DATA_DIR [--out PATH] [--show N] [--master URL]
+    python -m shelfprice JOB DATA_DIR [--set NAME=VALUE ...] [--out PATH] [--show N] [--master URL]
 
+``--set`` gives a job one of its parameters, such as ``pattern=leche`` or ``n=5``.
 With ``--out`` the result is written as Parquet; otherwise its first rows are
 printed. ``python -m shelfprice --list`` lists the jobs.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 
 from shelfprice import jobs
 
@@ -22,10 +24,22 @@ def job_names() -> list[str]:
     )
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """``name=value``; the value is read as JSON (numbers, true, null, lists, quoted text), else taken as text."""
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m shelfprice", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet")
+    parser.add_argument("--set", action="append", type=parameter, default=[], metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
@@ -42,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     from shelfprice.session import build_session
 
     spark = build_session(args.master)
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = getattr(jobs, args.job)(spark, args.data_dir, **dict(args.set))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -122,6 +122,7 @@ def test_written_envelopes_read_back(spark, sf0001, tmp_path):
     assert deduped.count() == len(records)
     back = spark.createDataFrame([(p, b) for p, b in files.items()], "path string, body string")
     assert snap.read_snapshot_files(back).count() == len(records)
+    assert {r.path: r.body for r in snap.files_in(spark, str(tmp_path)).collect()} == files
     # writing again replaces the files instead of adding new ones
     again = jobs.write_snapshot_file(spark, sf0001, str(tmp_path)).count()
     assert again == len(manifest)
