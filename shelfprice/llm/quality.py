@@ -107,11 +107,22 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(above_u[best] / above_p[best], 0.05, 0.95))
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, data, offsets in text_slices(batch, "text"):
-            x = text_features(data, offsets)
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([r.astype(np.float16).tobytes() for r in x], pa.binary())], names=["trusted", "x"])
+def _learn(prior: float | None):
+    """Weights from rows of (trusted, text); all rows arrive in one task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bool, list[np.ndarray]] = {True: [], False: []}
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch, "text"):
+                x, trusted = text_features(data, offsets), rows.column(0).to_numpy(zero_copy_only=False)
+                for kind in held:
+                    held[kind].append(x[trusted == kind])
+        if sum(map(len, held[True])) and sum(map(len, held[False])):
+            x = {kind: np.concatenate(held.pop(kind)) for kind in (True, False)}
+            w = fit_weights(x[True], x[False], estimate_prior(x[True], x[False]) if prior is None else prior)
+            yield pa.RecordBatch.from_arrays([pa.array([w.tolist()], pa.list_(pa.float64()))], names=["weights"])
+
+    return run
 
 
 def fit_quality(positives: DataFrame, unlabelled: DataFrame, sample_rows: int = 5000, prior: float | None = None) -> np.ndarray:
@@ -119,16 +130,15 @@ def fit_quality(positives: DataFrame, unlabelled: DataFrame, sample_rows: int =
 
     The sample is bounded because a model of this size gains nothing from more
     rows. It takes the rows with the lowest text hash, so reruns give the same
-    model. Without positives, or without unlabelled rows, every text scores 0.5.
+    model. One task fits the model, and only the weights reach the driver. Without
+    positives, or without unlabelled rows, every text scores 0.5.
     """
     def sample(df: DataFrame, trusted: bool) -> DataFrame:
         return df.select(F.lit(trusted).alias("trusted"), "text").orderBy(F.xxhash64("text"), "text").limit(sample_rows)
 
-    rows = sample(positives, True).unionByName(sample(unlabelled, False)).mapInArrow(_features, "trusted boolean, x binary").collect()
-    x = {kind: np.array([np.frombuffer(r.x, np.float16) for r in rows if r.trusted is kind], dtype=np.float32) for kind in (True, False)}
-    if not len(x[True]) or not len(x[False]):
-        return np.zeros(N_FEATURES)
-    return fit_weights(x[True], x[False], estimate_prior(x[True], x[False]) if prior is None else prior)
+    rows = sample(positives, True).unionByName(sample(unlabelled, False)).coalesce(1)
+    learned = rows.mapInArrow(_learn(prior), "weights array<double>").collect()
+    return np.array(learned[0].weights) if learned else np.zeros(N_FEATURES)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, threshold: float = 0.7) -> DataFrame:
