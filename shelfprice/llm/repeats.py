@@ -289,23 +289,26 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     loose = loose.mapInArrow(_open_windows(bitmap(across, "window")), "anchor long, content long, at int, window long").join(across, "window")
     loose = loose.groupBy("anchor", "content").agg(F.collect_list("at").alias("more"))
     masks = found.where("part is null").select("anchor", "content", "repeats").join(loose, ["anchor", "content"], "left")
-    whole = shared.where("alike").select("doc", "start", "windows", F.lit(None).cast("binary").alias("repeats"), F.lit(None).cast("array<int>").alias("more"))
-    some = shared.where("not alike").join(masks, ["anchor", "content"]).select("doc", "start", "windows", "repeats", "more")
+    # A segment that occurs several times repeats as a whole; only the others need what the shards found.
+    uneven, single = shared.where("not alike"), distinct.where("not several").select("content")
+    whole = shared.where("alike").union(split_by(uneven, single, False, "content"))
+    whole = whole.select("doc", "start", "windows", F.lit(None).cast("binary").alias("repeats"), F.lit(None).cast("array<int>").alias("more"))
+    some = split_by(uneven, single, True, "content").join(masks, ["anchor", "content"]).select("doc", "start", "windows", "repeats", "more")
     some = some.where(F.col("more").isNotNull() | F.col("repeats").cast("string").contains("\x01"))
     # Repeated rows of the table name the same segments again.
     return whole.union(some).groupBy("doc").agg(F.collect_set(F.struct("start", "windows", "repeats", "more")).alias("segments"))
 
 
-def split_by(texts: DataFrame, ids: DataFrame, inside: bool) -> DataFrame:
-    """Rows whose ``doc`` may be among ``ids`` (a few others pass too), or all the rest."""
-    held = texts.sparkSession.sparkContext.broadcast(bitmap(ids, "doc"))
-    column = texts.columns.index("doc")
+def split_by(rows: DataFrame, values: DataFrame, inside: bool, name: str = "doc") -> DataFrame:
+    """Rows whose column ``name`` may be among ``values`` (a few others pass too), or all the rest."""
+    held = rows.sparkSession.sparkContext.broadcast(bitmap(values, name))
+    column = rows.columns.index(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(in_bitmap(held.value, batch.column(column).to_numpy()) == inside))
 
-    return texts.mapInArrow(run, texts.schema)
+    return rows.mapInArrow(run, rows.schema)
 
 
 def _covered(length: int, segments: list[dict]) -> np.ndarray:
