@@ -10,37 +10,49 @@ the file.
 from __future__ import annotations
 
 import sys
-
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfprice.session import file_system
 
 DOCUMENTS_PER_BATCH = 16
 
 
-def _write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyarrow import fs
+def _writer(root: str):
+    """Writes batches of documents; ``root`` is the file system of paths that name none."""
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        for batch in batches:
+            sizes = []
+            for path, body in zip(batch["path"], batch["body"]):
+                path = path if "://" in path else root + path
+                filesystem, target = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+                parent = target.rsplit("/", 1)[0]
+                filesystem.create_dir(parent, recursive=True)
+                data = body.encode("utf-8")
+                tmp = f"{parent}/.{target.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
+                with filesystem.open_output_stream(tmp) as stream:
+                    stream.write(data)
+                filesystem.move(tmp, target)
+                sizes.append(len(data))
+            out = batch.drop(columns=["body"])
+            out["n_bytes"] = sizes
+            yield out
+
+    return write
+
 
-    for batch in batches:
-        sizes = []
-        for path, body in zip(batch["path"], batch["body"]):
-            filesystem, target = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-            parent = target.rsplit("/", 1)[0]
-            filesystem.create_dir(parent, recursive=True)
-            data = body.encode("utf-8")
-            tmp = f"{parent}/.{target.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
-            with filesystem.open_output_stream(tmp) as stream:
-                stream.write(data)
-            filesystem.move(tmp, target)
-            sizes.append(len(data))
-        out = batch.drop(columns=["body"])
-        out["n_bytes"] = sizes
-        yield out
+def default_root(spark: SparkSession) -> str:
+    """The cluster's default file system as a URI without a path; empty where that is the local one."""
+    root = file_system(spark, "/")[0].getUri().toString()
+    return "" if root.startswith("file:") else root.rstrip("/")
 
 
 def write_documents(docs: DataFrame, manifest_dir: str) -> DataFrame:
@@ -61,7 +73,7 @@ def write_documents(docs: DataFrame, manifest_dir: str) -> DataFrame:
     # Documents can be megabytes each: hand them to the writer a few at a time.
     conf.set(key, str(DOCUMENTS_PER_BATCH))
     try:
-        docs.mapInPandas(_write_batches, schema).write.mode("errorifexists").parquet(manifest)
+        docs.mapInPandas(_writer(default_root(docs.sparkSession)), schema).write.mode("errorifexists").parquet(manifest)
     finally:
         conf.set(key, previous)
     return docs.sparkSession.read.parquet(manifest)
