@@ -267,7 +267,8 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     """For each text (``doc``, ``text``) with repeats: its segments, with the windows in them that occur elsewhere."""
     segments = materialize(texts.mapInArrow(_segments, "doc long, start int, windows int, anchor long, content long"), "segments")
     anchors = segments.groupBy("anchor").agg(F.min("content").alias("x"), F.max("content").alias("y"), F.count(F.lit(1)).alias("n"))
-    anchors = anchors.where("n > 1").select("anchor", (F.col("x") == F.col("y")).alias("alike"))
+    # Written first: Spark can split a common anchor's rows only in a join that no grouping feeds.
+    anchors = materialize(anchors.where("n > 1").select("anchor", (F.col("x") == F.col("y")).alias("alike")), "shared-anchors")
     shared = materialize(segments.join(anchors, "anchor"), "shared-segments")
 
     place = F.struct("doc", "start", "windows")
