@@ -5,62 +5,60 @@ released at slot floor((i - 1) / w) and due by slot ceil(i / w); in every slot
 the released block with the earliest deadline goes next. So at any point a
 source is less than one block away from its share.
 
-Weights are whole numbers of slots in a period, and the order repeats after
-each period. Only one period is therefore worked out, and all blocks of the
-corpus look their slots up in it.
+The slots are worked out for all blocks, not for a period that repeats: a period
+has whole slots only, and what it rounds off adds up over a long corpus.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from array import array
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.numbering import number_rows
 
 
-def slots_per_source(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Whole slots for each source, at least one, that add up to ``period`` (largest remainders first)."""
-    if len(weights) > period:
-        raise ValueError(f"a period of {period} slots cannot hold {len(weights)} sources")
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {s: 1 + spare * w / total for s, w in weights.items()} if total else dict.fromkeys(weights, period / max(1, len(weights)))
-    slots = {s: int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (slots[s] - exact[s], s))[: period - sum(slots.values())]:
-        slots[s] += 1
-    return slots
+def schedule(weights: dict[str, float], blocks: dict[str, int], start: int = 0) -> tuple[list[str], dict[str, array]]:
+    """The source of every block in mixed order, with ``block``, ``released``, ``due`` and ``slot`` of each; slots count from ``start``.
 
-
-def one_period(slots: dict[str, int]) -> list[str]:
-    """The source of each slot: of the blocks released so far, the one due first."""
-    period = sum(slots.values())
-    waiting = [(0, -(-period // n), s, 1) for s, n in slots.items()]
+    Slots of a source that has run out stay free once no other block is released.
+    """
+    total = math.fsum(weights.values())
+    every = {s: total / w for s, w in weights.items()}
+    waiting = [(0, s, 0) for s in weights if blocks[s]]
     heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    order = []
-    for slot in range(period):
+    ready: list[tuple[int, str, int, int]] = []
+    sources: list[str] = []
+    columns = {c: array("q") for c in ("block", "released", "due", "slot")}
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            _, due, source, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (due, source, i))
-        _, source, i = heapq.heappop(ready)
-        order.append(source)
-        if i < slots[source]:
-            heapq.heappush(waiting, (i * period // slots[source], -(-(i + 1) * period // slots[source]), source, i + 1))
-    return order
+            released, source, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (math.ceil((i + 1) * every[source]), source, i, released))
+        due, source, i, released = heapq.heappop(ready)
+        sources.append(source)
+        for column, value in zip(columns.values(), (i, start + released, start + due, start + slot)):
+            column.append(value)
+        if i + 1 < blocks[source]:
+            heapq.heappush(waiting, (math.floor((i + 1) * every[source]), source, i + 1))
+        slot += 1
+    return sources, columns
 
 
-def mix_sources(
-    docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 16, period: int = 1000, smoothing: float = 0.7
-) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 16, smoothing: float = 0.7) -> DataFrame:
     """Add ``block``, ``released``, ``due``, ``slot`` and ``position`` to every document; ``position`` is the mixed order.
 
     ``weights`` maps each source to its share of the mix. By default a source with
     n documents weighs n ** ``smoothing``, which lifts small sources. Sources that
-    ``weights`` leaves out weigh nothing beyond the one slot a period that every
-    source has, so no document is lost. Where a source has run out, the others
-    follow each other in their proportions.
+    ``weights`` leaves out or gives nothing follow after all others, mixed by their
+    sizes, so no document is lost. Where a source has run out, the others follow
+    each other in their proportions.
 
     A null source counts as the source ''. Within a source the order is by a hash
     of ``doc_id``. Input columns named like the added ones are replaced.
@@ -70,22 +68,21 @@ def mix_sources(
     sizes = {r["_source"]: r["count"] for r in docs.groupBy("_source").count().collect()}
     if not sizes:
         return docs.drop("_source").select("*", *(F.lit(None).cast("long").alias(c) for c in added))
-    slots = slots_per_source({s: (n**smoothing if weights is None else weights.get(s, 0.0)) for s, n in sizes.items()}, period)
-    names = sorted(slots)
-    order = ",".join(str(names.index(s)) for s in one_period(slots))
-    # One row per slot of the period: the source's slots in the order its blocks take them.
-    table = docs.sparkSession.range(1).select(F.posexplode(F.split(F.lit(order), ",")).alias("_slot", "_code"))
-    table = table.groupBy(F.col("_code").cast("int").alias("_code")).agg(F.sort_array(F.collect_list("_slot")).alias("_slots"))
-    table = table.select(F.element_at(F.array(*map(F.lit, names)), F.col("_code") + 1).alias("_of"), "_slots")
+    blocks = {s: -(-n // block_rows) for s, n in sizes.items()}
+    shares = {s: (n**smoothing if weights is None else weights.get(s, 0.0)) for s, n in sizes.items()}
+    parts, start = [], 0
+    for group in ({s: w for s, w in shares.items() if w > 0}, {s: float(blocks[s]) for s, w in shares.items() if not w > 0}):
+        if group:
+            sources, columns = schedule(group, blocks, start)
+            start = columns["slot"][-1] + 1
+            parts.append(pa.table({"_of": pa.array(sources, pa.string()), **{c: pa.array(memoryview(v), pa.int64()) for c, v in columns.items()}}))
+    # One row per block of documents.
+    table = docs.sparkSession.createDataFrame(pa.concat_tables(parts))
     numbered = number_rows(docs, "_source", F.xxhash64("doc_id"), "_index")
-    share = F.size("_slots")
-    block = F.col("_index").cast("long") - F.col("_index") % block_rows
+    block = F.expr(f"_index div {block_rows}")
     return (
-        numbered.join(F.broadcast(table), F.col("_source") == F.col("_of"))
-        .withColumn("block", (block / block_rows).cast("long"))
-        .withColumn("released", F.floor(F.col("block") * period / share))
-        .withColumn("due", F.ceil((F.col("block") + 1) * period / share))
-        .withColumn("slot", F.expr(f"block div size(_slots) * {period} + _slots[cast(block % size(_slots) as int)]"))
+        numbered.withColumn("_block", block)
+        .join(table, (F.col("_source") == F.col("_of")) & (F.col("_block") == F.col("block")))
         .withColumn("position", F.col("slot") * block_rows + F.col("_index") % block_rows)
-        .drop("_source", "_of", "_slots", "_index")
+        .drop("_source", "_of", "_block", "_index")
     )

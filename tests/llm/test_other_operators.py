@@ -48,17 +48,33 @@ def test_mixed_sources_stay_within_a_block_of_their_share(spark):
     sizes = {"a": 6000, "b": 1500, None: 500}
     rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     weights = {"a": 0.5, "b": 0.3, "": 0.2}
-    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), weights, block_rows=5, period=100).toPandas()
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), weights, block_rows=5).toPandas()
     assert len(found) == 8000 and found["position"].is_unique
     assert ((found["released"] <= found["slot"]) & (found["slot"] < found["due"])).all()
-    slots = mixing.slots_per_source(weights, 100)
     order = found.drop_duplicates("slot").sort_values("slot").head(480)["source"].fillna("")
-    for source, n in slots.items():
+    for source, weight in weights.items():
         placed = (order == source).cumsum().to_numpy()
-        assert np.abs(placed - np.arange(1, 481) * n / 100).max() < 1
+        assert np.abs(placed - np.arange(1, 481) * weight).max() < 1
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, source string")).count() == 0
 
 
+def test_a_long_mix_of_uneven_sources_does_not_drift(spark):
+    small = {f"s{k}": 0.1 / 9 for k in range(9)}
+    rows = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 10 > 0, 'big', concat('s', id div 10 % 9)) AS source")
+    found = mixing.mix_sources(rows, {"big": 0.9, **small}, block_rows=1).toPandas().sort_values("position")
+    for source, weight in {"big": 0.9, **small}.items():
+        placed = (found["source"] == source).cumsum().to_numpy()[:39_000]
+        assert np.abs(placed - np.arange(1, 39_001) * weight).max() < 1
+
+
+def test_more_sources_than_a_thousand_and_sources_without_weight(spark):
+    rows = spark.range(4500).selectExpr("id AS doc_id", "cast(id % 1500 AS string) AS source")
+    found = mixing.mix_sources(rows, {"7": 2.0, "8": 1.0}, block_rows=1).toPandas().sort_values("position")
+    assert len(found) == 4500 and found["position"].is_unique
+    assert set(found["source"].head(6)) == {"7", "8"}
+    assert mixing.mix_sources(rows).count() == 4500
+
+
 def test_url_rules_and_ratio(spark):
     urls = [f"http://news{i}.example.net/en/{i}" for i in range(60)] + [f"http://pills{i}.example.com/de/{i}" for i in range(60)]
     odd = ["http://News7.org/en/3", "http://pills-pills.org/de/8", None, "", "no scheme", "HTTP://A.NET", "http://x.net?q", "http://a.org/fr/\nb#c", "http://" + "a" * 5000]
