@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.components import connected_components
@@ -58,7 +58,7 @@ def _signed(x: np.ndarray) -> np.ndarray:
 
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: set id, size, group counts and star keys. At the end: how many documents hold each hashed shingle."""
-    names = ["doc_id", "set_id", "n", "counts", "keys", "block"]
+    names = ["doc_id", "row_key", "set_id", "n", "counts", "keys", "block"]
     held = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
     no_doc = None
     for batch in batches:
@@ -76,14 +76,14 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = len(sets)
             no_doc = rows.column(0).slice(0, 0)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int32()), pa.array(counts, pa.binary()),
+                [rows.column(0), rows.column(1), pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int32()), pa.array(counts, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64())), pa.nulls(n, pa.int32())], names=names,
             )
     if no_doc is not None:
         for block, part in enumerate(np.minimum(held, 255).astype(np.uint8).reshape(-1, 1 << BLOCK_BITS)):
             if part.any():
                 yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(1, no_doc.type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.array([zlib.compress(part, 1)], pa.binary()),
+                    [pa.nulls(1, no_doc.type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.array([zlib.compress(part, 1)], pa.binary()),
                      pa.nulls(1, pa.list_(pa.int64())), pa.array([block], pa.int32())], names=names,
                 )
 
@@ -136,20 +136,25 @@ def in_bitmap(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (bits[(h >> np.uint64(6)).astype(np.int64)] >> (h & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def row_key() -> Column:
+    """Names a document by id and text, as ids may be null or stand for several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
 def verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Of set pairs (``a``, ``b``), those with at least 80 shingles in common per 100 in either."""
     pairs = materialize(pairs, "pairs")
     needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    needed = materialize(needed.join(sets, "set_id").select("set_id", F.col("rep").alias("_rep"), F.xxhash64("rep").alias("_hash")), "needed-sets")
-    held = docs.sparkSession.sparkContext.broadcast(bitmap(needed, "_hash"))
+    needed = materialize(needed.join(sets, "set_id").select("set_id", F.col("rep").alias("_rep")), "needed-sets")
+    held = docs.sparkSession.sparkContext.broadcast(bitmap(needed, "_rep"))
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(in_bitmap(held.value, batch.column(1).to_numpy())))
+            yield batch.filter(pa.array(in_bitmap(held.value, batch.column(0).to_numpy())))
 
-    texts = docs.select("doc_id", F.xxhash64("doc_id").alias("_hash"), "text")
-    texts = texts.mapInArrow(wanted, texts.schema).join(needed.select("set_id", "_rep"), F.col("doc_id") == F.col("_rep"))
-    texts = materialize(texts.select("set_id", "text").dropDuplicates(["set_id"]), "set-texts")
+    texts = docs.select("row_key", "text")
+    texts = texts.mapInArrow(wanted, texts.schema).dropDuplicates(["row_key"]).join(needed, F.col("row_key") == F.col("_rep"))
+    texts = materialize(texts.select("set_id", "text"), "set-texts")
     both = pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
 
@@ -274,8 +279,7 @@ def missed_pairs(docs: DataFrame, points: DataFrame, sets: DataFrame, families:
                 tokens = [_signed(rarest(s, levels.value)) for s in shingle_sets(data, offsets)]
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(tokens, pa.list_(pa.int64()))], names=["rep", "tokens"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    tokens = docs.select("doc_id", "text").mapInArrow(rare, f"rep {id_type}, tokens array<long>")
+    tokens = docs.select("row_key", "text").mapInArrow(rare, "rep long, tokens array<long>").dropDuplicates(["rep"])
     family = F.coalesce("root", "set_id").alias("family")
     labelled = sets.join(families, F.col("set_id") == F.col("node"), "left").select("set_id", "rep", family)
     rows = materialize(tokens.join(labelled, "rep").select("set_id", "family", "tokens"), "rare-shingles")
@@ -345,21 +349,14 @@ def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "point_a", "point_b").mapInArrow(run, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``.
-
-    A document's set holds its distinct five-word shingles, with A-Z in lower case;
-    a text of one to four words is one shingle. Documents link when their sets have
-    at least 80 shingles in common per 100 in either, and ``component_id`` is the
-    smallest ``doc_id`` that links lead to. Null and empty texts have no set and
-    link with nothing. Repeated rows count as copies; an empty table gives no rows.
-    """
-    docs = docs.select("doc_id", "text")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, set_id long, n int, counts binary, keys array<long>, block int"
+def linked_documents(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id``, ``row_key``, ``n_shingles``, ``family`` (null without a set) and the family's least id."""
+    docs = docs.select("doc_id", row_key().alias("row_key"), "text")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, set_id long, n int, counts binary, keys array<long>, block int"
     points = materialize(docs.mapInArrow(_points, schema), "shingle-points")
     texts = points.where("block is null")
-    sets = texts.where("n > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "n", "counts")).alias("s"))
-    sets = materialize(sets.select("set_id", F.col("s.doc_id").alias("rep"), "s.n", "s.counts"), "shingle-sets")
+    sets = texts.where("n > 0").groupBy("set_id").agg(F.min(F.struct("row_key", "n", "counts")).alias("s"), F.min("doc_id").alias("least_id"))
+    sets = materialize(sets.select("set_id", F.col("s.row_key").alias("rep"), "s.n", "s.counts", "least_id"), "shingle-sets")
 
     keyed = texts.select("set_id", F.explode("keys").alias("key")).distinct()
     links = families = None
@@ -370,9 +367,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     more = materialize(verify(missed_pairs(docs, points, sets, families), sets, docs), "links")
     families = connected_components(links.union(more))
 
-    rooted = sets.join(families, F.col("set_id") == F.col("node"), "left").select("set_id", F.coalesce("root", "set_id").alias("family"), "rep")
-    least = rooted.groupBy("family").agg(F.min("rep").alias("component"))
-    found = rooted.join(least, "family").select("set_id", "component")
-    return texts.join(found, "set_id", "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-    )
+    rooted = sets.join(families, F.col("set_id") == F.col("node"), "left").select("set_id", F.coalesce("root", "set_id").alias("family"), "least_id")
+    least = rooted.groupBy("family").agg(F.min("least_id").alias("component"))
+    found = rooted.join(least, "family").select("set_id", "family", "component")
+    return texts.join(found, "set_id", "left").select("doc_id", "row_key", F.col("n").cast("long").alias("n_shingles"), "family", "component")
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``.
+
+    A document's set holds its distinct five-word shingles, with A-Z in lower case;
+    a text of one to four words is one shingle. Documents link when their sets have
+    at least 80 shingles in common per 100 in either, and ``component_id`` is the
+    smallest ``doc_id`` that links lead to. Null ids count only where a group has no
+    other; its ``component_id`` is null then. Null and empty texts have no set and
+    link with nothing. Repeated rows count as copies; an empty table gives no rows.
+    """
+    return linked_documents(docs).select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
