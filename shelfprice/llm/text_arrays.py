@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -79,6 +80,18 @@ def range_hash(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((running[ends] - running[starts]) * powers(len(running))[1][starts] + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece: int = PIECE_BYTES) -> np.ndarray:
+    """Hashes of all words, worked out over pieces of about ``piece`` bytes, so that a long text needs no more memory than a short one."""
+    out = np.zeros(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + piece, "right")))
+        low = starts[first]
+        out[first:last] = range_hash(running_hash(data[low : ends[last - 1]]), starts[first:last] - low, ends[first:last] - low)
+        first = last
+    return out
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words (runs without white space), and the first word of each text.
 
