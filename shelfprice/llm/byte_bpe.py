@@ -96,6 +96,18 @@ class ByteBpe:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}, pattern)
 
+    def tables(self) -> dict:
+        """Everything the tasks need as plain arrays, lists and dicts, which workers can read without this package."""
+        self.tokens, self.pairs, self.bytes_ranks
+        return {**vars(self), "hash": vars(self.hash)}
+
+    @classmethod
+    def from_tables(cls, tables: dict) -> ByteBpe:
+        self, self_hash = cls.__new__(cls), PerfectHash.__new__(PerfectHash)
+        vars(self_hash).update(tables["hash"])
+        vars(self).update(tables, hash=self_hash)
+        return self
+
     @cached_property
     def tokens(self) -> dict[int, bytes]:
         return {rank: token for token, rank in self.ranks.items()}
@@ -173,12 +185,13 @@ def encode(docs: DataFrame, bpe: ByteBpe, column: str = "text", ids_column: str
     Null and empty texts have no ids. All other columns stay as they are; one
     named like ``ids_column`` is replaced.
     """
-    held = docs.sparkSession.sparkContext.broadcast(bpe)
+    held = docs.sparkSession.sparkContext.broadcast(bpe.tables())
     docs = docs.drop(*{ids_column} - {column})
     kept = [f for f in docs.schema.fields if f.name != column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(held.value.pattern).findall
+        bpe = ByteBpe.from_tables(held.value)
+        split = regex.compile(bpe.pattern).findall
         known: dict[str, bytes] = {}
         for batch in batches:
             for rows, _, _ in text_slices(batch, column):
@@ -186,7 +199,7 @@ def encode(docs: DataFrame, bpe: ByteBpe, column: str = "text", ids_column: str
                 if len(known) > PIECES_HELD:
                     known.clear()
                 new = list({piece for text in texts for piece in text} - known.keys())
-                known.update(zip(new, held.value.encode_pieces(new)))
+                known.update(zip(new, bpe.encode_pieces(new)))
                 ids = pa.array([b"".join(map(known.__getitem__, text)) for text in texts], pa.binary())
                 yield _with(rows, column, ids, ids_column)
 
@@ -195,11 +208,11 @@ def encode(docs: DataFrame, bpe: ByteBpe, column: str = "text", ids_column: str
 
 def decode(docs: DataFrame, bpe: ByteBpe, ids_column: str = "token_ids", column: str = "decoded") -> DataFrame:
     """Add the bytes that the ids stand for; a null id list gives no bytes."""
-    held = docs.sparkSession.sparkContext.broadcast(bpe)
+    held = docs.sparkSession.sparkContext.broadcast(bpe.tables())
     docs = docs.drop(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = held.value.tokens.__getitem__
+        token = held.value["tokens"].__getitem__
         for batch in batches:
             at = batch.schema.get_field_index(ids_column)
             for first in range(0, batch.num_rows, 512):

@@ -6,7 +6,8 @@ the released block with the earliest deadline goes next. So at any point a
 source is less than one block away from its share.
 
 The slots are worked out for all blocks, not for a period that repeats: a period
-has whole slots only, and what it rounds off adds up over a long corpus.
+has whole slots only, and what it rounds off adds up over a long corpus. Blocks grow
+with the corpus, so the schedule never has more than about a million of them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from shelfprice.llm.numbering import number_rows
 
 
+MOST_BLOCKS = 1 << 20
+
+
 def schedule(weights: dict[str, float], blocks: dict[str, int], start: int = 0) -> tuple[list[str], dict[str, array]]:
     """The source of every block in mixed order, with ``block``, ``released``, ``due`` and ``slot`` of each; slots count from ``start``.
 
@@ -51,7 +55,7 @@ def schedule(weights: dict[str, float], blocks: dict[str, int], start: int = 0)
     return sources, columns
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 16, smoothing: float = 0.7) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 16, smoothing: float = 0.7, most_blocks: int = MOST_BLOCKS) -> DataFrame:
     """Add ``block``, ``released``, ``due``, ``slot`` and ``position`` to every document; ``position`` is the mixed order.
 
     ``weights`` maps each source to its share of the mix. By default a source with
@@ -60,6 +64,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     sizes, so no document is lost. Where a source has run out, the others follow
     each other in their proportions.
 
+    A block has ``block_rows`` documents, or more where the corpus would need over
+    ``most_blocks`` of them: every source stays within a block of its share, which is then
+    less than a millionth of the corpus. Besides, each source may have one part-filled block.
+
     A null source counts as the source ''. Within a source the order is by a hash
     of ``doc_id``. Input columns named like the added ones are replaced.
     """
@@ -68,6 +76,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     sizes = {r["_source"]: r["count"] for r in docs.groupBy("_source").count().collect()}
     if not sizes:
         return docs.drop("_source").select("*", *(F.lit(None).cast("long").alias(c) for c in added))
+    block_rows = max(block_rows, -(-sum(sizes.values()) // most_blocks))
     blocks = {s: -(-n // block_rows) for s, n in sizes.items()}
     shares = {s: (n**smoothing if weights is None else weights.get(s, 0.0)) for s, n in sizes.items()}
     parts, start = [], 0

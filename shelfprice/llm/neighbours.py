@@ -51,25 +51,18 @@ def probes(offsets: np.ndarray, count: int) -> list[list[int]]:
     return out
 
 
-class Tables:
-    """The random projections of every table, the same for a given seed and dimension."""
+def projections(dimension: int, tables: int, functions: int, width: float, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Random directions and shifts of every table, in interval widths, the same for a given seed and dimension."""
+    rng = np.random.default_rng(seed)
+    return rng.normal(size=(tables, dimension, functions)) / width, rng.uniform(0, width, size=(tables, functions)) / width
 
-    def __init__(self, dimension: int, tables: int, functions: int, width: float, seed: int = 0):
-        rng = np.random.default_rng(seed)
-        self.width = width
-        self.directions = rng.normal(size=(tables, dimension, functions))
-        self.shifts = rng.uniform(0, width, size=(tables, functions))
 
-    def cells(self, vectors: np.ndarray, table: int) -> np.ndarray:
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        return (unit @ self.directions[table] + self.shifts[table]) / self.width
-
-    @staticmethod
-    def bucket(cells: np.ndarray, table: int) -> np.ndarray:
-        key = np.full(len(cells), table, dtype=np.uint64)
-        for column in cells.T:
-            key = mix(key * BASE + column.astype(np.int64).astype(np.uint64))
-        return key.view(np.int64)
+def bucket(cells: np.ndarray, table: int) -> np.ndarray:
+    """One number for each row of interval numbers in a table."""
+    key = np.full(len(cells), table, dtype=np.uint64)
+    for column in cells.T:
+        key = mix(key * BASE + column.astype(np.int64).astype(np.uint64))
+    return key.view(np.int64)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -93,6 +86,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, tables: int = 5, func
     Ties go to the smaller ``vec_id``. Vectors that are null, zero, of another
     length than most, or that hold null or non-finite numbers take no part. With
     fewer candidates than ``k`` all of them are returned; an empty table gives no rows.
+    A query whose buckets hold too few candidates is compared with every row.
 
     Equal vectors are searched once: their rows share one result, and at most
     ``k`` + 1 of them are candidates, which is all that a query can return.
@@ -104,7 +98,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, tables: int = 5, func
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("embedding") == sizes["size"]).withColumn("same", F.xxhash64("embedding"))
-    hashing = spark.sparkContext.broadcast(Tables(sizes["size"], tables, functions, width))
+    hashing = spark.sparkContext.broadcast(projections(sizes["size"], tables, functions, width))
     keep = k + 1
 
     def place(probe: bool):
@@ -113,15 +107,17 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, tables: int = 5, func
                 for first in range(0, batch.num_rows, 256 if probe else 4096):
                     rows = batch.slice(first, 256 if probe else 4096)
                     x = _matrix(rows.column(1))
+                    x /= np.linalg.norm(x, axis=1, keepdims=True)
+                    directions, shifts = hashing.value
                     for table in range(tables):
-                        cells = hashing.value.cells(x, table)
+                        cells = x @ directions[table] + shifts[table]
                         own = np.floor(cells)
                         row = np.arange(len(x))
                         if probe:
                             moves = [probes(c, visits) for c in (cells - own).tolist()]
                             row = np.repeat(row, [len(m) for m in moves])
                             own = own[row] + np.concatenate([np.array(m) for m in moves])
-                        keys = pa.array(hashing.value.bucket(own, table))
+                        keys = pa.array(bucket(own, table))
                         yield pa.RecordBatch.from_arrays([keys, rows.column(0).take(pa.array(row)), rows.column(1).take(pa.array(row))], names=["bucket", "id", "embedding"])
 
         return run
@@ -180,8 +176,20 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, tables: int = 5, func
         if pending:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in emit()], names=["same", "vec_id", "score"])
 
-    met = base.union(visitors).repartition("bucket", "part").sortWithinPartitions("bucket", "part", "query")
-    found = met.mapInArrow(compare, "same long, vec_id long, score double").distinct()
+    def search(base: DataFrame, visitors: DataFrame) -> DataFrame:
+        met = base.union(visitors).repartition("bucket", "part").sortWithinPartitions("bucket", "part", "query")
+        return met.mapInArrow(compare, "same long, vec_id long, score double").distinct()
+
+    found = materialize(search(base, visitors), "near-vectors")
+    total = candidates.count()
+    served = found.groupBy("same").count().where(F.col("count") >= min(keep, total)).select(F.col("same").alias("id"))
+    lonely = materialize(queries.join(served, queries["same"] == served["id"], "left_anti"), "lonely-queries")
+    if not lonely.isEmpty():
+        # These meet all candidates, part by part.
+        parts = -(-total // BUCKET_ROWS)
+        every = candidates.select(F.lit(0).cast("long").alias("bucket"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"), F.lit(False).alias("query"), F.col("vec_id").alias("id"), "embedding")
+        asking = lonely.select(F.lit(0).cast("long"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))), F.lit(True), "same", "embedding")
+        found = found.union(search(every, asking)).distinct()
     order = Window.partitionBy("same").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= keep)
     results = asked.select(F.col("vec_id").alias("query_id"), "same").join(found, "same").where("vec_id <> query_id")

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfprice.llm.text_arrays import BASE, mix, powers, range_hash, text_slices, word_hashes, word_spans
 
@@ -187,9 +188,10 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     added ones are replaced; others pass through. An empty table gives no rows.
     """
     docs = docs.drop("n_words", "runs", "collapsed")
-    fields = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema.fields]
-    added = ["n_words long", "runs array<struct<start: int, length: int, period: int>>", "collapsed string"]
-    return docs.mapInArrow(_collapse(docs.columns.index("text")), ", ".join(fields + added))
+    run = T.StructType([T.StructField(name, T.IntegerType()) for name in ("start", "length", "period")])
+    added = [("n_words", T.LongType()), ("runs", T.ArrayType(run)), ("collapsed", T.StringType())]
+    schema = T.StructType([*docs.schema.fields, *(T.StructField(*field) for field in added)])
+    return docs.mapInArrow(_collapse(docs.columns.index("text")), schema)
 
 
 def run_summary(found: DataFrame) -> DataFrame:

@@ -18,9 +18,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfprice.llm.shingle_join import bitmap, in_bitmap
 from shelfprice.llm.text_arrays import range_hash, running_hash, text_slices
@@ -30,7 +32,8 @@ LENGTH = 200
 ANCHOR = 48
 SHARD_SEGMENTS = 2048
 MERGE_RANGES = 1024
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
+SLICE_BYTES = 1 << 18
 
 
 def segments_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -66,10 +69,14 @@ def segments_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, data, offsets in text_slices(batch, "text"):
-            text, first, last, anchor, content = segments_of(data, offsets)
-            if len(text):
-                start = (first - offsets[text]).astype(np.int32)
+        for rows, data, offsets in text_slices(batch, "text", SLICE_BYTES):
+            # A long text is cut into pieces; neighbours share what a window needs to start in one of them only.
+            for piece in range(0, max(len(data) - LENGTH + 1, 1), 2 * SLICE_BYTES):
+                part = data[piece : piece + 2 * SLICE_BYTES + LENGTH - 1]
+                text, first, last, anchor, content = segments_of(part, offsets if len(part) == len(data) else np.array([0, len(part)]))
+                if not len(text):
+                    continue
+                start = (first + piece - offsets[text]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0).take(pa.array(text)), pa.array(start), pa.array((last - first + 1).astype(np.int32)), pa.array(anchor), pa.array(content)],
                     names=["doc", "start", "windows", "anchor", "content"],
@@ -336,11 +343,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A null text is empty, and a text under 200 bytes stays whole. Repeated rows are
     copies of each other. Input columns named like the added ones are replaced.
     """
-    added = "kept binary, n_bytes long, n_removed long, n_spans long"
-    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "doc", "segments")
+    counts = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
+    added = [T.StructField("kept", T.BinaryType()), *counts]
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     columns = docs.columns
-    docs = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
-    segments = materialize(find_repeats(docs.select("doc", F.coalesce("text", F.lit("")).alias("text"))), "repeats")
+    docs = docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
+    segments = find_repeats(docs.select(F.col("_doc").alias("doc"), F.coalesce("text", F.lit("")).alias("text")))
+    segments = materialize(segments.select(F.col("doc").alias("_doc"), F.col("segments").alias("_segments")), "repeats")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -355,10 +364,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 arrays = [pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)]
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *arrays], names=[*columns, "kept", "n_bytes", "n_removed", "n_spans"])
 
-    touched = split_by(docs, segments, True).join(segments, "doc", "left").select(*columns, "segments")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in touched.schema.fields[:-1]), added])
-    whole = split_by(docs, segments, False).select(
-        *columns, F.coalesce("text", F.lit("")).cast("binary").alias("kept"),
+    names = [F.col(f"`{c}`") for c in columns]
+    touched = split_by(docs, segments, True, "_doc").join(segments, "_doc", "left").select(*names, "_segments")
+    schema = T.StructType([*touched.schema.fields[:-1], *added])
+    whole = split_by(docs, segments, False, "_doc").select(
+        *names, F.coalesce("text", F.lit("")).cast("binary").alias("kept"),
         F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"),
     )
     return touched.mapInArrow(run, schema).union(whole)
+
+
+@F.pandas_udf(T.StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Kept bytes as text; a character that lost some of its bytes goes as a whole."""
+    return kept.map(lambda b: b.decode("utf-8", "ignore"), na_action="ignore")

@@ -45,39 +45,38 @@ def linear_messages(conversations: DataFrame) -> DataFrame:
     return rows.select("conv_id", "message", parent.alias("parent"), "role", "text", F.lit(0.0).alias("score"))
 
 
-def _ancestors(messages: DataFrame) -> list[DataFrame]:
-    """For every message the ancestor 1, 2, 4, 8 ... steps up (``up``, null beyond the root), with ``root``, ``depth`` and total ``score``.
+def _ancestors(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Tables of the ancestors (``up``) 1, 2, 4, 8 ... steps above each message that has one, and every message's ``root``, ``depth`` and total ``score``.
 
-    The last table has reached the root everywhere, except from messages that answer
-    each other in a circle.
+    Messages that answer each other in a circle have no root and are left out.
     """
     known = messages.select("_tree", F.col("message").alias("up"), F.lit(True).alias("_known"))
     state = messages.select("_tree", "message", F.col("parent").alias("up"), "score").join(known, ["_tree", "up"], "left")
     up = F.when(F.col("_known"), F.col("up"))
     state = state.select("_tree", "message", up.alias("up"), F.when(up.isNull(), F.col("message")).alias("root"), F.lit(1).cast("long").alias("depth"), "score")
-    steps = [materialize(state, "reply-steps")]
-    open_ = steps[-1].where("up is not null").count()
-    while open_:
-        far = steps[-1].select("_tree", F.col("message").alias("up"), F.struct("up", "root", "depth", "score").alias("far"))
-        reached = F.col("far").isNotNull()
-        state = steps[-1].join(far, ["_tree", "up"], "left").select(
-            "_tree", "message", F.col("far.up").alias("up"), F.coalesce("root", "far.root").alias("root"),
-            # Ancestors counted so far are 1, 2, 4 ... steps long, and the far message starts where they end.
-            F.when(reached, F.col("depth") + F.col("far.depth")).otherwise(F.col("depth")).alias("depth"),
-            F.when(reached, F.col("score") + F.col("far.score")).otherwise(F.col("score")).alias("score"),
+    state = materialize(state, "reply-steps")
+    steps, rooted = [state.where("up is not null")], state.where("up is null")
+    left = steps[0].count()
+    while left:
+        # What is known of a message ends where its far ancestor's part begins.
+        far = rooted.union(steps[-1]).select("_tree", F.col("message").alias("up"), F.struct("up", "root", "depth", "score").alias("far"))
+        state = steps[-1].drop("root").join(far, ["_tree", "up"]).select(
+            "_tree", "message", "far.up", "far.root", (F.col("depth") + F.col("far.depth")).alias("depth"), (F.col("score") + F.col("far.score")).alias("score")
         )
-        steps.append(materialize(state, "reply-steps"))
-        before, open_ = open_, steps[-1].where("up is not null").count()
-        if open_ == before:
+        state = materialize(state, "reply-steps")
+        rooted = rooted.union(state.where("up is null"))
+        before, left = left, state.where("up is not null").count()
+        if left == before:
             break  # only circles are left
-    return steps
+        steps.append(state.where("up is not null"))
+    return steps, rooted
 
 
 def choose_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages of the best ``branches`` paths of every tree (None: all), as (``_tree``, ``path``, ``place``, ``message``)."""
-    steps = _ancestors(messages)
-    answered = steps[0].where("up is not null").select("_tree", F.col("up").alias("message")).distinct()
-    leaves = steps[-1].where("root is not null").join(answered, ["_tree", "message"], "left_anti")
+    steps, rooted = _ancestors(messages)
+    answered = steps[0].select("_tree", F.col("up").alias("message")).distinct()
+    leaves = rooted.join(answered, ["_tree", "message"], "left_anti")
     if branches is not None:
         best = Window.partitionBy("_tree", "root").orderBy(F.desc(F.col("score") / F.col("depth")), "message")
         leaves = leaves.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= branches)
@@ -86,7 +85,7 @@ def choose_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         # Each row stays, and its ancestor this many steps up joins it.
         further = F.when(F.col("up").isNotNull(), F.struct((F.col("place") - (1 << k)).alias("place"), F.col("up").alias("message")))
         both = F.explode(F.array_compact(F.array(F.struct("place", "message"), further))).alias("m")
-        found = found.join(steps[k].select("_tree", "message", "up"), ["_tree", "message"]).select("_tree", "path", both).select("_tree", "path", "m.*")
+        found = found.join(steps[k].select("_tree", "message", "up"), ["_tree", "message"], "left").select("_tree", "path", both).select("_tree", "path", "m.*")
     return found
 
 

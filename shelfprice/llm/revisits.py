@@ -77,11 +77,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     response = F.when(F.col("full"), F.struct("date", "record_id", "headers"))
     earlier = Window.partitionBy("url", "slice").orderBy("date", "record_id").rowsBetween(Window.unboundedPreceding, -1)
     r = r.withColumn("near", F.last(response, ignorenulls=True).over(earlier))
-    latest = r.where("full").groupBy("url", "slice").agg(F.max_by(F.struct("date", "record_id", "headers"), F.struct("date", "record_id")).alias("latest"))
-    spans = latest.withColumn("next", F.lead("slice").over(Window.partitionBy("url").orderBy("slice")))
-    # What a slice leaves open is the latest response up to each later slice, until one has a newer response.
-    last_slice = F.coalesce("next", F.lit(SLICES))
-    before = spans.select(F.col("url").alias("of"), F.explode(F.sequence(F.col("slice") + 1, F.greatest(last_slice, F.col("slice") + 1))).alias("at"), "latest")
+    # One row per URL and slice leads from each slice to the latest response of those before it.
+    latest = r.groupBy("url", "slice").agg(
+        F.max_by(response, F.when(F.col("full"), F.struct("date", "record_id"))).alias("latest"), F.bool_or("revisit").alias("asked")
+    )
+    slices = Window.partitionBy("url").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = latest.withColumn("latest", F.last("latest", ignorenulls=True).over(slices)).where("asked")
+    before = before.select(F.col("url").alias("of"), F.col("slice").alias("at"), "latest")
     open_ = r.where("revisit").join(before, (F.col("url") == F.col("of")) & (F.col("slice") == F.col("at")), "left")
     found = F.when(F.col("date").isNotNull(), F.coalesce("near", "latest"))
     open_ = open_.withColumn("found", found)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.components import connected_components
-from shelfprice.llm.text_arrays import LOWER, mix, range_hash, running_hash, text_slices, window_hash, word_spans
+from shelfprice.llm.text_arrays import LOWER, mix, text_slices, window_hash, word_hashes, word_spans
 from shelfprice.session import materialize
 
 WORDS = 5
@@ -36,12 +36,14 @@ FILTER_BITS = 23
 LEAF = 32
 BLOCK_ROWS = 1024
 LOWEST = 16
+SLICE_BYTES = 1 << 18
+MOST = np.iinfo(np.uint16).max
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """Sorted hashes of each text's distinct shingles; a text of fewer words is one shingle, one without words none."""
     starts, ends, first = word_spans(data, offsets)
-    words = range_hash(running_hash(LOWER[data]), starts, ends)
+    words = word_hashes(LOWER[data], starts, ends)
     windows = window_hash(words, WORDS)
     out = []
     for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
@@ -56,20 +58,28 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.astype(np.uint64, copy=False).view(np.int64)
 
 
+def _counts(column: pa.Array) -> np.ndarray:
+    """Group counts as stored. A count that doesn't fit its 16 bits stands for any number, so the bound stays one."""
+    counts = np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, GROUPS).astype(np.int32)
+    counts[counts == MOST] = 1 << 24
+    return counts
+
+
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: set id, size, group counts and star keys. At the end: how many documents hold each hashed shingle."""
     names = ["doc_id", "row_key", "set_id", "n", "counts", "keys", "block"]
-    held = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
+    held = np.zeros(1 << SKETCH_BITS, dtype=np.uint8)
     no_doc = None
     for batch in batches:
-        for rows, data, offsets in text_slices(batch, "text"):
+        for rows, data, offsets in text_slices(batch, "text", SLICE_BYTES):
             sets = shingle_sets(data, offsets)
-            held += np.bincount((np.concatenate(sets) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(held))
+            slots, more = np.unique((np.concatenate(sets) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), return_counts=True)
+            held[slots] = np.minimum(held[slots] + more, 255)
             ids = [int(_signed(mix(s).sum(keepdims=True) + np.uint64(len(s)))[0]) if len(s) else None for s in sets]
             counts, keys = [], []
             for s in sets:
                 group = (s & np.uint64(GROUPS - 1)).astype(np.int64)
-                counts.append(np.minimum(np.bincount(group, minlength=GROUPS), 65535).astype(np.uint16).tobytes())
+                counts.append(np.minimum(np.bincount(group, minlength=GROUPS), MOST).astype(np.uint16).tobytes())
                 # The set is sorted, so the first of each key group is its least.
                 at = np.unique(s // np.uint64(GROUPS) % np.uint64(STAR_KEYS), return_index=True)[1]
                 keys.append(_signed(s[at]).tolist())
@@ -80,7 +90,7 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(keys, pa.list_(pa.int64())), pa.nulls(n, pa.int32())], names=names,
             )
     if no_doc is not None:
-        for block, part in enumerate(np.minimum(held, 255).astype(np.uint8).reshape(-1, 1 << BLOCK_BITS)):
+        for block, part in enumerate(held.reshape(-1, 1 << BLOCK_BITS)):
             if part.any():
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(1, no_doc.type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.array([zlib.compress(part, 1)], pa.binary()),
@@ -160,9 +170,9 @@ def verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text_a"):
+            for rows, data, offsets in text_slices(batch, "text_a", SLICE_BYTES):
                 left = shingle_sets(data, offsets)
-                right = [s for _, d, o in text_slices(rows, "text_b") for s in shingle_sets(d, o)]
+                right = [s for _, d, o in text_slices(rows, "text_b", SLICE_BYTES) for s in shingle_sets(d, o)]
                 linked = []
                 for x, y in zip(left, right):
                     shared = len(np.intersect1d(x, y, assume_unique=True))
@@ -233,7 +243,7 @@ def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flush(rows: pa.Table) -> None:
         block = rows["block"].to_numpy()
         ids, family, sizes = (rows[c].to_numpy() for c in ("set_id", "family", "n"))
-        points = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint16).reshape(-1, GROUPS)
+        points = _counts(rows["counts"])
         lowest = np.frombuffer(b"".join(rows["lowest"].to_pylist()), np.int64).reshape(-1, LOWEST)
         token, side = rows["token"].to_numpy(), rows["side"].to_numpy()
         edges = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]]))
@@ -275,7 +285,7 @@ def missed_pairs(docs: DataFrame, points: DataFrame, sets: DataFrame, families:
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
+            for rows, data, offsets in text_slices(batch, "text", SLICE_BYTES):
                 tokens = [_signed(rarest(s, levels.value)) for s in shingle_sets(data, offsets)]
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(tokens, pa.list_(pa.int64()))], names=["rep", "tokens"])
 
@@ -342,7 +352,7 @@ def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (size_a, a), (size_b, b) = (batch.column(k).flatten() for k in (2, 3))
-            a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, GROUPS) for x in (a, b))
+            a, b = _counts(a), _counts(b)
             most = np.minimum(a, b).sum(axis=1, dtype=np.int64)
             yield batch.select(["a", "b"]).filter(pa.array(9 * most >= 4 * (size_a.to_numpy().astype(np.int64) + size_b.to_numpy())))
 

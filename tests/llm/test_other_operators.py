@@ -31,6 +31,14 @@ def test_nearest_finds_what_brute_force_finds(spark):
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true").count() == 0
 
 
+def test_nearest_returns_all_candidates_of_small_tables(spark):
+    for seed in range(3):
+        x = np.random.default_rng(seed).normal(size=(4, 8))
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        found = neighbours.nearest(table, "true").collect()
+        assert sorted((r.query_id, r.vec_id) for r in found) == [(a, b) for a in range(4) for b in range(4) if a != b]
+
+
 def test_probes_come_in_order_of_cost():
     x = [0.1, 0.45, 0.8]
     found = neighbours.probes(x, 27)
@@ -67,6 +75,12 @@ def test_a_long_mix_of_uneven_sources_does_not_drift(spark):
         assert np.abs(placed - np.arange(1, 39_001) * weight).max() < 1
 
 
+def test_blocks_grow_with_the_corpus(spark):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "cast(id % 3 AS string) AS source")
+    found = mixing.mix_sources(rows, most_blocks=100).toPandas()
+    assert found["slot"].nunique() <= 102 and found["position"].is_unique and len(found) == 5000
+
+
 def test_more_sources_than_a_thousand_and_sources_without_weight(spark):
     rows = spark.range(4500).selectExpr("id AS doc_id", "cast(id % 1500 AS string) AS source")
     found = mixing.mix_sources(rows, {"7": 2.0, "8": 1.0}, block_rows=1).toPandas().sort_values("position")
