@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.text import col_of
 
+# The stores' clocks run three hours behind UTC.
+LOCAL_UTC_OFFSET_HOURS = -3
 
 
 def utc_wallclock(c: str | Column) -> Column:
@@ -33,6 +35,11 @@ def local_wallclock(c: str | Column, utc_offset_hours: int) -> Column:
     return utc_wallclock(c) + F.make_dt_interval(F.lit(0), F.lit(utc_offset_hours), F.lit(0), F.lit(0))
 
 
+def local_date(c: str | Column, utc_offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:
+    """Calendar date in the stores' time zone of a UTC wall-clock ``timestamp_ntz``; null stays null."""
+    return F.to_date(col_of(c) + F.make_dt_interval(F.lit(0), F.lit(utc_offset_hours), F.lit(0), F.lit(0)))
+
+
 def utc_date(c: str | Column) -> Column:
     """Calendar date of a UTC wall-clock ``timestamp_ntz``; null stays null."""
     return F.to_date(col_of(c))

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.operators import catalog as cat
-from shelfprice.operators import categories
+from shelfprice.operators import categories, drivers, offers
 from shelfprice.operators import extract as ext
 from shelfprice.operators import history as hist
 from shelfprice.operators import inflation as infl
 from shelfprice.operators import panel as pnl
 from shelfprice.operators import runs
-from shelfprice.plans import refresh, reports
+from shelfprice.plans import product_table, refresh, reports
 from shelfprice.session import new_output_dir
 from shelfprice.streaming import ingest
 from shelfprice.sources import documents as docs
@@ -388,6 +388,11 @@ def append_products(spark: SparkSession, data_dir: str, table_dir: str | None =
     return ptable.read_product_table(spark, target).where(F.col("id") >= F.lit(before))
 
 
+def clean_product_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep one credible price per store, day and product; returns every row's reason for being set aside, if any."""
+    return product_table.clean_product_table(_shelf(spark, data_dir), out_dir or new_output_dir(spark, "clean-table"))
+
+
 def backfill_extraction_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill missing extraction times from the insert time and write the whole table to a new location."""
     target = out_dir or f"{new_output_dir(spark, 'backfill')}/productos"
@@ -395,6 +400,19 @@ def backfill_extraction_time(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(target).select("id", "fecha_extraccion")
 
 
+# --- comparisons between stores and dates ------------------------------------
+
+
+def cheaper_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product on the shelf now, the cheapest offer of the same product in another store."""
+    return offers.cheaper_elsewhere(cat.latest_snapshot(_shelf(spark, data_dir)))
+
+
+def price_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each move of the mean price comes from prices, and how much from the catalog."""
+    return drivers.price_change_drivers(_panel(spark, data_dir))
+
+
 # --- extraction from fetched documents --------------------------------------
 
 

@@ -178,15 +178,26 @@ HISTOGRAM_SCHEMA = "bin_no int, bin_low double, bin_high double, n long, label s
 
 def histogram_edges(lo: float, hi: float, bins: int) -> list[float]:
     """Cut edges for prices in [lo, hi]: equal bounds move apart by 0.1% (0.001 at zero), ``bins`` equal
-    steps from the bounds, and the first edge lowered by 0.1% of the range so the least price falls in bin 1."""
-    if lo == hi:
+    steps from the bounds. With different bounds the first edge is lowered by 0.1% of the range, so the least price falls in bin 1."""
+    equal = lo == hi
+    if equal:
         lo, hi = lo - (0.001 if lo == 0 else abs(lo) * 0.001), hi + (0.001 if hi == 0 else abs(hi) * 0.001)
     step = (hi - lo) / bins
     edges = [i * step + lo for i in range(bins)] + [hi]
-    edges[0] = edges[0] - (hi - lo) * 0.001
+    if not equal:
+        edges[0] = edges[0] - (hi - lo) * 0.001
     return edges
 
 
+def edge_labels(edges: list[float]) -> list[str]:
+    """Each bin's label: whole pesos of its edges, rounded first to three decimals, or more where two would coincide."""
+    digits = 3
+    while digits < 15 and len({round(e, digits) for e in edges}) < len(edges):
+        digits += 1
+    whole = [int(round(e, digits)) for e in edges]
+    return [f"${low:,}-${high}" for low, high in zip(whole[:-1], whole[1:])]
+
+
 def price_histogram(df: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width, right-closed price histogram with ``bins`` bins (the page offers 5 to 50), empty bins kept.
 
@@ -217,20 +228,16 @@ def price_histogram(df: DataFrame, bins: int = 20) -> DataFrame:
         .otherwise(guess)
     )
     counts = prices.groupBy(bin_no.alias("bin_no")).agg(F.count(F.lit(1)).alias("n"))
+    labels = edge_labels(edges)
     all_bins = spark.createDataFrame(
-        [(i + 1, edges[i], edges[i + 1]) for i in range(bins)], "bin_no int, bin_low double, bin_high double"
+        [(i + 1, edges[i], edges[i + 1], labels[i]) for i in range(bins)], "bin_no int, bin_low double, bin_high double, label string"
     )
     return all_bins.join(counts, "bin_no", "left").select(
         "bin_no",
         "bin_low",
         "bin_high",
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.concat(
-            F.lit("$"),
-            F.format_number(F.col("bin_low").cast("long"), 0),
-            F.lit("-$"),
-            F.col("bin_high").cast("long").cast("string"),
-        ).alias("label"),
+        "label",
     )
 
 
@@ -348,16 +355,17 @@ WITH {LATEST_SQL},
 v AS (SELECT precio AS x FROM latest WHERE precio IS NOT NULL),
 s0 AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
 s AS (SELECT CASE WHEN lo = hi THEN lo - CASE WHEN lo = 0 THEN 0.001 ELSE abs(lo) * 0.001 END ELSE lo END AS lo,
-             CASE WHEN lo = hi THEN hi + CASE WHEN hi = 0 THEN 0.001 ELSE abs(hi) * 0.001 END ELSE hi END AS hi
+             CASE WHEN lo = hi THEN hi + CASE WHEN hi = 0 THEN 0.001 ELSE abs(hi) * 0.001 END ELSE hi END AS hi,
+             CASE WHEN lo = hi THEN 0 ELSE 0.001 END AS drop_by
       FROM s0 WHERE lo IS NOT NULL),
-e AS (SELECT i, CASE WHEN i = 20 THEN hi WHEN i = 0 THEN lo - (hi - lo) * 0.001
+e AS (SELECT i, CASE WHEN i = 20 THEN hi WHEN i = 0 THEN lo - (hi - lo) * drop_by
                      ELSE CAST(i AS DOUBLE) * ((hi - lo) / 20.0) + lo END AS edge
       FROM s, range(0, 21) t(i)),
 b AS (SELECT CAST(a.i + 1 AS INTEGER) AS bin_no, a.edge AS bin_low, c.edge AS bin_high
       FROM e a JOIN e c ON c.i = a.i + 1)
 SELECT bin_no, bin_low, bin_high,
        (SELECT count(*) FROM v WHERE (bin_no = 1 OR v.x > bin_low) AND (bin_no = 20 OR v.x <= bin_high)) AS n,
-       '$' || format('{{:,}}', CAST(trunc(bin_low) AS BIGINT)) || '-$' || CAST(CAST(trunc(bin_high) AS BIGINT) AS VARCHAR) AS label
+       '$' || format('{{:,}}', CAST(trunc(round(bin_low, 3)) AS BIGINT)) || '-$' || CAST(CAST(trunc(round(bin_high, 3)) AS BIGINT) AS VARCHAR) AS label
 FROM b
 """
 

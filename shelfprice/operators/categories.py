@@ -8,6 +8,7 @@ number and size of the fetched trees.
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Iterator
 
@@ -19,11 +20,33 @@ from pyspark.sql import functions as F
 LEAVES_SCHEMA = "seq long, pos int, nombre string, category_id long, path string"
 
 
+_TOKEN = re.compile(r"""([\[{])|([\]}])|("(?:[^"\\]|\\.)*"|[^\s,:\[\]{}"]+)""", re.DOTALL)
+
+
+def _deep_json(body: str):
+    """A JSON value that is nested too deeply for the standard reader, which has accepted the text up to that depth."""
+    held: list[list] = [[]]
+    for opens, closes, scalar in _TOKEN.findall(body):
+        if opens:
+            held.append([])
+        elif closes:
+            items = held.pop()
+            held[-1].append(items if closes == "]" else dict(zip(items[::2], items[1::2])))
+        else:
+            held[-1].append(json.loads(scalar))
+    if len(held) != 1 or len(held[0]) != 1:
+        raise ValueError("brackets do not match")
+    return held[0][0]
+
+
 def tree_leaves(body: str | None) -> Iterator[tuple[str, int | None, str]]:
     """Name, id and path of each leaf, depth first; a body that is no JSON array has none."""
     try:
-        tree = json.loads(body or "")
-    except ValueError:
+        try:
+            tree = json.loads(body or "")
+        except RecursionError:
+            tree = _deep_json(body)
+    except (ValueError, IndexError):
         return
     waiting = [(node, "") for node in reversed(tree)] if isinstance(tree, list) else []
     while waiting:

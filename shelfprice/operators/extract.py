@@ -12,11 +12,12 @@ Responses whose status is not 200 yield nothing.
 
 from __future__ import annotations
 
-import html
+import json
 import sys
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from html.entities import name2codepoint
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -50,10 +51,14 @@ DEFAULT_PROFILE = SiteProfile()
 
 SITEMAP_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/sitemap/product-\d+\.xml(?:[?#].*)?$"
 PRICE_PATTERN = r'"Price"\s*:\s*(\d+\.?\d*)'
-SCRIPT_PATTERN = r"(?is)<script\b[^>]*>(.*?)</script\s*>"
-TITLE_PATTERN = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
+# The inside of a tag: a '>' within a quoted value doesn't end it.
+_INSIDE = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+SCRIPT_PATTERN = rf"(?is)<script\b{_INSIDE}>(.*?)</script\s*>"
+TITLE_PATTERN = rf"(?is)<title\b{_INSIDE}>(.*?)</title\s*>"
 # Read in document order, so a tag inside a comment or a script is not taken for one of the page.
-MARKUP_PATTERN = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<title\b[^>]*>.*?</title\s*>|<img\b[^>]*>"
+MARKUP_PATTERN = rf"(?is)<!--.*?-->|<script\b{_INSIDE}>.*?</script\s*>|<title\b{_INSIDE}>.*?</title\s*>|<img\b{_INSIDE}>"
+ATTRIBUTE_PATTERN = r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?"""
+ENTITY_PATTERN = r"^(#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 PRODUCT_CAP = 2000
 
 
@@ -65,17 +70,43 @@ def ok_pages(responses: DataFrame) -> DataFrame:
     return spread(responses.where((F.col("status") == 200) & F.col("url").endswith("/p")))
 
 
-def _unescape(c: Column) -> Column:
-    for entity, char in (("&quot;", '"'), ("&#39;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
-        c = F.replace(c, F.lit(entity), F.lit(char))
-    return c
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
-def _attr(tag: Column, name: str) -> Column:
-    """Value of an attribute in one tag's text ('' when absent), quotes removed and entities decoded."""
-    pattern = rf"""(?is)(?:^<\w+|\s){name}\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
-    raw = F.regexp_extract(tag, pattern, 1)
-    return _unescape(F.regexp_replace(raw, r"""^(["'])(.*)\1$""", "$2"))
+def decode_entities(text: Column) -> Column:
+    """Text with named and numeric character references decoded; anything else after a '&' stays as written."""
+    codes = F.from_json(F.lit(json.dumps(name2codepoint)), "map<string,int>")
+
+    def number(name: Column) -> Column:
+        numeral = F.when(name.rlike("^#[xX]"), F.conv(F.substr(name, F.lit(3)), 16, 10)).when(name.startswith("#"), F.substr(name, F.lit(2)))
+        return F.coalesce(numeral.try_cast("int"), F.try_element_at(codes, name))
+
+    def char(code: Column) -> Column:
+        known = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        return F.when(known, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+
+    def decoded(part: Column, i: Column) -> Column:
+        after = lambda name: F.concat(_bound(number(name), char), F.substr(part, F.length(name) + 2))
+        return F.when(i == 0, part).otherwise(F.coalesce(_bound(F.regexp_extract(part, ENTITY_PATTERN, 1), after), F.concat(F.lit("&"), part)))
+
+    joined = lambda t: F.when(t.contains("&"), F.array_join(F.transform(F.split(t, "&"), decoded), "")).otherwise(t)
+    return _bound(text, joined)
+
+
+def _attributes(tag: Column) -> Column:
+    """Names (lower case) and values of a tag's attributes, read from left to right."""
+    inside = F.regexp_replace(tag, r"^<\w+", "")
+    names = F.regexp_extract_all(inside, F.lit(ATTRIBUTE_PATTERN), 1)
+    return F.struct(F.transform(names, lambda n: F.lower(n)).alias("names"), F.regexp_extract_all(inside, F.lit(ATTRIBUTE_PATTERN), 2).alias("values"))
+
+
+def _attr(attributes: Column, name: str) -> Column:
+    """Value of the first attribute of that name ('' when absent), quotes removed and entities decoded."""
+    at = F.nullif(F.array_position(attributes.getField("names"), F.lit(name)).cast("int"), F.lit(0))
+    raw = F.coalesce(F.try_element_at(attributes.getField("values"), at), F.lit(""))
+    return decode_entities(F.regexp_replace(raw, r"""(?s)^(["'])(.*)\1$""", "$2"))
 
 
 def _elements(body: Column, tag: str) -> Column:
@@ -88,18 +119,13 @@ def scripts_of(body: Column) -> Column:
     return F.transform(_elements(body, "script"), lambda e: F.regexp_extract(e, SCRIPT_PATTERN, 1))
 
 
-@F.pandas_udf(T.StringType())
-def _decode_entities(texts: pd.Series) -> pd.Series:
-    """Texts with every named or numeric entity decoded."""
-    return texts.map(html.unescape, na_action="ignore")
-
-
 _IMG_FIELDS = {"class": "cls", "src": "src", "data-src": "data_src", "data-testid": "test_id"}
 
 
 def images_of(body: Column, attrs=("class", "src", "data-src")) -> Column:
     """The page's <img> tags as structs of the wanted attributes (cls, src, data_src, test_id), in order."""
-    return F.transform(_elements(body, "img"), lambda t: F.struct(*[_attr(t, a).alias(_IMG_FIELDS[a]) for a in attrs]))
+    tags = F.transform(_elements(body, "img"), _attributes)
+    return F.transform(tags, lambda t: F.struct(*[_attr(t, a).alias(_IMG_FIELDS[a]) for a in attrs]))
 
 
 def _first(arr: Column) -> Column:
@@ -221,19 +247,15 @@ def page_image(body: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
     from_scripts = _first(
         F.filter(F.transform(scripts_of(body), lambda s: F.regexp_extract(s, script_pattern, 1)), lambda v: v != "")
     )
-    imgs = images_of(body)
-    main = _first(F.filter(imgs, lambda i: F.array_contains(_class_tokens(i), profile.main_image_class)))
-    secondary = _first(F.filter(imgs, lambda i: i.getField("cls").contains(profile.image_class_part)))
-    second_src = _src_or_data_src(secondary)
-    vetted = F.when(
-        second_src.contains("ids/") & ~second_src.contains("footer") & ~F.lower(second_src).contains("logo"),
-        second_src,
-    )
-    chosen = F.coalesce(
-        from_scripts,
-        F.when(main.isNotNull(), _src_or_data_src(main)).otherwise(vetted),
-    )
-    return F.when(from_scripts.isNotNull(), _with_https(from_scripts)).otherwise(_with_https(chosen))
+
+    def from_tags(imgs: Column) -> Column:
+        main = _first(F.filter(imgs, lambda i: F.array_contains(_class_tokens(i), profile.main_image_class)))
+        secondary = _first(F.filter(imgs, lambda i: i.getField("cls").contains(profile.image_class_part)))
+        vetted = lambda src: F.when(src.contains("ids/") & ~src.contains("footer") & ~F.lower(src).contains("logo"), src)
+        other = _bound(_bound(secondary, _src_or_data_src), vetted)
+        return _bound(main, lambda m: F.when(m.isNotNull(), _src_or_data_src(m)).otherwise(other))
+
+    return _bound(F.coalesce(from_scripts, _bound(images_of(body), from_tags)), _with_https)
 
 
 def resolve_images(responses: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -270,7 +292,7 @@ def extract_details(responses: DataFrame, lookups: DataFrame, profile: SiteProfi
     Only rows with a non-empty name and a price > 0 are kept.
     """
     body = F.col("body")
-    title = _decode_entities(F.regexp_extract(_first(_elements(body, "title")), TITLE_PATTERN, 1))
+    title = decode_entities(F.regexp_extract(_first(_elements(body, "title")), TITLE_PATTERN, 1))
     title_name = strip_unicode(F.substring_index(strip_unicode(title), "|", 1))
     first_script = _first(
         F.filter(scripts_of(body), lambda s: s.contains('"productName"') | s.contains('"Price"'))
@@ -282,15 +304,19 @@ def extract_details(responses: DataFrame, lookups: DataFrame, profile: SiteProfi
     nombre = F.coalesce(grab(r'"productName"\s*:\s*"([^"]+)"'), title_name)
     precio = F.coalesce(grab(PRICE_PATTERN).cast("double"), F.lit(0.0))
     marca = F.coalesce(grab(r'"brand"\s*:\s*"([^"]+)"'), F.lit(""))
-    imgs = images_of(body, ("class", "src", "data-src", "data-testid"))
-    img = F.coalesce(
-        _first(F.filter(imgs, lambda i: i.getField("test_id") == profile.detail_image_test_id)),
-        _first(F.filter(imgs, lambda i: i.getField("cls").contains("image"))),
-        _first(imgs),
-    )
+
+    def image(imgs: Column) -> Column:
+        chosen = F.coalesce(
+            _first(F.filter(imgs, lambda i: i.getField("test_id") == profile.detail_image_test_id)),
+            _first(F.filter(imgs, lambda i: i.getField("cls").contains("image"))),
+            _first(imgs),
+        )
+        return _bound(chosen, _src_or_data_src)
+
+    imagen = _bound(images_of(body, ("class", "src", "data-src", "data-testid")), image)
     pages = ok_pages(responses).select(
         "seq", "run_id", "url", nombre.alias("nombre"), precio.alias("precio"), marca.alias("marca"),
-        _src_or_data_src(img).alias("imagen"),
+        imagen.alias("imagen"),
     )
     kept = pages.where(F.col("nombre").isNotNull() & (F.col("nombre") != "") & (F.col("precio") > 0))
     cats = enrich_category(responses, lookups).select("seq", "categoria")

@@ -129,9 +129,8 @@ def dedup_snapshot(shelf_rows: DataFrame) -> DataFrame:
 def load_panel(shelf_rows: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
     """All price observations in one schema, from the product table or else the snapshot files.
 
-    ``snapshot_rows`` is the output of ``read_snapshot_files``. The choice is
-    made inside the plan: the file rows are kept only when the table has no row,
-    tested with a one-row existence flag, so nothing is collected.
+    ``snapshot_rows`` is the output of ``read_snapshot_files``. The table is asked
+    for one row first, so no file is parsed while it has any.
     """
     table = shelf_rows.select(
         F.col("id").alias("seq"),
@@ -148,6 +147,8 @@ def load_panel(shelf_rows: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
         "url",
         F.col("fecha_extraccion").alias("extracted_at"),
     )
+    if not shelf_rows.isEmpty():
+        return table
     # Unique sequence for file rows: the file's place among all file paths (a
     # small per-file aggregate) times a per-file bound, plus the record position.
     file_no = snapshot_rows.select("path").distinct().select(
@@ -168,8 +169,7 @@ def load_panel(shelf_rows: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
         "url",
         utc_wallclock("fecha_extraccion").alias("extracted_at"),
     )
-    table_is_empty = ~shelf_rows.select(F.lit(1).alias("_row")).exists()
-    return table.unionByName(files.where(table_is_empty))
+    return table.unionByName(files)
 
 
 # The same results stated in SQL (DuckDB dialect) over the stored tables; the tests compare the two.

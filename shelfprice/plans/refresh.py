@@ -95,9 +95,11 @@ def dedup_by_name(observations: DataFrame) -> DataFrame:
     return first.select("run_id", "nombre", "o.*")
 
 
-def run_snapshots(responses: DataFrame, profile: ext.SiteProfile = ext.DEFAULT_PROFILE) -> DataFrame:
+def run_snapshots(
+    responses: DataFrame, profile: ext.SiteProfile = ext.DEFAULT_PROFILE, cap: int | None = ext.PRODUCT_CAP
+) -> DataFrame:
     """Deduplicated snapshot rows of every run, with its store and store-day."""
-    rows = dedup_by_name(run_observations(responses, profile))
+    rows = dedup_by_name(run_observations(responses, profile, cap))
     info = run_info(responses).select("run_id", "tienda", "snapshot_date", "first_fetch")
     return rows.join(info, "run_id")
 
@@ -123,7 +125,8 @@ def refresh_products(
     return rows.select(*SNAPSHOT_COLUMNS, "fetched_at", "seq")
 
 
-def _table_rows(snapshot: DataFrame) -> DataFrame:
+def table_rows(snapshot: DataFrame, *more: str) -> DataFrame:
+    """Snapshot rows in the layout of the product table, with their date and the columns ``more``."""
     return snapshot.select(
         "product_id",
         "nombre",
@@ -142,6 +145,7 @@ def _table_rows(snapshot: DataFrame) -> DataFrame:
         utc_wallclock("fetched_at").alias("fecha_extraccion"),
         "url",
         "snapshot_date",
+        *more,
     )
 
 
@@ -161,7 +165,7 @@ def publish_store_day(snapshot: DataFrame, targets: RefreshTargets, store: str,
         .parquet(targets.snapshots)
     )
     written = read_snapshot_partition(spark, targets.snapshots, store, day)
-    ptable.replace_store_day(_table_rows(written), targets.products, store, day)
+    ptable.replace_store_day(table_rows(written), targets.products, store, day)
     return written
 
 
@@ -355,7 +359,7 @@ def run_all_refreshes(responses: DataFrame, targets: RefreshTargets,
         .parquet(targets.snapshots)
     )
     written = spark.read.schema(rows.schema).parquet(targets.snapshots).join(winners, ["tienda", "snapshot_date", "run_id"], "left_semi")
-    ptable.replace_store_days(_table_rows(written), targets.products)
+    ptable.replace_store_days(table_rows(written), targets.products)
     seconds = (F.unix_micros("last_fetch") - F.unix_micros("first_fetch")).cast("double") / F.lit(1e6)
     facts = run_info(responses).join(counts, "run_id", "left")
     local_end = local_wallclock("last_fetch", LOCAL_UTC_OFFSET_HOURS)

@@ -8,7 +8,9 @@ date filters prune partitions instead of scanning the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,20 +46,25 @@ def backfill_extracted_at(shelf_rows: DataFrame) -> DataFrame:
     return shelf_rows.withColumn("fecha_extraccion", filled)
 
 
-def write_table(rows: DataFrame, path: str) -> None:
+def write_table(rows: DataFrame, path: str, day: Column | None = None) -> None:
     """Write product-table rows as a new partitioned table at ``path`` (which must not exist yet).
 
     Rows are clustered by (store, date) first, so a store-day becomes a few files;
-    Spark splits large store-days over several tasks.
+    Spark splits large store-days over several tasks. ``day`` is a row's date, by default its UTC date.
     """
-    keyed = rows.select(*TABLE_COLUMNS).withColumn("snapshot_date", utc_date("fecha_extraccion"))
+    keyed = rows.select(*TABLE_COLUMNS).withColumn("snapshot_date", utc_date("fecha_extraccion") if day is None else day)
     keyed.hint("rebalance", *PARTITION_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
-def read_product_table(spark: SparkSession, path: str) -> DataFrame:
-    """The product table at ``path`` in its column order; partition values keep their declared types."""
-    schema = T.StructType(EMPTY_TABLE_SCHEMA.fields + [T.StructField("snapshot_date", T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*TABLE_COLUMNS)
+def read_product_table(spark: SparkSession, path: str, more: Sequence[str] = ()) -> DataFrame:
+    """The product table at ``path`` in its column order; partition values keep their declared types.
+
+    ``more`` names further columns to return: ``snapshot_date``, and ``run_id``, the
+    refresh run that a row comes from (null for rows from elsewhere).
+    """
+    added = [T.StructField("run_id", T.LongType()), T.StructField("snapshot_date", T.DateType())]
+    schema = T.StructType(EMPTY_TABLE_SCHEMA.fields + added)
+    return spark.read.schema(schema).parquet(path).select(*TABLE_COLUMNS, *more)
 
 
 ID_MARKER = "_next_id"
@@ -130,10 +137,10 @@ def replace_store_day(rows: DataFrame, path: str, store: str, day) -> None:
     )
 
 
-def replace_store_days(rows: DataFrame, path: str) -> None:
-    """Replace every (store, day) partition present in ``rows`` (which carry ``snapshot_date``) at once."""
+def replace_store_days(rows: DataFrame, path: str, more: Sequence[str] = ()) -> None:
+    """Replace every (store, day) partition present in ``rows`` (which carry ``snapshot_date``) at once; ``more`` names further columns to store."""
     spark = rows.sparkSession
-    new = _with_ids(spark, rows, path).select(*TABLE_COLUMNS, "snapshot_date")
+    new = _with_ids(spark, rows, path).select(*TABLE_COLUMNS, *more, "snapshot_date")
     (
         new.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")

@@ -55,13 +55,14 @@ def test_made_up_tree(spark):
 
 
 def test_deep_tree(spark):
-    # made-up tree of 500 levels
-    node = {"id": 500, "name": "leaf"}
-    for k in range(499, 0, -1):
-        node = {"id": k, "name": str(k), "children": [node]}
-    trees = spark.createDataFrame([(1, 200, json.dumps([node]))], "seq long, status int, body string")
-    [leaf] = cats.flatten_categories(trees).collect()
-    assert (leaf.pos, leaf.category_id, leaf.path) == (1, 500, "/".join([*map(str, range(1, 500)), "leaf"]))
+    # made-up trees of 500 and 20,000 levels
+    bodies = []
+    for depth in (500, 20_000):
+        above = "".join(f'{{"id": {k}, "name": "{k}", "children": [' for k in range(1, depth))
+        bodies.append((depth, 200, f'[{above}{{"id": {depth}, "name": "le\\"af"}}{"]}" * (depth - 1)}]'))
+    trees = spark.createDataFrame(bodies, "seq long, status int, body string")
+    for leaf in cats.flatten_categories(trees).collect():
+        assert (leaf.pos, leaf.category_id, leaf.path) == (1, leaf.seq, "/".join([*map(str, range(1, leaf.seq)), 'le"af']))
 
 
 def test_flatten_matches_sql(spark, sf001):

@@ -23,6 +23,14 @@ def test_equal_prices_histogram(spark):
     df = spark.createDataFrame([(i, 1000.0) for i in range(4)], "id long, precio double")
     hist = cat.price_histogram(df, 5).collect()
     assert sum(r.n for r in hist) == 4 and len(hist) == 5
+    assert [round(r.bin_low, 6) for r in hist] + [round(hist[-1].bin_high, 6)] == [999, 999.4, 999.8, 1000.2, 1000.6, 1001]
+
+
+def test_histogram_labels_use_rounded_edges(spark):
+    # made-up prices 0 to 164: the edge at 123 is a little less as a binary number
+    df = spark.createDataFrame([(i, float(i)) for i in range(165)], "id long, precio double")
+    labels = [r.label for r in cat.price_histogram(df).orderBy("bin_no").collect()]
+    assert labels[14] == "$114-$123" and labels[15].startswith("$123-")
 
 
 def test_change_histogram_counts(spark, odd_dir):

@@ -7,8 +7,8 @@ import pytest
 from shelfprice import jobs
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
-# Jobs whose plans may run Python: the listing-card walker and exact-path document writers.
-PYTHON_ALLOWED = {"extract_listings", "parse_price_text"}
+# Jobs whose plans may run Python: the walkers of listing cards and of category trees, which nest to any depth.
+PYTHON_ALLOWED = {"extract_listings", "parse_price_text", "flatten_categories"}
 
 PLAN_JOBS = [
     "price_index", "store_price_index", "category_price_index", "store_price_gap", "store_coverage",
