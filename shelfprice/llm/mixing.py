@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.numbering import number_rows
+from shelfprice.llm.numbering import CELLS, number_rows
 
 
 MOST_BLOCKS = 1 << 20
@@ -87,7 +87,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
             parts.append(pa.table({"_of": pa.array(sources, pa.string()), **{c: pa.array(memoryview(v), pa.int64()) for c, v in columns.items()}}))
     # One row per block of documents.
     table = docs.sparkSession.createDataFrame(pa.concat_tables(parts))
-    numbered = number_rows(docs, "_source", F.xxhash64("doc_id"), "_index")
+    # With so few sources both lookup tables have about a million rows at most, so the documents needn't move to meet them.
+    few = len(sizes) * CELLS <= MOST_BLOCKS
+    table = F.broadcast(table) if few and most_blocks <= MOST_BLOCKS else table
+    numbered = number_rows(docs, "_source", F.xxhash64("doc_id"), "_index", few_groups=few)
     block = F.expr(f"_index div {block_rows}")
     return (
         numbered.withColumn("_block", block)
