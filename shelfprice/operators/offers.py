@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.text import col_of
+from shelfprice.session import materialize
 
 SIMILARITY = 80
 
@@ -33,6 +34,7 @@ def similar_names(names: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     name = F.col("name")
     numbers = F.array_join(F.array_sort(F.array_distinct(F.regexp_extract_all(name, F.lit(r"(?<![^ ])[0-9]+(?![^ ])"), 0))), " ")
     sets = names.select("name").distinct().select("name", numbers.alias("numbers"), _substrings(name).alias("parts"))
+    sets = materialize(sets, "name-parts")
     each = sets.select("name", "numbers", F.size("parts").alias("n"), F.explode("parts").alias("part"))
     # How often a substring occurs among names with the same numbers, as only those are compared.
     common = each.groupBy("numbers", "part").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
@@ -40,12 +42,16 @@ def similar_names(names: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     # Substrings of one name only can't be shared. They come first in the order and use up its places.
     ranked = shared.groupBy("name", "numbers", "n").agg(F.array_sort(F.collect_list(F.struct("uses", "part"))).alias("parts"))
     places = F.col("n") - F.ceil(F.col("n") * similarity / 100) + 1 - (F.col("n") - F.size("parts"))
-    rare = ranked.where(places > 0).select("name", "numbers", F.explode(F.slice("parts", 1, places.cast("int"))).alias("p"))
-    rare = rare.select("name", "numbers", "p.part")
-    met = rare.join(rare.withColumnRenamed("name", "other"), ["numbers", "part"]).where("name < other").select("name", "other").distinct()
+    rare = ranked.where(places > 0).select("name", "numbers", "n", F.explode(F.slice("parts", 1, places.cast("int"))).alias("p"))
+    rare = materialize(rare.select("name", "numbers", "n", "p.part"), "rare-parts")
+    others = rare.select("numbers", "part", F.col("name").alias("other"), F.col("n").alias("m"))
+    # Sets whose sizes differ by more than a fifth can't match.
+    near = (F.col("name") < F.col("other")) & (100 * F.least("n", "m") >= similarity * F.greatest("n", "m"))
+    met = rare.join(others, ["numbers", "part"]).where(near).select("name", "other").distinct()
     a, b = _substrings(F.col("name")), _substrings(F.col("other"))
     both = met.select("name", "other", F.size(F.array_intersect(a, b)).alias("both"), (F.size(a) + F.size(b)).alias("sum"))
     matching = both.where(100 * F.col("both") >= similarity * (F.col("sum") - F.col("both"))).select("name", "other")
+    matching = materialize(matching, "similar-names")
     return matching.union(matching.select("other", "name"))
 
 
@@ -57,6 +63,7 @@ def cheaper_elsewhere(catalog: DataFrame) -> DataFrame:
     """
     rows = catalog.where(F.col("tienda").isNotNull() & (F.col("precio") > 0))
     rows = rows.select("id", "tienda", product_name("nombre").alias("name"), F.col("precio").cast("double").alias("precio")).where("name <> ''")
+    rows = materialize(rows, "products-on-shelf")
     offers = rows.groupBy("name", "tienda").agg(F.min(F.struct("precio", "id")).alias("o"))
     offers = offers.select("name", F.struct("o.precio", "o.id", "tienda", "name").alias("offer"))
     other = similar_names(rows).join(offers.withColumnRenamed("name", "other"), "other").select("name", "offer")
