@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.operators import catalog as cat
-from shelfprice.operators import categories, drivers, offers
+from shelfprice.operators import categories, cleaning, drivers, monthly, offers, percentiles, price_paths, spells
 from shelfprice.operators import extract as ext
 from shelfprice.operators import history as hist
 from shelfprice.operators import inflation as infl
@@ -393,6 +393,35 @@ def clean_product_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return product_table.clean_product_table(_shelf(spark, data_dir), out_dir or new_output_dir(spark, "clean-table"))
 
 
+def price_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each product's periods of unchanged price as a price history table and read it back."""
+    target = out_dir or new_output_dir(spark, "price-history")
+    periods = price_paths.price_periods(cleaning.kept_prices(_shelf(spark, data_dir)))
+    periods.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price cut, what it is worth against the 30 days before, and when the old price returned."""
+    return price_paths.price_cuts(cleaning.kept_prices(_shelf(spark, data_dir)))
+
+
+def shelf_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken spells of each product on each store's shelf."""
+    return spells.shelf_spells(_shelf(spark, data_dir))
+
+
+def monthly_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index of like-for-like products."""
+    return monthly.monthly_inflation(cleaning.kept_prices(_shelf(spark, data_dir)))
+
+
+def price_percentiles(spark: SparkSession, data_dir: str, first_date=None, last_date=None, summary_dir: str | None = None) -> DataFrame:
+    """Low, typical and high price per category in a period, from daily summaries kept in ``summary_dir``."""
+    summaries = percentiles.add_summaries(spark, _shelf(spark, data_dir), summary_dir or new_output_dir(spark, "price-summaries"))
+    return percentiles.price_percentiles(summaries, first_date, last_date)
+
+
 def backfill_extraction_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill missing extraction times from the insert time and write the whole table to a new location."""
     target = out_dir or f"{new_output_dir(spark, 'backfill')}/productos"

@@ -66,3 +66,10 @@ SELECT r.id, CASE WHEN r.tienda IS NULL OR r.d IS NULL THEN 'unplaced'
                   WHEN r.cents >= 10 * m OR 10 * r.cents <= m THEN 'outlier' END AS reason
 FROM r LEFT JOIN judged USING (id)
 """
+
+KEPT_PRICES_SQL = f"""
+WITH screened AS ({CLEAN_PRODUCT_TABLE_SQL})
+SELECT id, tienda, CAST(fecha_extraccion - INTERVAL 3 HOUR AS DATE) AS local_date, CAST(precio AS DOUBLE) AS precio,
+       regexp_replace(lower(nombre), '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g') AS name_key
+FROM shelf_rows JOIN screened USING (id) WHERE reason IS NULL
+"""
