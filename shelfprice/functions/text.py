@@ -40,6 +40,11 @@ def name_key(c: str | Column) -> Column:
     return strip_unicode(F.lower(col_of(c)))
 
 
+def plain_words(c: str | Column) -> Column:
+    """A text's letters and digits in lower case, everything between them as single spaces."""
+    return F.trim(F.regexp_replace(F.lower(col_of(c)), r"[^\p{L}\p{Nd}]+", " "))
+
+
 def pct(a: str | Column, b: str | Column) -> Column:
     """Percent change from ``a`` to ``b``: ((b - a) / a) * 100; null when ``a`` is 0 or null."""
     a, b = col_of(a), col_of(b)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.operators import catalog as cat
-from shelfprice.operators import categories, cleaning, drivers, monthly, offers, percentiles, price_paths, spells
+from shelfprice.operators import categories, cleaning, drivers, identity, monthly, offers, percentiles, price_paths, spells
 from shelfprice.operators import extract as ext
 from shelfprice.operators import history as hist
 from shelfprice.operators import inflation as infl
@@ -422,6 +422,13 @@ def price_percentiles(spark: SparkSession, data_dir: str, first_date=None, last_
     return percentiles.price_percentiles(summaries, first_date, last_date)
 
 
+def stable_product_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the product table with a key that tells products apart; returns every row's id and key."""
+    target = f"{out_dir or new_output_dir(spark, 'keyed-table')}/productos"
+    identity.with_product_key(_shelf(spark, data_dir)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).select("id", "product_key")
+
+
 def backfill_extraction_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill missing extraction times from the insert time and write the whole table to a new location."""
     target = out_dir or f"{new_output_dir(spark, 'backfill')}/productos"

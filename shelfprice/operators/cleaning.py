@@ -7,7 +7,7 @@ and product and gives every other row the reason why it is set aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions.dates import local_date
@@ -16,39 +16,50 @@ from shelfprice.functions.text import WHITESPACE_CLASS, name_key
 OUTLIER_FACTOR = 10
 
 
+PRODUCT_DAY = ["tienda", "local_date", "name_key"]
+
+
+def _placed_rows(shelf_rows: DataFrame) -> DataFrame:
+    return shelf_rows.select(
+        "id", "tienda", local_date("fecha_extraccion").alias("local_date"), name_key("nombre").alias("name_key"), "precio",
+        # Whole cents: ten times a median compares exactly.
+        (F.col("precio") * 100).cast("long").alias("cents"),
+    )
+
+
+def _judged_prices(rows: DataFrame, factor: int) -> DataFrame:
+    """The latest price of each store, day and product, and whether it is ``far`` from the product's median.
+
+    Repeats are settled by a combinable maximum first. After that a product has at most one
+    price a day in a store, so the window never sees more rows than there are days.
+    """
+    priced = rows.where("tienda is not null and local_date is not null and cents > 0")
+    latest = priced.groupBy(*PRODUCT_DAY).agg(F.max(F.struct("id", "cents", "precio")).alias("last")).select(*PRODUCT_DAY, "last.*")
+    latest = latest.withColumn("median", F.median("cents").over(Window.partitionBy("tienda", "name_key")))
+    far = (F.col("cents") >= factor * F.col("median")) | (factor * F.col("cents") <= F.col("median"))
+    return latest.select("id", *PRODUCT_DAY, "precio", far.alias("far"))
+
+
 def screen_rows(shelf_rows: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """Every row's ``id`` with its ``reason`` (null: kept), ``tienda``, ``local_date`` and ``name_key``.
 
     The first that applies: ``unplaced`` (no store or time), ``no_price`` (null, 0 or less),
     ``repeat`` (the same store, day and product has a row with a greater id) and
     ``outlier`` (``factor`` times the product's median in that store or more, or that part of it or less).
-
-    Repeats are settled by a combinable maximum first. After that a product has at most one
-    price a day in a store, so the exact median never sees more rows than there are days.
     """
-    rows = shelf_rows.select(
-        "id", "tienda", local_date("fecha_extraccion").alias("local_date"), name_key("nombre").alias("name_key"),
-        # Whole cents: ten times a median compares exactly.
-        (F.col("precio") * 100).cast("long").alias("cents"),
-    )
+    rows = _placed_rows(shelf_rows)
     unplaced = F.col("tienda").isNull() | F.col("local_date").isNull()
     priced = F.coalesce(F.col("cents") > 0, F.lit(False))
-    day = ["tienda", "local_date", "name_key"]
-    latest = rows.where(~unplaced & priced).groupBy(*day).agg(F.max(F.struct("id", "cents")).alias("last"))
-    latest = latest.select("tienda", "name_key", "last.id", "last.cents")
-    medians = latest.groupBy("tienda", "name_key").agg(F.median("cents").alias("median"))
-    far = (F.col("cents") >= factor * F.col("median")) | (factor * F.col("cents") <= F.col("median"))
-    judged = latest.join(medians, ["tienda", "name_key"]).select("id", far.alias("far"))
     reason = (
         F.when(unplaced, "unplaced").when(~priced, "no_price").when(F.col("far").isNull(), "repeat").when(F.col("far"), "outlier")
     )
-    return rows.join(judged, "id", "left").select("id", reason.alias("reason"), *day)
+    judged = _judged_prices(rows, factor).select("id", "far")
+    return rows.join(judged, "id", "left").select("id", reason.alias("reason"), *PRODUCT_DAY)
 
 
-def kept_prices(shelf_rows: DataFrame) -> DataFrame:
+def kept_prices(shelf_rows: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """The rows that screening keeps: ``id``, ``tienda``, ``local_date``, ``name_key`` and ``precio``."""
-    kept = screen_rows(shelf_rows).where("reason is null").drop("reason")
-    return kept.join(shelf_rows.select("id", "precio"), "id")
+    return _judged_prices(_placed_rows(shelf_rows), factor).where("not far").drop("far")
 
 
 # The same screening stated in SQL (DuckDB dialect) over the stored table; the tests compare the two.

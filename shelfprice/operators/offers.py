@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.functions.text import col_of
+from shelfprice.functions.text import plain_words
 from shelfprice.session import materialize
 
 SIMILARITY = 80
@@ -19,8 +19,7 @@ SIMILARITY = 80
 
 def product_name(c: str | Column) -> Column:
     """A name's words in lower case with single spaces, without the SKU that some stores append."""
-    words = F.trim(F.regexp_replace(F.lower(col_of(c)), r"[^\p{L}\p{Nd}]+", " "))
-    return F.regexp_replace(words, r"(^| )[0-9]{5,}$", "")
+    return F.regexp_replace(plain_words(c), r"(^| )[0-9]{5,}$", "")
 
 
 def _substrings(name: Column, size: int = 3) -> Column:

@@ -21,6 +21,7 @@ PLAN_JOBS = [
     "sitemap_urls", "product_frontier", "names_from_urls", "product_keys", "extract_offers", "resolve_images",
     "enrich_category", "extract_details", "extract_listings", "parse_price_text", "flatten_categories",
     "read_snapshot_files", "conform_products", "merge_catalog", "load_panel", "run_kpis", "run_counts",
+    "price_cuts", "shelf_spells",
 ]
 
 AGGREGATES = ("HashAggregate", "SortAggregate", "ObjectHashAggregate", "TakeOrderedAndProject", "GlobalLimit",
