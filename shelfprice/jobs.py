@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.operators import catalog as cat
-from shelfprice.operators import categories, cleaning, drivers, identity, monthly, offers, percentiles, price_paths, spells
+from shelfprice.operators import categories, cleaning, drivers, fill, identity, monthly, offers, percentiles, price_paths, spells
 from shelfprice.operators import extract as ext
 from shelfprice.operators import history as hist
 from shelfprice.operators import inflation as infl
@@ -22,7 +22,7 @@ from shelfprice.operators import panel as pnl
 from shelfprice.operators import runs
 from shelfprice.plans import product_table, refresh, reports
 from shelfprice.session import new_output_dir
-from shelfprice.streaming import ingest
+from shelfprice.streaming import alerts, ingest
 from shelfprice.sources import documents as docs
 from shelfprice.sources import product_table as ptable
 from shelfprice.sources import run_log as run_log_io
@@ -429,6 +429,13 @@ def stable_product_ids(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(target).select("id", "product_key")
 
 
+def fill_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the product table with blank categories filled from product names; returns the rows that had a blank."""
+    target = f"{out_dir or new_output_dir(spark, 'filled-table')}/productos"
+    fill.fill_categories(_shelf(spark, data_dir)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).where("category_filled").select("id", "categoria", "subcategoria")
+
+
 def backfill_extraction_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill missing extraction times from the insert time and write the whole table to a new location."""
     target = out_dir or f"{new_output_dir(spark, 'backfill')}/productos"
@@ -578,6 +585,14 @@ def stream_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = N
     return ingest.run_to_completion(spark, data_dir, state, glob="responses.parquet")
 
 
+def price_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the stored responses through the price watch and return every alert: price drops and prices long unconfirmed."""
+    state = state_dir or new_output_dir(spark, "alerts")
+    query = alerts.start(ingest.read_responses(spark, data_dir, "responses.parquet"), state)
+    query.awaitTermination()
+    return alerts.read_alerts(spark, state)
+
+
 # --- page reports --------------------------------------------------------------
 
 
