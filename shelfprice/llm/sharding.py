@@ -1,8 +1,8 @@
 """Deal documents into shards of nearly equal bytes by a histogram sort.
 
 Documents are ordered by a 64-bit key: the checksum of the text, then a hash of
-the document id. Equal texts are therefore neighbours, and a group of copies
-larger than a shard can still be cut. The boundaries between shards come from
+the document id. Equal texts are therefore neighbours. They stay together
+unless they fill a good part of a shard; such a group can be cut anywhere. The boundaries between shards come from
 counting exact bytes below candidate keys over all partitions. Each round looks
 only inside the key ranges that still hold a boundary and divides them 4,096
 times finer, until every boundary is within tolerance. Then rows move once.
@@ -18,13 +18,15 @@ from shelfprice.session import materialize
 
 STEP_BITS = 12
 KEY_BITS = 64
+TEXT_BITS = 32  # the leading bits of a key, which equal texts share
 
 
-def find_splitters(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
+def find_splitters(rows: DataFrame, shards: int, tolerance: float, whole: float = 0.1) -> list[int]:
     """Keys at which the shards after the first begin, for ``rows`` of (``_key``, ``size``).
 
     A boundary counts as met when the bytes below it miss their target by at most
-    ``tolerance`` of a shard, or when its range holds a single key.
+    ``tolerance`` of a shard, or when its range holds a single key. It goes beside a
+    group of equal texts, not into it, if the group fills at most the part ``whole`` of a shard.
     """
     open_: dict[int, list[int]] = {}  # range of keys (its leading bits) -> the targets in it
     below: dict[int, int] = {}  # bytes below the range
@@ -32,15 +34,16 @@ def find_splitters(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
     bits, total = 0, 0
     while bits < KEY_BITS and (open_ or not bits):
         inside = rows.where(F.shiftright("_key", KEY_BITS - bits).isin(list(open_))) if bits else rows
-        bits = min(KEY_BITS, bits + STEP_BITS)
+        before, bits = bits, min(TEXT_BITS if bits < TEXT_BITS else KEY_BITS, bits + STEP_BITS)
         cells = inside.groupBy(F.shiftright("_key", KEY_BITS - bits).alias("cell")).agg(F.sum("size").alias("n")).orderBy("cell").collect()
         if not total:
             total = sum(c.n for c in cells)
             open_, below = {0: [total * s // shards for s in range(1, shards)]}, {0: 0}
             parent = dict.fromkeys((c.cell for c in cells), 0)
         else:
-            parent = {c.cell: c.cell >> (STEP_BITS if bits % STEP_BITS == 0 else bits % STEP_BITS) for c in cells}
+            parent = {c.cell: c.cell >> (bits - before) for c in cells}
         slack = tolerance * total / shards
+        kept_whole = whole * total / shards if bits == TEXT_BITS else 0
         next_open: dict[int, list[int]] = {}
         next_below: dict[int, int] = {}
         at: dict[int, int] = dict(below)
@@ -51,7 +54,7 @@ def find_splitters(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
                 if not low <= target < high:
                     continue
                 nearest = c.cell if target - low <= high - target else c.cell + 1
-                if min(target - low, high - target) <= slack or bits == KEY_BITS:
+                if min(target - low, high - target) <= slack or c.n <= kept_whole or bits == KEY_BITS:
                     splitters.append(nearest << (KEY_BITS - bits))
                 else:
                     next_open.setdefault(c.cell, []).append(target)

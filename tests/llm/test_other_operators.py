@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from shelfprice.llm import mixing, neighbours, revisits, url_filter
+from shelfprice.llm import mixing, neighbours, revisits, sharding, url_filter
 from shelfprice.llm.components import connected_components
 
 
@@ -127,3 +127,17 @@ def test_revisits(spark):
     }
     assert [tuple(h) for h in found[11].headers] == [("Content-Length", "9"), ("etag", 'W/"1"'), ("date", "new")]
     assert revisits.resolve_revisits(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_shards_are_even_and_cut_only_large_groups_of_copies(spark):
+    # 20,000 texts in pairs of copies, and one text that holds a third of all rows.
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'common text', concat('text ', id div 6, ' ', id % 3)) AS text")
+    found = sharding.shard_by_bytes(rows.union(spark.createDataFrame([(-1, None), (-2, "")], rows.schema)), shards=40).toPandas()
+    assert len(found) == 30_002 and found["doc_id"].is_unique
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(sizes) == 40 and (sizes / sizes.mean()).between(0.98, 1.02).all()
+    spread = found.groupby("text_crc32")["shard"].nunique()
+    assert (spread > 1).sum() == 1
+    for _, slots in found.groupby("shard")["slot"]:
+        assert sorted(slots) == list(range(len(slots)))
+    assert sharding.shard_by_bytes(rows.limit(0)).count() == 0
