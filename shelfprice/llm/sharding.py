@@ -1,11 +1,12 @@
 """Deal documents into shards of nearly equal bytes by a histogram sort.
 
 Documents are ordered by a 64-bit key: the checksum of the text, then a hash of
-the document id. Equal texts are therefore neighbours. They stay together
-unless they fill a good part of a shard; such a group can be cut anywhere. The boundaries between shards come from
-counting exact bytes below candidate keys over all partitions. Each round looks
-only inside the key ranges that still hold a boundary and divides them 4,096
-times finer, until every boundary is within tolerance. Then rows move once.
+the document id. Equal texts are therefore neighbours. They stay together unless
+they fill a good part of a shard; such a group can be cut anywhere. The
+boundaries between shards come from counting exact bytes below candidate keys
+over all partitions. Each round looks only inside the key ranges that still hold
+a boundary and divides them 4,096 times finer, until every boundary is within
+tolerance. Then rows move once.
 """
 
 from __future__ import annotations
