@@ -70,8 +70,9 @@ def clean_product_table(shelf_rows: DataFrame, out_dir: str) -> DataFrame:
 
     Returns every row's ``id`` and ``reason`` (null: kept).
     """
-    reasons = materialize(screen_rows(shelf_rows).select("id", "reason"), "screened-rows")
-    judged = shelf_rows.join(reasons, "id")
+    judged = screen_rows(shelf_rows)
     judged.where("reason is null").drop("reason").write.mode("errorifexists").parquet(f"{out_dir}/productos")
     judged.where("reason is not null").write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return reasons
+    spark = shelf_rows.sparkSession
+    kept = spark.read.parquet(f"{out_dir}/productos").select("id", F.lit(None).cast("string").alias("reason"))
+    return kept.union(spark.read.parquet(f"{out_dir}/quarantine").select("id", "reason"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfprice import jobs
+from shelfprice.operators.cleaning import screen_rows
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
 # Jobs whose plans may run Python: the walkers of listing cards and of category trees, which nest to any depth.
@@ -81,3 +82,8 @@ def test_detector_flags_a_window_over_raw_rows(spark, sf0001):
     from pyspark.sql import functions as F
     raw = spark.read.parquet(f"{sf0001}/shelf_rows.parquet").select(F.row_number().over(Window.orderBy("id")).alias("r"))
     assert _unpartitioned_windows_over_raw_rows(_tree(raw))
+
+
+def test_screening_leaves_whole_rows_in_place(spark, sf001):
+    tree = _tree(screen_rows(spark.read.parquet(f"{sf001}/shelf_rows.parquet")))
+    assert "BroadcastHashJoin" in tree and "hashpartitioning" not in tree, tree
