@@ -58,11 +58,15 @@ def price_cuts(kept: DataFrame, low_days: int = LOW_DAYS) -> DataFrame:
     saving against it: 0 or less if the product was as cheap lately. ``restored_on`` is the
     first later date with at least the price from before the cut.
     """
-    product = Window.partitionBy(*PRODUCT)
+    in_order = Window.partitionBy(*PRODUCT).orderBy("local_date")
+    # Both windows read the rows in one order, so they are sorted once.
+    low = F.expr(
+        f"min(cast(precio as double)) over (partition by {', '.join(PRODUCT)} order by local_date range between {low_days} preceding and 1 preceding)"
+    )
     rows = kept.select(
         *PRODUCT, "local_date", F.col("precio").cast("double").alias("price"),
-        F.lag(F.col("precio").cast("double")).over(product.orderBy("local_date")).alias("prev_price"),
-        F.min(F.col("precio").cast("double")).over(product.orderBy(F.unix_date("local_date")).rangeBetween(-low_days, -1)).alias("low_30d"),
+        F.lag(F.col("precio").cast("double")).over(in_order).alias("prev_price"),
+        low.alias("low_30d"),
     )
     # Prices return only where they change, so a product's changes are all that a cut has to look through.
     changes = rows.where("prev_price is null or price != prev_price")

@@ -87,3 +87,8 @@ def test_detector_flags_a_window_over_raw_rows(spark, sf0001):
 def test_screening_leaves_whole_rows_in_place(spark, sf001):
     tree = _tree(screen_rows(spark.read.parquet(f"{sf001}/shelf_rows.parquet")))
     assert "BroadcastHashJoin" in tree and "hashpartitioning" not in tree, tree
+
+
+def test_cuts_sort_each_product_once(spark, sf0001):
+    tree = _tree(jobs.price_cuts(spark, sf0001))
+    assert len(re.findall(r"\bSort \[tienda", tree)) == 1, tree
