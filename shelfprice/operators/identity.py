@@ -32,6 +32,8 @@ def with_product_key(shelf_rows: DataFrame) -> DataFrame:
     spelled = spelled.where("_sku = _other").drop("_other")
 
     name = plain_words("nombre")
-    joined = shelf_rows.join(spelled, name == F.col("_spelled"), "left")
-    key = F.coalesce(url_sku, _filled(F.regexp_extract(name, r"(?:^| )([0-9]{5,})$", 1)), F.col("_sku"), _filled(name))
-    return joined.withColumn("product_key", key).drop("_spelled", "_sku")
+    stated = shelf_rows.withColumn("product_key", F.coalesce(url_sku, _filled(F.regexp_extract(name, r"(?:^| )([0-9]{5,})$", 1))))
+    # Only rows that state no number themselves have to meet the names that URLs spell.
+    silent = stated.where("product_key is null").join(spelled, name == F.col("_spelled"), "left")
+    silent = silent.withColumn("product_key", F.coalesce("_sku", _filled(name))).drop("_spelled", "_sku")
+    return stated.where("product_key is not null").union(silent)

@@ -6,6 +6,7 @@ import pytest
 
 from shelfprice import jobs
 from shelfprice.operators.cleaning import screen_rows
+from shelfprice.operators.identity import with_product_key
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
 # Jobs whose plans may run Python: the walkers of listing cards and of category trees, which nest to any depth.
@@ -92,3 +93,8 @@ def test_screening_leaves_whole_rows_in_place(spark, sf001):
 def test_cuts_sort_each_product_once(spark, sf0001):
     tree = _tree(jobs.price_cuts(spark, sf0001))
     assert len(re.findall(r"\bSort \[tienda", tree)) == 1, tree
+
+
+def test_only_rows_without_a_number_meet_other_names(spark, sf0001):
+    plan = with_product_key(spark.read.parquet(f"{sf0001}/shelf_rows.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("Join LeftOuter"), plan
