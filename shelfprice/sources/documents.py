@@ -11,40 +11,45 @@ from __future__ import annotations
 
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfprice.session import file_system
+from shelfprice.session import file_system, small_batches
 
-DOCUMENTS_PER_BATCH = 16
 
+@contextmanager
+def _file(path: str, root: str) -> Iterator[BinaryIO]:
+    """A stream to a temporary file that replaces ``path`` once all is written; ``root`` is the file system of paths that name none."""
+    from pyarrow import fs
+
+    path = path if "://" in path else root + path
+    filesystem, target = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+    parent, name = target.rsplit("/", 1)
+    filesystem.create_dir(parent, recursive=True)
+    tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_output_stream(tmp) as stream:
+        yield stream
+    filesystem.move(tmp, target)
 
-def _writer(root: str):
-    """Writes batches of documents; ``root`` is the file system of paths that name none."""
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
+def _writer(root: str):
+    """Writes each row's ``body``, straight from the batch, as bodies can fill much of a worker's memory."""
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = []
-            for path, body in zip(batch["path"], batch["body"]):
-                path = path if "://" in path else root + path
-                filesystem, target = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-                parent = target.rsplit("/", 1)[0]
-                filesystem.create_dir(parent, recursive=True)
-                data = body.encode("utf-8")
-                tmp = f"{parent}/.{target.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
-                with filesystem.open_output_stream(tmp) as stream:
+            for path, body in zip(batch.column("path").to_pylist(), batch.column("body")):
+                data = body.as_buffer()
+                with _file(path, root) as stream:
                     stream.write(data)
-                filesystem.move(tmp, target)
-                sizes.append(len(data))
-            out = batch.drop(columns=["body"])
-            out["n_bytes"] = sizes
-            yield out
+                sizes.append(data.size)
+            yield batch.drop_columns(["body"]).append_column("n_bytes", pa.array(sizes, pa.int64()))
 
     return write
 
@@ -55,6 +60,15 @@ def default_root(spark: SparkSession) -> str:
     return "" if root.startswith("file:") else root.rstrip("/")
 
 
+def _write(docs: DataFrame, writer: Callable, parts: tuple[str, ...], manifest_dir: str) -> DataFrame:
+    kept = [f for f in docs.schema.fields if f.name not in parts]
+    schema = T.StructType(kept + [T.StructField("n_bytes", T.LongType())])
+    manifest = f"{manifest_dir.rstrip('/')}/{uuid.uuid4().hex}"
+    with small_batches(docs.sparkSession):
+        docs.mapInArrow(writer(default_root(docs.sparkSession)), schema).write.mode("errorifexists").parquet(manifest)
+    return docs.sparkSession.read.parquet(manifest)
+
+
 def write_documents(docs: DataFrame, manifest_dir: str) -> DataFrame:
     """Write every row's ``body`` to its ``path`` and return the manifest of written files.
 
@@ -64,22 +78,10 @@ def write_documents(docs: DataFrame, manifest_dir: str) -> DataFrame:
     replaces an earlier file of the same name, which is the point of the
     write; nothing else is removed.
     """
-    kept = [f for f in docs.schema.fields if f.name != "body"]
-    schema = T.StructType(kept + [T.StructField("n_bytes", T.LongType())])
-    manifest = f"{manifest_dir.rstrip('/')}/{uuid.uuid4().hex}"
-    conf = docs.sparkSession.conf
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    previous = conf.get(key)
-    # Documents can be megabytes each: hand them to the writer a few at a time.
-    conf.set(key, str(DOCUMENTS_PER_BATCH))
-    try:
-        docs.mapInPandas(_writer(default_root(docs.sparkSession)), schema).write.mode("errorifexists").parquet(manifest)
-    finally:
-        conf.set(key, previous)
-    return docs.sparkSession.read.parquet(manifest)
+    return _write(docs, _writer, ("body",), manifest_dir)
 
 
-# Functions of this module run in Python workers (mapInPandas). Pickling the
+# Functions of this module run in Python workers (mapInArrow). Pickling the
 # module by value lets workers run them even where the package is not
 # installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

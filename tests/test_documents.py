@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfprice.session import BATCH_BYTES, materialize
+from shelfprice.sources import documents
 
 
 def batch_sizes(batches):
@@ -15,3 +16,17 @@ def test_workers_get_few_long_texts_at_once(spark):
     texts = spark.range(0, 100, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
     sizes = materialize(texts.mapInArrow(batch_sizes, "n long"), "sizes").agg(F.max("n")).first()[0]
     assert sizes < BATCH_BYTES + 2_000_000
+
+
+def test_large_documents_reach_the_writer_one_by_one(spark, tmp_path):
+    def sizes(root):
+        def write(batches):
+            for batch in batches:
+                yield batch.drop_columns(["body"]).append_column("n_bytes", pa.array([batch.nbytes] * batch.num_rows))
+        return write
+
+    size = BATCH_BYTES + 1
+    docs = spark.range(0, 6, 1, 1).select(F.concat(F.lit(f"{tmp_path}/"), "id").alias("path"), F.repeat(F.lit("x"), size).alias("body"))
+    assert documents._write(docs, sizes, ("body",), f"{tmp_path}/seen").agg(F.max("n_bytes")).first()[0] < 2 * size
+    assert {r.n_bytes for r in documents.write_documents(docs, f"{tmp_path}/manifest").collect()} == {size}
+    assert (tmp_path / "5").read_text() == "x" * size
