@@ -54,6 +54,39 @@ def _writer(root: str):
     return write
 
 
+def _list_writer(root: str):
+    """Writes runs of rows with the same ``path`` as one document: ``opening``, the ``item`` of each, and what closes them."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path = held = stream = first = None
+        size = 0
+
+        def finish() -> pa.RecordBatch:
+            end = stream.write(b"]}")
+            held.__exit__(None, None, None)
+            return first.append_column("n_bytes", pa.array([size + end], pa.int64()))
+
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            edges = [0, *(i for i in range(1, len(paths)) if paths[i] != paths[i - 1]), len(paths)]
+            for low, high in zip(edges[:-1], edges[1:]):
+                if low == high:
+                    continue
+                opening = ","
+                if paths[low] != path:
+                    if held:
+                        yield finish()
+                    path, size, opening = paths[low], 0, batch.column("opening")[low].as_py()
+                    first = batch.slice(low, 1).drop_columns(["opening", "item"])
+                    held = _file(path, root)
+                    stream = held.__enter__()
+                size += stream.write((opening + ",".join(batch.column("item").slice(low, high - low).to_pylist())).encode("utf-8"))
+        if held:
+            yield finish()
+
+    return write
+
+
 def default_root(spark: SparkSession) -> str:
     """The cluster's default file system as a URI without a path; empty where that is the local one."""
     root = file_system(spark, "/")[0].getUri().toString()
@@ -81,6 +114,16 @@ def write_documents(docs: DataFrame, manifest_dir: str) -> DataFrame:
     return _write(docs, _writer, ("body",), manifest_dir)
 
 
+def write_lists(items: DataFrame, manifest_dir: str) -> DataFrame:
+    """Write JSON objects that end in a long list, item by item, so that none has to fit in memory.
+
+    Rows of one ``path`` lie next to each other in one partition, in the order of the list. ``opening``
+    is the text before the first ``item``. The manifest has one row per document, otherwise
+    as for ``write_documents``.
+    """
+    return _write(items, _list_writer, ("opening", "item"), manifest_dir)
+
+
 # Functions of this module run in Python workers (mapInArrow). Pickling the
 # module by value lets workers run them even where the package is not
 # installed on the executors.
