@@ -40,7 +40,8 @@ def price_change_drivers(panel: DataFrame) -> DataFrame:
         "mean_change": m1 - m0, "price_effect": c1 - c0, "entry_effect": m1 - c1, "exit_effect": c0 - m0,
         "n_matched": F.coalesce("n", F.lit(0)).cast("long"), "matched_change_pct": (c1 - c0) / c0 * 100,
     }
-    rounded = [(v if k == "n_matched" else F.round(v, 4)).alias(k) for k, v in parts.items()]
+    # The first rounding drops the error of the division, which would else decide values that lie half-way.
+    rounded = [(v if k == "n_matched" else F.round(F.round(v, 9), 4)).alias(k) for k, v in parts.items()]
     return means.join(matched, "snapshot_date", "left").select("snapshot_date", *rounded)
 
 
@@ -54,7 +55,11 @@ m AS (SELECT d, avg(x) AS m1, lag(d) OVER (ORDER BY d) AS b, lag(avg(x)) OVER (O
 i AS (SELECT d, s, k, sum(x) AS t, count(*) AS n FROM p WHERE x > 0 GROUP BY d, s, k),
 c AS (SELECT m.d, sum(y.t) / sum(y.n) AS c0, sum(i.t) / sum(i.n) AS c1, count(*) AS n
       FROM m JOIN i ON i.d = m.d JOIN i y ON y.d = m.b AND y.s = i.s AND y.k = i.k GROUP BY m.d)
-SELECT m.d AS snapshot_date, round(m1 - m0, 4) AS mean_change, round(c1 - c0, 4) AS price_effect, round(m1 - c1, 4) AS entry_effect,
-       round(c0 - m0, 4) AS exit_effect, coalesce(n, 0) AS n_matched, round((c1 - c0) / c0 * 100, 4) AS matched_change_pct
+SELECT m.d AS snapshot_date, CAST(round(CAST(m1 - m0 AS DECIMAL(28, 9)), 4) AS DOUBLE) AS mean_change,
+       CAST(round(CAST(c1 - c0 AS DECIMAL(28, 9)), 4) AS DOUBLE) AS price_effect,
+       CAST(round(CAST(m1 - c1 AS DECIMAL(28, 9)), 4) AS DOUBLE) AS entry_effect,
+       CAST(round(CAST(c0 - m0 AS DECIMAL(28, 9)), 4) AS DOUBLE) AS exit_effect,
+       coalesce(n, 0) AS n_matched,
+       CAST(round(CAST((c1 - c0) / c0 * 100 AS DECIMAL(28, 9)), 4) AS DOUBLE) AS matched_change_pct
 FROM m LEFT JOIN c USING (d) WHERE b IS NOT NULL
 """
